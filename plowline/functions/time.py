@@ -44,7 +44,7 @@ class TimeRange:
 
     @property
     def hours(self) -> float:
-        return (self.end - self.start).total_seconds() / 3600.0
+        return ((self.end - self.start) // dt.timedelta(microseconds=1)) / 3_600_000_000
 
     def lit_start(self) -> Column:
         return F.lit(self.start)

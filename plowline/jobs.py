@@ -11,7 +11,7 @@ which defaults to a folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,14 @@ class JobContext:
     tables: Tables
     params: JobParams
     scope: Scope
-    rng: TimeRange
+    _rng: TimeRange | None = field(default=None, repr=False)
+
+    @property
+    def rng(self) -> TimeRange:
+        """The normalized range; resolving a default end reads the newest trip once."""
+        if self._rng is None:
+            self._rng = self.params.time_range(self.tables)
+        return self._rng
 
 
 def prepare(spark: SparkSession) -> None:
@@ -47,7 +54,7 @@ def context(spark: SparkSession, tables_dir: str, params: JobParams | None = Non
     params = params or JobParams.from_conf(spark)
     scope = params.scope()
     tables = Tables(spark, tables_dir)
-    return JobContext(spark, tables, params, scope, params.time_range(tables))
+    return JobContext(spark, tables, params, scope)
 
 
 def _as_of(ctx: JobContext):

@@ -148,3 +148,85 @@ def ticket_progress(tables: Tables) -> DataFrame:
         F.coalesce("volume_m3", F.lit(0.0)).alias("volume_m3"),
         F.coalesce("violation_count", zero).alias("violation_count"),
         "first_entry_at", "last_exit_at")
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+CONTRACT_PROGRESS_SQL = """
+WITH c AS (
+  SELECT c.*, coalesce(u.total_cost, 0.0) AS cost, coalesce(u.total_volume_m3, 0.0) AS vol,
+         CASE WHEN {AS_OF} < c.start_at THEN 'PLANNED' WHEN {AS_OF} > c.end_at THEN 'EXPIRED'
+              ELSE 'ACTIVE' END AS st, o.name AS o_name
+  FROM contracts c LEFT JOIN contract_usage u ON u.contract_id = c.id
+  LEFT JOIN organizations o ON o.id = c.contractor_id
+  WHERE ({CONTRACT_SCOPE})
+)
+SELECT id AS contract_id, name, contractor_id, coalesce(o_name, 'Contractor') AS contractor_name,
+       budget_total, cost AS total_cost,
+       CASE WHEN budget_total > 0 THEN cost / budget_total ELSE 0.0 END AS budget_progress,
+       minimal_volume_m3, vol AS total_volume_m3,
+       CASE WHEN minimal_volume_m3 > 0 THEN vol / minimal_volume_m3 ELSE 0.0 END AS volume_progress,
+       st AS ui_status,
+       CASE WHEN st <> 'EXPIRED' OR minimal_volume_m3 = 0 THEN 'NONE'
+            WHEN vol >= minimal_volume_m3 THEN 'SUCCESS' ELSE 'FAIL' END AS result,
+       start_at, end_at
+FROM c
+"""
+
+CONTRACT_WATCHLISTS_SQL = """
+WITH p AS ({PROGRESS}),
+l AS (
+  SELECT 'top_budget' AS list, CAST(row_number() OVER (ORDER BY budget_progress DESC, contract_id) AS INTEGER)
+         AS rank, * FROM p
+  UNION ALL
+  SELECT 'at_risk', CAST(row_number() OVER (ORDER BY volume_progress ASC, contract_id) AS INTEGER), *
+  FROM p WHERE ui_status = 'EXPIRED' AND result = 'FAIL'
+  UNION ALL
+  SELECT 'budget_issues', CAST(row_number() OVER (ORDER BY budget_progress DESC, contract_id) AS INTEGER), *
+  FROM p WHERE budget_progress > 1
+)
+SELECT * FROM l WHERE rank <= 5
+""".replace("{PROGRESS}", CONTRACT_PROGRESS_SQL)
+
+CONTRACT_VOLUME_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT tk.contract_id, count(*) AS trip_count, {VOL_SUM} AS trip_volume_m3
+  FROM trips tr JOIN tickets tk ON tk.id = tr.ticket_id
+  WHERE tk.contract_id IS NOT NULL GROUP BY tk.contract_id
+)
+SELECT c.id AS contract_id, u.total_volume_m3 AS recorded_volume_m3,
+       coalesce(t.trip_count, 0) AS trip_count, coalesce(t.trip_volume_m3, 0.0) AS trip_volume_m3,
+       coalesce(t.trip_volume_m3, 0.0) - u.total_volume_m3 AS difference
+FROM contracts c LEFT JOIN contract_usage u ON u.contract_id = c.id
+LEFT JOIN t ON t.contract_id = c.id
+"""
+
+CONTRACT_VOLUME_BURNUP_SQL = """
+WITH d AS (
+  SELECT tk.contract_id, date_trunc('day', tr.entry_at) AS bucket,
+         coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS units
+  FROM trips tr JOIN tickets tk ON tk.id = tr.ticket_id
+  WHERE tk.contract_id IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT d.contract_id, d.bucket, d.units,
+         sum(d.units) OVER (PARTITION BY d.contract_id ORDER BY d.bucket) AS cum_units, c.minimal_volume_m3
+  FROM d JOIN contracts c ON c.id = d.contract_id
+)
+SELECT contract_id, bucket, CAST(units AS DOUBLE) / 1000000.0 AS day_volume_m3,
+       CAST(cum_units AS DOUBLE) / 1000000.0 AS cumulative_volume_m3,
+       CASE WHEN minimal_volume_m3 > 0 THEN (CAST(cum_units AS DOUBLE) / 1000000.0) / minimal_volume_m3
+            ELSE 0.0 END AS volume_progress
+FROM r
+"""
+
+TICKET_PROGRESS_SQL = """
+SELECT tk.id AS ticket_id, tk.status, count(tr.id) AS trip_count,
+       count(tr.id) FILTER (WHERE tr.exit_at IS NULL) AS open_trips,
+       CAST(coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+         / 1000000.0 AS volume_m3,
+       count(tr.id) FILTER (WHERE tr.status IS NOT NULL AND tr.status <> 'OK') AS violation_count,
+       min(tr.entry_at) AS first_entry_at, max(coalesce(tr.exit_at, tr.entry_at)) AS last_exit_at
+FROM tickets tk LEFT JOIN trips tr ON tr.ticket_id = tk.id
+GROUP BY tk.id, tk.status
+"""

@@ -137,3 +137,81 @@ def map_cameras(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
             .join(errors, cams["id"] == errors["err_camera"], "left")
             .select("id", "name", F.coalesce("events", F.lit(0)).alias("events"),
                     F.coalesce("error_events", F.lit(0)).alias("error_events")))
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+DASHBOARD_STATS_SQL = """
+WITH t AS (
+  SELECT tr.*, tk.contractor_id, tk.created_by_org_id
+  FROM trips tr LEFT JOIN tickets tk ON tr.ticket_id = tk.id WHERE ({SCOPE})
+)
+SELECT
+  (SELECT count(*) FROM t WHERE exit_at IS NULL) AS active_trips,
+  (SELECT count(*) FROM t WHERE exit_at IS NOT NULL AND entry_at BETWEEN {FROM} AND {TO}) AS completed_trips,
+  (SELECT count(*) FROM t WHERE entry_at BETWEEN {FROM} AND {TO} AND {VIOL}) AS violations,
+  (SELECT count(*) FROM tickets WHERE ({TICKET_SCOPE}) AND status IN ('IN_PROGRESS', 'COMPLETED'))
+    AS tickets_in_progress
+"""
+
+AREA_ACTIVITY_SQL = """
+WITH a AS (
+  SELECT cleaning_area_id, count(*) AS trips, count(*) FILTER (WHERE exit_at IS NULL) AS active_trips,
+         coalesce(bool_or({VIOL}), FALSE) AS has_violations
+  FROM {TI} GROUP BY cleaning_area_id
+)
+SELECT cleaning_area_id, trips, active_trips, has_violations,
+       CAST(trips AS DOUBLE) / max(trips) OVER () AS trip_heat
+FROM a
+"""
+
+CONTRACTORS_ACTIVE_SQL = """
+WITH a AS (SELECT contractor_id AS id, count(*) AS count, {VOL_SUM} AS volume FROM {TI} GROUP BY contractor_id)
+SELECT a.id, coalesce(o.name, 'Unknown') AS name, a.count, a.volume,
+       CAST(a.count AS DOUBLE) / sum(a.count) OVER () AS share
+FROM a LEFT JOIN organizations o ON o.id = a.id
+"""
+
+CONTRACTORS_IDLE_SQL = """
+WITH cand AS (
+  SELECT o.id, o.name FROM organizations o
+  WHERE o.type = 'CONTRACTOR' AND o.is_active
+    AND ('{SCOPE_TYPE}' = 'CITY' OR ('{SCOPE_TYPE}' = 'KGU' AND o.parent_org_id = {SCOPE_ORG}))
+),
+act AS (SELECT DISTINCT contractor_id FROM {TI} WHERE contractor_id IS NOT NULL)
+SELECT id, name, CAST(0 AS BIGINT) AS count, 0.0 AS volume, 0.0 AS share
+FROM cand WHERE id NOT IN (SELECT contractor_id FROM act)
+"""
+
+MAP_AREAS_SQL = """
+WITH a AS (
+  SELECT cleaning_area_id, count(*) AS trips, count(*) FILTER (WHERE exit_at IS NULL) AS active_trips,
+         coalesce(bool_or({VIOL}), FALSE) AS has_violations
+  FROM {TI} GROUP BY cleaning_area_id
+)
+SELECT cleaning_area_id AS id, TRUE AS has_trips, active_trips > 0 AS has_active_trips, has_violations,
+       CAST(trips AS DOUBLE) / max(trips) OVER () AS intensity
+FROM a
+"""
+
+MAP_POLYGONS_SQL = """
+WITH a AS (SELECT polygon_id AS id, count(*) AS trip_count, {VOL_SUM} AS volume_m3
+           FROM {TL} WHERE polygon_id IS NOT NULL GROUP BY polygon_id)
+SELECT a.id, coalesce(p.name, 'Polygon') AS name, a.trip_count, a.volume_m3
+FROM a LEFT JOIN polygons p ON p.id = a.id
+"""
+
+MAP_CAMERAS_SQL = """
+WITH cams AS (
+  SELECT c.id, c.name FROM cameras c
+  WHERE '{SCOPE_TYPE}' IN ('CITY', 'TECHNICAL')
+     OR c.id IN (SELECT camera_id FROM {TI} WHERE camera_id IS NOT NULL)
+)
+SELECT cams.id, cams.name,
+  (SELECT count(DISTINCT e.id) FROM lpr_events e
+    WHERE e.camera_id = cams.id AND e.detected_at BETWEEN {FROM} AND {TO}) AS events,
+  (SELECT count(*) FROM trips t
+    WHERE t.camera_id = cams.id AND t.entry_at BETWEEN {FROM} AND {TO}
+      AND t.status IS NOT NULL AND t.status <> 'OK') AS error_events
+FROM cams
+"""

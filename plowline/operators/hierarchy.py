@@ -36,3 +36,20 @@ def org_hierarchy_closure(organizations: DataFrame, max_depth: int | None = None
         frontier = fresh
         depth += 1
     return known
+
+
+# Reference SQL (DuckDB) stating what the closure returns; tests compare the job with it.
+
+ORG_HIERARCHY_CLOSURE_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT id AS child, parent_org_id AS parent FROM organizations WHERE parent_org_id IS NOT NULL
+),
+walk(ancestor_id, descendant_id, depth) AS (
+  SELECT parent, child, 1 FROM links
+  UNION
+  SELECT l.parent, w.descendant_id, w.depth + 1
+  FROM walk w JOIN links l ON l.child = w.ancestor_id
+  WHERE w.depth < (SELECT count(*) FROM organizations)
+)
+SELECT ancestor_id, descendant_id, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY 1, 2
+"""

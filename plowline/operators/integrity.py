@@ -133,3 +133,64 @@ def vehicle_plate_register_match(tables: Tables) -> DataFrame:
     return joined.select(
         "event_id", "camera_id", "plate_number", matches.alias("matches"),
         F.when(matches == 1, F.col("only_id")).alias("vehicle_id"))
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+def _reference_check(column: str, target: str, table: str) -> str:
+    name = column.split(".", 1)[1]
+    return (f"SELECT '{column}' AS column_name, count(s.{name}) AS non_null, "
+            f"count(s.{name}) FILTER (WHERE s.{name} NOT IN (SELECT id FROM {target} WHERE id IS NOT NULL)) "
+            f"AS dangling FROM {table} s")
+
+
+REFERENCE_INTEGRITY_SQL = "\nUNION ALL\n".join(
+    _reference_check(column, target, column.split(".", 1)[0]) for column, target in REFERENCES)
+
+TRIP_EVENT_INTEGRITY_SQL = """
+WITH f AS (
+  SELECT id AS trip_id,
+         entry_lpr_event_id IS NOT NULL AND entry_lpr_event_id NOT IN (SELECT id FROM lpr_events)
+           AS missing_entry_lpr,
+         exit_lpr_event_id IS NOT NULL AND exit_lpr_event_id NOT IN (SELECT id FROM lpr_events)
+           AS missing_exit_lpr,
+         entry_volume_event_id IS NOT NULL AND entry_volume_event_id NOT IN (SELECT id FROM volume_events)
+           AS missing_entry_volume,
+         exit_volume_event_id IS NOT NULL AND exit_volume_event_id NOT IN (SELECT id FROM volume_events)
+           AS missing_exit_volume
+  FROM trips
+)
+SELECT * FROM f WHERE missing_entry_lpr OR missing_exit_lpr OR missing_entry_volume OR missing_exit_volume
+"""
+
+# Plate comparison key in DuckDB: upper-case, white space removed, look-alike Cyrillic to Latin.
+_PLATE_KEY = ("translate(regexp_replace(upper({c}), '\\s+', '', 'g'), "
+              "'АВСЕНКМОРТХУ', 'ABCEHKMOPTXY')")
+
+PLATE_MISMATCH_CHECK_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn
+                          FROM lpr_events) WHERE rn = 1 AND plate_number IS NOT NULL)
+SELECT t.id AS trip_id, t.vehicle_id, v.plate_number AS registered_plate, r.plate_number AS read_plate,
+       t.status
+FROM trips t JOIN r ON r.id = t.entry_lpr_event_id JOIN vehicles v ON v.id = t.vehicle_id
+WHERE v.plate_number IS NOT NULL
+  AND {_PLATE_KEY.format(c='v.plate_number')} <> {_PLATE_KEY.format(c='r.plate_number')}
+"""
+
+TRIP_SITE_MISMATCH_SQL = """
+SELECT t.id AS trip_id, t.camera_id, t.polygon_id AS trip_polygon_id, c.polygon_id AS camera_polygon_id,
+       t.entry_at
+FROM trips t JOIN cameras c ON c.id = t.camera_id
+WHERE t.polygon_id IS NOT NULL AND c.polygon_id IS NOT NULL AND t.polygon_id <> c.polygon_id
+"""
+
+VEHICLE_PLATE_REGISTER_MATCH_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn
+                          FROM lpr_events) WHERE rn = 1 AND plate_number IS NOT NULL),
+v AS (SELECT id, {_PLATE_KEY.format(c='plate_number')} AS k FROM vehicles WHERE plate_number IS NOT NULL),
+m AS (SELECT r.id, count(v.id) AS matches, min(v.id) AS only_id
+      FROM r LEFT JOIN v ON v.k = {_PLATE_KEY.format(c='r.plate_number')} GROUP BY r.id)
+SELECT r.id AS event_id, r.camera_id, r.plate_number, m.matches,
+       CASE WHEN m.matches = 1 THEN m.only_id END AS vehicle_id
+FROM r JOIN m ON m.id = r.id
+"""

@@ -116,3 +116,70 @@ def area_service_gaps(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame
     served = (area_activity(tables, scope, rng).where(F.col("cleaning_area_id").isNotNull())
               .select(F.col("cleaning_area_id").alias("served_id")))
     return areas.join(served, areas["id"] == served["served_id"], "left_anti")
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+_KGU_VIEW = """
+kg AS (SELECT id AS kgu_id FROM organizations WHERE type = 'KGU'),
+v AS (
+  SELECT kg.kgu_id, f.* FROM kg, f
+  WHERE f.created_by_org_id = kg.kgu_id
+     OR EXISTS (SELECT 1 FROM organizations o WHERE o.id = f.contractor_id AND o.parent_org_id = kg.kgu_id
+                AND o.type = 'CONTRACTOR' AND o.is_active)
+)
+"""
+
+CONTRACTOR_PERFORMANCE_ALL_KGUS_SQL = """
+WITH f AS (SELECT tr.*, tk.contractor_id, tk.created_by_org_id FROM trips tr
+           LEFT JOIN tickets tk ON tr.ticket_id = tk.id WHERE tr.entry_at BETWEEN {FROM} AND {TO}),
+""" + _KGU_VIEW + """,
+a AS (
+  SELECT kgu_id, contractor_id, count(*) AS trip_count, {VOL_AVG} AS avg_volume,
+         count(*) FILTER (WHERE {VIOL}) AS viol, count(DISTINCT driver_id) AS active_drivers
+  FROM v WHERE contractor_id IS NOT NULL GROUP BY kgu_id, contractor_id
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY kgu_id ORDER BY trip_count DESC, contractor_id) AS rn FROM a)
+SELECT r.kgu_id, r.contractor_id, coalesce(o.name, 'Contractor') AS contractor_name, r.trip_count,
+       r.avg_volume, CAST(r.viol AS DOUBLE) / r.trip_count AS violation_rate, r.active_drivers,
+       r.trip_count / 10.0 AS utilization
+FROM r LEFT JOIN organizations o ON o.id = r.contractor_id
+WHERE r.rn <= 10
+"""
+
+DASHBOARD_STATS_ALL_ORGS_SQL = """
+WITH f AS (SELECT tr.*, tk.contractor_id, tk.created_by_org_id FROM trips tr
+           LEFT JOIN tickets tk ON tr.ticket_id = tk.id),
+""" + _KGU_VIEW + """,
+seen AS (
+  SELECT kgu_id AS org_id, exit_at, entry_at, status FROM v
+  UNION ALL
+  SELECT o.id, f.exit_at, f.entry_at, f.status FROM f JOIN organizations o
+    ON o.id = f.contractor_id AND o.type = 'CONTRACTOR'
+),
+t AS (
+  SELECT org_id, count(*) FILTER (WHERE exit_at IS NULL) AS active_trips,
+         count(*) FILTER (WHERE exit_at IS NOT NULL AND entry_at BETWEEN {FROM} AND {TO}) AS completed_trips,
+         count(*) FILTER (WHERE entry_at BETWEEN {FROM} AND {TO} AND {VIOL}) AS violations
+  FROM seen GROUP BY org_id
+),
+k AS (
+  SELECT o.id AS org_id, count(tk.id) AS n FROM organizations o JOIN tickets tk
+    ON tk.status IN ('IN_PROGRESS', 'COMPLETED')
+   AND ((o.type = 'KGU' AND tk.created_by_org_id = o.id) OR (o.type = 'CONTRACTOR' AND tk.contractor_id = o.id))
+  GROUP BY o.id
+)
+SELECT o.id AS org_id, o.type AS scope_type, coalesce(t.active_trips, 0) AS active_trips,
+       coalesce(t.completed_trips, 0) AS completed_trips, coalesce(t.violations, 0) AS violations,
+       coalesce(k.n, 0) AS tickets_in_progress
+FROM organizations o LEFT JOIN t ON t.org_id = o.id LEFT JOIN k ON k.org_id = o.id
+WHERE o.type IN ('KGU', 'CONTRACTOR')
+"""
+
+AREA_SERVICE_GAPS_SQL = """
+WITH served AS (SELECT DISTINCT cleaning_area_id FROM {TI} WHERE cleaning_area_id IS NOT NULL)
+SELECT c.id, c.name FROM cleaning_areas c
+WHERE ('{SCOPE_TYPE}' = 'CITY'
+       OR c.id IN (SELECT cleaning_area_id FROM tickets WHERE ({TICKET_SCOPE}) AND cleaning_area_id IS NOT NULL))
+  AND c.id NOT IN (SELECT cleaning_area_id FROM served)
+"""

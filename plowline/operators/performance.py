@@ -168,3 +168,116 @@ def area_kpis(area_daily_rows: DataFrame, tables: Tables, scope: Scope, rng: Tim
                     "total_volume_m3", "violation_count", "active_drivers", "active_vehicles",
                     interval.alias("avg_interval_hours"), idle.alias("idle_hours"),
                     "last_trip_at", "geometry_geojson"))
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+_FILL = ("coalesce(CAST(sum(CAST(round(CASE WHEN cap > 0 THEN detected_volume_entry / cap END "
+         "* 1000000000.0) AS BIGINT)) AS DOUBLE) / 1000000000.0 / "
+         "count(CASE WHEN cap > 0 THEN detected_volume_entry / cap END), 0.0)")
+
+CONTRACTOR_PERFORMANCE_SQL = """
+WITH a AS (
+  SELECT contractor_id, count(*) AS trip_count, {VOL_AVG} AS avg_volume,
+         count(*) FILTER (WHERE {VIOL}) AS viol, count(DISTINCT driver_id) AS active_drivers
+  FROM {TL} WHERE contractor_id IS NOT NULL GROUP BY contractor_id
+  ORDER BY trip_count DESC, contractor_id ASC LIMIT 10
+)
+SELECT a.contractor_id, coalesce(o.name, 'Contractor') AS contractor_name, a.trip_count, a.avg_volume,
+       CAST(a.viol AS DOUBLE) / a.trip_count AS violation_rate, a.active_drivers,
+       a.trip_count / 10.0 AS utilization
+FROM a LEFT JOIN organizations o ON o.id = a.contractor_id
+"""
+
+DRIVER_PERFORMANCE_SQL = """
+WITH a AS (
+  SELECT driver_id, count(*) AS trip_count, {VOL_AVG} AS avg_volume,
+         count(*) FILTER (WHERE {VIOL}) AS viol,
+         CAST(sum({DUR_US}) AS DOUBLE) / count(*) / 60000000.0 AS avg_duration_minutes
+  FROM {TL} WHERE driver_id IS NOT NULL GROUP BY driver_id
+  ORDER BY trip_count DESC, driver_id ASC LIMIT 10
+)
+SELECT a.driver_id, coalesce(d.full_name, 'Driver') AS driver_name, a.trip_count, a.avg_volume,
+       CAST(a.viol AS DOUBLE) / a.trip_count AS violation_rate, a.avg_duration_minutes
+FROM a LEFT JOIN drivers d ON d.id = a.driver_id
+"""
+
+VEHICLE_PERFORMANCE_SQL = f"""
+WITH f AS (SELECT t.*, v.body_volume_m3 AS cap FROM {{TL}} t LEFT JOIN vehicles v ON v.id = t.vehicle_id
+           WHERE t.vehicle_id IS NOT NULL),
+a AS (
+  SELECT vehicle_id, count(*) AS trip_count, {_FILL} AS avg_fill_rate,
+         count(*) FILTER (WHERE {{VIOL}}) AS viol
+  FROM f GROUP BY vehicle_id ORDER BY trip_count DESC, vehicle_id ASC LIMIT 10
+)
+SELECT a.vehicle_id, coalesce(v.plate_number, 'Vehicle') AS plate_number, a.trip_count, a.avg_fill_rate,
+       CAST(a.viol AS DOUBLE) / a.trip_count AS violation_rate,
+       greatest({{HOURS}} - 1.5 * a.trip_count, 0.0) AS idle_hours
+FROM a LEFT JOIN vehicles v ON v.id = a.vehicle_id
+"""
+
+DRIVER_KPIS_SQL = """
+WITH a AS (
+  SELECT driver_id, contractor_id, count(*) AS trip_count, {VOL_AVG} AS avg_volume,
+         count(*) FILTER (WHERE {VIOL}) AS viol,
+         CAST(sum({DUR_US}) AS DOUBLE) / count(*) / 60000000.0 AS avg_duration_minutes,
+         max(entry_at) AS last_trip_at
+  FROM {TL} WHERE driver_id IS NOT NULL {ENTITY} GROUP BY driver_id, contractor_id
+)
+SELECT a.driver_id, a.contractor_id, coalesce(d.full_name, 'Driver') AS driver_name,
+       o.name AS contractor_name, a.trip_count, a.avg_volume,
+       CAST(a.viol AS DOUBLE) / a.trip_count AS violation_rate, a.avg_duration_minutes, a.last_trip_at
+FROM a LEFT JOIN drivers d ON d.id = a.driver_id LEFT JOIN organizations o ON o.id = a.contractor_id
+"""
+
+VEHICLE_KPIS_SQL = f"""
+WITH f AS (SELECT t.*, v.body_volume_m3 AS cap FROM {{TL}} t LEFT JOIN vehicles v ON v.id = t.vehicle_id
+           WHERE t.vehicle_id IS NOT NULL {{ENTITY}}),
+a AS (
+  SELECT vehicle_id, contractor_id, count(*) AS trip_count, {_FILL} AS avg_fill_rate,
+         count(*) FILTER (WHERE {{VIOL}}) AS viol, max(entry_at) AS last_trip_at
+  FROM f GROUP BY vehicle_id, contractor_id
+)
+SELECT a.vehicle_id, a.contractor_id, coalesce(v.plate_number, 'Vehicle') AS plate_number,
+       o.name AS contractor_name, a.trip_count, a.avg_fill_rate,
+       CAST(a.viol AS DOUBLE) / a.trip_count AS violation_rate,
+       greatest((epoch_us({{TO}}) - epoch_us(a.last_trip_at)) / 3600000000.0, 0.0) AS idle_hours,
+       a.last_trip_at
+FROM a LEFT JOIN vehicles v ON v.id = a.vehicle_id LEFT JOIN organizations o ON o.id = a.contractor_id
+"""
+
+AREA_KPIS_SQL = """
+WITH daily AS (
+  SELECT date_trunc('day', tr.entry_at) AS bucket, tk.cleaning_area_id, tk.contractor_id,
+         tk.created_by_org_id, count(*) AS total_trips,
+         CAST(coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+           / 1000000.0 AS total_volume_m3,
+         count(*) FILTER (WHERE tr.status IS NOT NULL AND tr.status <> 'OK') AS violation_count,
+         count(DISTINCT tr.driver_id) AS active_drivers, count(DISTINCT tr.vehicle_id) AS active_vehicles,
+         min(tr.entry_at) AS first_entry_at, max(coalesce(tr.exit_at, tr.entry_at)) AS last_exit_at
+  FROM trips tr JOIN tickets tk ON tr.ticket_id = tk.id
+  GROUP BY ALL
+),
+a AS (
+  SELECT cleaning_area_id, CAST(sum(total_trips) AS BIGINT) AS trip_count,
+         CAST(sum(CAST(round(total_volume_m3 * 1000000.0) AS BIGINT)) AS DOUBLE) / 1000000.0
+           AS total_volume_m3,
+         CAST(sum(violation_count) AS BIGINT) AS violation_count,
+         CAST(sum(active_drivers) AS BIGINT) AS active_drivers,
+         CAST(sum(active_vehicles) AS BIGINT) AS active_vehicles,
+         min(first_entry_at) AS first_at, max(last_exit_at) AS last_trip_at
+  FROM daily WHERE bucket BETWEEN {FROM} AND {TO} AND ({SCOPE})
+  GROUP BY cleaning_area_id
+)
+SELECT a.cleaning_area_id,
+       CASE WHEN c.id IS NULL THEN NULL WHEN c.name IS NULL OR c.name = '' THEN 'Cleaning area'
+            ELSE c.name END AS name,
+       c.description, a.trip_count, a.total_volume_m3, a.violation_count, a.active_drivers,
+       a.active_vehicles,
+       CASE WHEN a.trip_count > 1 AND epoch_us(a.last_trip_at) - epoch_us(a.first_at) > 0
+            THEN (epoch_us(a.last_trip_at) - epoch_us(a.first_at)) / 3600000000.0 / a.trip_count
+            ELSE 0.0 END AS avg_interval_hours,
+       greatest((epoch_us({TO}) - epoch_us(a.last_trip_at)) / 3600000000.0, 0.0) AS idle_hours,
+       a.last_trip_at, c.geometry AS geometry_geojson
+FROM a LEFT JOIN cleaning_areas c ON c.id = a.cleaning_area_id
+"""

@@ -96,3 +96,38 @@ def area_distinct_drivers_approx(tables: Tables, rng: TimeRange) -> DataFrame:
         F.approx_count_distinct("driver_id", APPROX_RSD).alias("approx_drivers"),
         F.approx_count_distinct("vehicle_id", APPROX_RSD).alias("approx_vehicles"))
 
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+DAILY_CONTRACTOR_KPIS_SQL = """
+SELECT tk.contractor_id, CAST(tr.entry_at AS DATE) AS day, count(*) AS trips,
+       CAST(coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+         / 1000000.0 AS volume_m3,
+       count(*) FILTER (WHERE tr.status IS NOT NULL AND tr.status <> 'OK') AS violations,
+       count(*) FILTER (WHERE tr.exit_at IS NULL) AS open_trips,
+       count(DISTINCT tr.driver_id) AS drivers, count(DISTINCT tr.vehicle_id) AS vehicles
+FROM trips tr LEFT JOIN tickets tk ON tr.ticket_id = tk.id
+GROUP BY 1, 2
+"""
+
+HOURLY_LOAD_PROFILE_SQL = """
+WITH d AS (SELECT CAST(isodow(x) AS INTEGER) AS weekday, count(*) AS days
+           FROM (SELECT unnest(range(CAST({FROM} AS DATE), CAST({TO} AS DATE) + 1, INTERVAL 1 DAY)) AS x)
+           GROUP BY 1),
+a AS (SELECT polygon_id, CAST(isodow(entry_at) AS INTEGER) AS weekday, CAST(hour(entry_at) AS INTEGER) AS hour,
+             count(*) AS trips, {VOL_AVG} AS avg_volume
+      FROM trips WHERE entry_at BETWEEN {FROM} AND {TO} GROUP BY 1, 2, 3)
+SELECT a.polygon_id, a.weekday, a.hour, a.trips, a.avg_volume, coalesce(d.days, 0) AS days,
+       CASE WHEN coalesce(d.days, 0) > 0 THEN CAST(a.trips AS DOUBLE) / d.days ELSE 0.0 END AS trips_per_day
+FROM a LEFT JOIN d ON d.weekday = a.weekday
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT CAST(entry_at AS DATE) AS day, count(*) AS trips,
+       count(*) FILTER (WHERE epoch_us(created_at) - epoch_us(entry_at) > 86400000000) AS late_trips,
+       max(epoch_us(created_at) - epoch_us(entry_at)) / 3600000000.0 AS max_delay_hours,
+       CAST(count(*) FILTER (WHERE epoch_us(created_at) - epoch_us(entry_at) > 86400000000) AS DOUBLE)
+         / count(*) AS late_share
+FROM trips GROUP BY 1
+"""

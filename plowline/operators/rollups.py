@@ -156,3 +156,88 @@ def trip_series_by_contractor(trip_daily_rows: DataFrame, rng: TimeRange,
         resum_volume("total_volume_m3").alias("volume_m3"),
         F.sum("violation_count").cast("long").alias("violations"),
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+TRIP_DAILY_SQL = """
+SELECT date_trunc('day', tr.entry_at) AS bucket, tk.contractor_id, tk.created_by_org_id,
+       tk.cleaning_area_id, tr.driver_id, tr.vehicle_id, tr.polygon_id, count(*) AS total_trips,
+       CAST(coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+         / 1000000.0 AS total_volume_m3,
+       count(*) FILTER (WHERE tr.status IS NOT NULL AND tr.status <> 'OK') AS violation_count
+FROM trips tr LEFT JOIN tickets tk ON tr.ticket_id = tk.id
+GROUP BY ALL
+"""
+
+VIOLATION_DAILY_SQL = """
+SELECT date_trunc('day', tr.entry_at) AS bucket, tk.contractor_id, tk.created_by_org_id,
+       tk.cleaning_area_id, tr.driver_id, tr.status AS violation_type, count(*) AS violation_count
+FROM trips tr LEFT JOIN tickets tk ON tr.ticket_id = tk.id
+WHERE tr.status IS NOT NULL AND tr.status <> 'OK'
+GROUP BY ALL
+"""
+
+CONTRACT_DAILY_SQL = """
+SELECT date_trunc('day', tr.entry_at) AS bucket, tk.contract_id, tk.contractor_id, tk.created_by_org_id,
+       count(*) AS total_trips,
+       CAST(coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+         / 1000000.0 AS total_volume_m3,
+       count(*) FILTER (WHERE tr.status IS NOT NULL AND tr.status <> 'OK') AS violation_count
+FROM trips tr JOIN tickets tk ON tr.ticket_id = tk.id
+GROUP BY ALL
+"""
+
+AREA_DAILY_SQL = """
+SELECT date_trunc('day', tr.entry_at) AS bucket, tk.cleaning_area_id, tk.contractor_id,
+       tk.created_by_org_id, count(*) AS total_trips,
+       CAST(coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+         / 1000000.0 AS total_volume_m3,
+       count(*) FILTER (WHERE tr.status IS NOT NULL AND tr.status <> 'OK') AS violation_count,
+       count(DISTINCT tr.driver_id) AS active_drivers, count(DISTINCT tr.vehicle_id) AS active_vehicles,
+       min(tr.entry_at) AS first_entry_at, max(coalesce(tr.exit_at, tr.entry_at)) AS last_exit_at
+FROM trips tr JOIN tickets tk ON tr.ticket_id = tk.id
+GROUP BY ALL
+"""
+
+SCOPE_ROLLUPS_SQL = "SELECT * FROM (" + TRIP_DAILY_SQL + ") WHERE ({SCOPE})"
+
+TRIP_SERIES_SQL = """
+SELECT date_trunc('{GRAIN}', bucket) AS bucket, CAST(sum(total_trips) AS BIGINT) AS count
+FROM (""" + TRIP_DAILY_SQL + """)
+WHERE bucket BETWEEN {FROM} AND {TO} AND ({SCOPE}) {ENTITY}
+GROUP BY 1
+"""
+
+TRIP_VOLUME_SERIES_SQL = """
+SELECT date_trunc('{GRAIN}', bucket) AS bucket, CAST(sum(total_trips) AS BIGINT) AS count,
+       CAST(sum(CAST(round(total_volume_m3 * 1000000.0) AS BIGINT)) AS DOUBLE) / 1000000.0 AS value
+FROM (""" + TRIP_DAILY_SQL + """)
+WHERE bucket BETWEEN {FROM} AND {TO} AND ({SCOPE}) {ENTITY}
+GROUP BY 1
+"""
+
+VIOLATION_SERIES_SQL = """
+SELECT date_trunc('{GRAIN}', bucket) AS bucket, CAST(sum(violation_count) AS BIGINT) AS count
+FROM (""" + VIOLATION_DAILY_SQL + """)
+WHERE bucket BETWEEN {FROM} AND {TO} AND ({SCOPE})
+GROUP BY 1
+"""
+
+VIOLATION_BREAKDOWN_SQL = """
+WITH a AS (
+  SELECT violation_type AS type, CAST(sum(violation_count) AS BIGINT) AS count
+  FROM (""" + VIOLATION_DAILY_SQL + """)
+  WHERE bucket BETWEEN {FROM} AND {TO} AND ({SCOPE}) GROUP BY violation_type
+)
+SELECT type, count, CAST(count AS DOUBLE) / sum(count) OVER () AS share FROM a
+"""
+
+TRIP_SERIES_BY_CONTRACTOR_SQL = """
+SELECT contractor_id, date_trunc('{GRAIN}', bucket) AS bucket, CAST(sum(total_trips) AS BIGINT) AS trips,
+       CAST(sum(CAST(round(total_volume_m3 * 1000000.0) AS BIGINT)) AS DOUBLE) / 1000000.0 AS volume_m3,
+       CAST(sum(violation_count) AS BIGINT) AS violations
+FROM (""" + TRIP_DAILY_SQL + """)
+WHERE bucket BETWEEN {FROM} AND {TO}
+GROUP BY 1, 2
+"""

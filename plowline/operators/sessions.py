@@ -57,3 +57,28 @@ def vehicle_shift_sessions(tables: Tables, gap_minutes: float = 120.0) -> DataFr
     return shifts.groupBy("vehicle_id", "shift_start").agg(
         F.max("_end").alias("shift_end"), F.count(F.lit(1)).alias("trips"),
         volume_sum().alias("volume_m3"))
+
+
+# Reference SQL (DuckDB) stating what the shifts are; tests compare the job with it.
+
+VEHICLE_SHIFT_SESSIONS_SQL = """
+WITH t AS (
+  SELECT vehicle_id, id, entry_at, detected_volume_entry,
+         greatest(entry_at, coalesce(exit_at, entry_at)) AS end_at
+  FROM trips WHERE vehicle_id IS NOT NULL
+),
+p AS (
+  SELECT *, max(end_at) OVER (PARTITION BY vehicle_id ORDER BY entry_at, id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM t
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR epoch_us(entry_at) > epoch_us(prev_end) + 7200000000
+                     THEN 1 ELSE 0 END)
+              OVER (PARTITION BY vehicle_id ORDER BY entry_at, id ROWS UNBOUNDED PRECEDING) AS shift_no
+  FROM p
+)
+SELECT vehicle_id, min(entry_at) AS shift_start, max(end_at) AS shift_end, count(*) AS trips,
+       {VOL_SUM} AS volume_m3
+FROM s GROUP BY vehicle_id, shift_no
+"""

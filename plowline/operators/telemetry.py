@@ -132,3 +132,79 @@ def camera_outage_gaps(tables: Tables, gap_minutes: float = 60.0) -> DataFrame:
     return gaps.select("camera_id", "gap_start", F.col("detected_at").alias("gap_end"),
                        minutes.alias("gap_minutes_observed")).where(
         F.col("gap_minutes_observed") > F.lit(float(gap_minutes)))
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+CAMERA_LOAD_SQL = """
+WITH cams AS (
+  SELECT c.* FROM cameras c
+  WHERE '{SCOPE_TYPE}' IN ('CITY', 'TECHNICAL')
+     OR c.id IN (SELECT camera_id FROM {TI} WHERE camera_id IS NOT NULL)
+),
+l AS (SELECT camera_id, count(DISTINCT id) AS n FROM lpr_events
+      WHERE detected_at BETWEEN {FROM} AND {TO} GROUP BY camera_id),
+v AS (SELECT camera_id, count(DISTINCT id) AS n FROM volume_events
+      WHERE detected_at BETWEEN {FROM} AND {TO} GROUP BY camera_id),
+e AS (SELECT camera_id, count(*) AS n FROM trips
+      WHERE entry_at BETWEEN {FROM} AND {TO}
+        AND status IN ('NO_LPR_EVENT', 'NO_VOLUME_EVENT', 'CAMERA_ERROR', 'MISMATCH_PLATE')
+      GROUP BY camera_id)
+SELECT cams.id AS camera_id, coalesce(cams.name, 'Camera') AS camera_name, cams.polygon_id,
+       p.name AS polygon_name, coalesce(l.n, 0) AS lpr_events, coalesce(v.n, 0) AS volume_events,
+       coalesce(e.n, 0) AS error_events,
+       CASE WHEN coalesce(l.n, 0) + coalesce(v.n, 0) > 0
+            THEN CAST(coalesce(e.n, 0) AS DOUBLE) / (coalesce(l.n, 0) + coalesce(v.n, 0)) ELSE 0.0 END
+         AS error_rate
+FROM cams LEFT JOIN l ON l.camera_id = cams.id LEFT JOIN v ON v.camera_id = cams.id
+LEFT JOIN e ON e.camera_id = cams.id LEFT JOIN polygons p ON p.id = cams.polygon_id
+"""
+
+POLYGON_LOAD_SQL = """
+SELECT p.id AS polygon_id, p.name AS polygon_name, count(t.id) AS trip_count,
+       CAST(coalesce(sum(CAST(round(t.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS DOUBLE)
+         / 1000000.0 AS volume_m3,
+       count(t.id) FILTER (WHERE t.status IS NOT NULL AND t.status <> 'OK') AS error_events
+FROM polygons p LEFT JOIN trips t ON t.polygon_id = p.id AND t.entry_at BETWEEN {FROM} AND {TO}
+GROUP BY p.id, p.name
+"""
+
+TECHNICAL_SUMMARY_SQL = """
+WITH load AS ({CAMERA_LOAD}),
+tot AS (SELECT CAST(coalesce(sum(lpr_events + volume_events), 0) AS BIGINT) AS total_events,
+               CAST(coalesce(sum(error_events), 0) AS BIGINT) AS errors FROM load),
+ev AS (SELECT detected_at FROM lpr_events UNION ALL SELECT detected_at FROM volume_events)
+SELECT total_events,
+       CASE WHEN total_events > 0 THEN CAST(errors AS DOUBLE) / total_events ELSE 0.0 END AS error_rate,
+       CASE WHEN {HOURS} > 0 THEN total_events / {HOURS} ELSE 0.0 END AS event_frequency_per_hour,
+       (SELECT max(detected_at) FROM ev WHERE detected_at BETWEEN {FROM} AND {TO}) AS last_event_at
+FROM tot
+""".replace("{CAMERA_LOAD}", CAMERA_LOAD_SQL)
+
+CAMERA_DAILY_HEALTH_SQL = """
+WITH l AS (SELECT camera_id, CAST(detected_at AS DATE) AS day, count(DISTINCT id) AS n
+           FROM lpr_events GROUP BY ALL),
+v AS (SELECT camera_id, CAST(detected_at AS DATE) AS day, count(DISTINCT id) AS n
+      FROM volume_events GROUP BY ALL),
+e AS (SELECT camera_id, CAST(entry_at AS DATE) AS day, count(*) AS n FROM trips
+      WHERE status IN ('NO_LPR_EVENT', 'NO_VOLUME_EVENT', 'CAMERA_ERROR', 'MISMATCH_PLATE')
+        AND camera_id IS NOT NULL GROUP BY ALL),
+k AS (SELECT camera_id, day FROM l UNION SELECT camera_id, day FROM v UNION SELECT camera_id, day FROM e)
+SELECT k.camera_id, k.day, coalesce(l.n, 0) AS lpr_events, coalesce(v.n, 0) AS volume_events,
+       coalesce(e.n, 0) AS error_trips,
+       CASE WHEN coalesce(l.n, 0) + coalesce(v.n, 0) > 0
+            THEN CAST(coalesce(e.n, 0) AS DOUBLE) / (coalesce(l.n, 0) + coalesce(v.n, 0)) ELSE 0.0 END
+         AS error_rate
+FROM k LEFT JOIN l USING (camera_id, day) LEFT JOIN v USING (camera_id, day)
+LEFT JOIN e USING (camera_id, day)
+WHERE k.camera_id IN (SELECT id FROM cameras)
+"""
+
+CAMERA_OUTAGE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT camera_id, detected_at FROM lpr_events),
+g AS (SELECT camera_id, lag(detected_at) OVER (PARTITION BY camera_id ORDER BY detected_at) AS gap_start,
+             detected_at AS gap_end FROM t)
+SELECT camera_id, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes_observed
+FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 60.0
+"""

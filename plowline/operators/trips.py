@@ -169,3 +169,105 @@ def trip_card(tables: Tables, scope: Scope, trip_ids: DataFrame | None = None) -
     trips = _selected_trips(tables, scope, trip_ids)
     rows = attach_events(tables, _labelled_trips(tables, trips)).withColumnRenamed("id", "trip_id")
     return rows.select(*DETAIL_COLUMNS, *EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+TOP_DRIVERS_SQL = """
+WITH a AS (SELECT driver_id AS id, count(*) AS count, {VOL_SUM} AS volume
+           FROM {TL} WHERE driver_id IS NOT NULL GROUP BY driver_id
+           ORDER BY count DESC, id ASC LIMIT 5)
+SELECT a.id, coalesce(d.full_name, 'Driver') AS name, a.count, a.volume,
+       CAST(a.count AS DOUBLE) / sum(a.count) OVER () AS share
+FROM a LEFT JOIN drivers d ON d.id = a.id
+"""
+
+TOP_CONTRACTORS_SQL = """
+WITH a AS (SELECT contractor_id AS id, count(*) AS count, {VOL_SUM} AS volume
+           FROM {TL} WHERE contractor_id IS NOT NULL GROUP BY contractor_id
+           ORDER BY count DESC, id ASC LIMIT 5)
+SELECT a.id, coalesce(o.name, 'Contractor') AS name, a.count, a.volume,
+       CAST(a.count AS DOUBLE) / sum(a.count) OVER () AS share
+FROM a LEFT JOIN organizations o ON o.id = a.id
+"""
+
+TRIP_DURATION_STATS_SQL = """
+WITH d AS (SELECT {DUR_US} AS us FROM {TL}),
+r AS (SELECT us, row_number() OVER (ORDER BY us) AS rn, count(*) OVER () AS n FROM d)
+SELECT coalesce((SELECT CAST(sum(us) AS DOUBLE) / count(us) / 60000000.0 FROM d), 0.0) AS avg_minutes,
+       coalesce((SELECT us / 60000000.0 FROM r WHERE rn = (19 * n + 19) // 20), 0.0) AS p95_minutes
+"""
+
+TRIP_VOLUME_STATS_SQL = """
+SELECT {VOL_AVG} AS avg_volume, coalesce(max(detected_volume_entry), 0.0) AS max_volume,
+       coalesce(min(detected_volume_entry), 0.0) AS min_volume
+FROM {TL}
+"""
+
+TRIP_DURATION_P95_BY_CONTRACTOR_SQL = """
+WITH d AS (SELECT contractor_id, {DUR_US} AS us FROM {TL} WHERE contractor_id IS NOT NULL),
+r AS (SELECT contractor_id, us, row_number() OVER (PARTITION BY contractor_id ORDER BY us) AS rn,
+             count(*) OVER (PARTITION BY contractor_id) AS n FROM d)
+SELECT contractor_id, count(*) AS trip_count,
+       CAST(sum(us) AS DOUBLE) / count(us) / 60000000.0 AS avg_minutes,
+       max(CASE WHEN rn = (19 * n + 19) // 20 THEN us END) / 60000000.0 AS p95_minutes
+FROM r GROUP BY contractor_id
+"""
+
+TRIP_DETAILS_SQL = """
+SELECT tr.id AS trip_id, tr.ticket_id, tk.name AS ticket_name, tr.driver_id, d.full_name AS driver_name,
+       tr.vehicle_id, v.plate_number AS vehicle_plate, tk.contractor_id, o.name AS contractor_name,
+       tk.cleaning_area_id, tr.polygon_id, tr.status, tr.entry_at, tr.exit_at,
+       tr.detected_volume_entry, tr.detected_volume_exit
+FROM trips tr
+LEFT JOIN tickets tk ON tk.id = tr.ticket_id
+LEFT JOIN drivers d ON d.id = tr.driver_id
+LEFT JOIN vehicles v ON v.id = tr.vehicle_id
+LEFT JOIN organizations o ON o.id = tk.contractor_id
+WHERE ({SCOPE})
+"""
+
+_EVENT_CTES = """
+lpr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn
+                       FROM lpr_events) WHERE rn = 1),
+vol AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn
+                       FROM volume_events) WHERE rn = 1)
+"""
+
+
+def _event(alias: str) -> str:
+    return (f"CASE WHEN {alias}.id IS NULL THEN NULL ELSE struct_pack(event_id := {alias}.id, "
+            f"camera_id := {alias}.camera_id, photo_url := {alias}.photo_url, "
+            f"captured_at := {alias}.detected_at) END")
+
+
+_EVENT_JOINS = """
+LEFT JOIN lpr el ON el.id = tr.entry_lpr_event_id
+LEFT JOIN lpr xl ON xl.id = tr.exit_lpr_event_id
+LEFT JOIN vol ev ON ev.id = tr.entry_volume_event_id
+LEFT JOIN vol xv ON xv.id = tr.exit_volume_event_id
+"""
+
+_EVENT_COLUMNS = (f"{_event('el')} AS entry_lpr, {_event('xl')} AS exit_lpr, "
+                  f"{_event('ev')} AS entry_volume, {_event('xv')} AS exit_volume")
+
+TRIP_EVENTS_SQL = f"""
+WITH {_EVENT_CTES}
+SELECT tr.id AS trip_id, {_EVENT_COLUMNS}
+FROM trips tr {_EVENT_JOINS}
+"""
+
+TRIP_CARD_SQL = f"""
+WITH {_EVENT_CTES}
+SELECT tr.id AS trip_id, tr.ticket_id, tk.name AS ticket_name, tr.driver_id, d.full_name AS driver_name,
+       tr.vehicle_id, v.plate_number AS vehicle_plate, tk.contractor_id, o.name AS contractor_name,
+       tk.cleaning_area_id, tr.polygon_id, tr.status, tr.entry_at, tr.exit_at,
+       tr.detected_volume_entry, tr.detected_volume_exit, {_EVENT_COLUMNS}
+FROM trips tr
+LEFT JOIN tickets tk ON tk.id = tr.ticket_id
+LEFT JOIN drivers d ON d.id = tr.driver_id
+LEFT JOIN vehicles v ON v.id = tr.vehicle_id
+LEFT JOIN organizations o ON o.id = tk.contractor_id
+{_EVENT_JOINS}
+WHERE ({{SCOPE}})
+"""

@@ -59,3 +59,37 @@ def violation_breakdown_by_contractor(tables: Tables, rng: TimeRange) -> DataFra
         F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("contractor_id"))
     return per.withColumn("share", F.col("count") / total)
+
+
+# Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
+
+VIOLATION_LEADERS_BY_CONTRACTOR_SQL = """
+WITH a AS (SELECT contractor_id AS id, count(*) AS count FROM {TL} WHERE {VIOL}
+           GROUP BY contractor_id ORDER BY count DESC, id ASC NULLS LAST LIMIT 5)
+SELECT a.id, coalesce(o.name, 'Contractor') AS name, a.count,
+       CAST(a.count AS DOUBLE) / sum(a.count) OVER () AS share
+FROM a LEFT JOIN organizations o ON o.id = a.id
+"""
+
+VIOLATION_LEADERS_BY_DRIVER_SQL = """
+WITH a AS (SELECT driver_id AS id, count(*) AS count FROM {TL} WHERE {VIOL}
+           GROUP BY driver_id ORDER BY count DESC, id ASC NULLS LAST LIMIT 5)
+SELECT a.id, coalesce(d.full_name, 'Driver') AS name, a.count,
+       CAST(a.count AS DOUBLE) / sum(a.count) OVER () AS share
+FROM a LEFT JOIN drivers d ON d.id = a.id
+"""
+
+VIOLATION_LEADERS_BY_CAMERA_SQL = """
+WITH a AS (SELECT camera_id, count(*) AS error_events FROM {TL} WHERE {VIOL}
+           GROUP BY camera_id ORDER BY error_events DESC, camera_id ASC NULLS LAST LIMIT 5)
+SELECT a.camera_id, coalesce(c.name, 'Camera') AS camera_name, a.error_events,
+       CAST(a.error_events AS DOUBLE) / sum(a.error_events) OVER () AS share
+FROM a LEFT JOIN cameras c ON c.id = a.camera_id
+"""
+
+VIOLATION_BREAKDOWN_BY_CONTRACTOR_SQL = """
+SELECT contractor_id, status AS violation_type, count(*) AS count,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY contractor_id) AS share
+FROM {TL} WHERE {VIOL}
+GROUP BY contractor_id, status
+"""

@@ -22,3 +22,14 @@ def entity_filter(tables: Tables, contractor_id=None, driver_id=None) -> DataFra
     if contractor_id is not None:
         fact = fact.where(F.col("contractor_id") == F.lit(contractor_id))
     return fact.select("id", "contractor_id", "driver_id")
+
+
+# Reference SQL (DuckDB) stating what the filters keep; tests compare with it.
+
+TIME_RANGE_FILTER_SQL = "SELECT * FROM trips WHERE entry_at BETWEEN {FROM} AND {TO}"
+
+ENTITY_FILTER_SQL = """
+SELECT id, contractor_id, driver_id FROM (
+  SELECT tr.id, tk.contractor_id, tr.driver_id FROM trips tr LEFT JOIN tickets tk ON tr.ticket_id = tk.id
+) WHERE TRUE {ENTITY}
+"""

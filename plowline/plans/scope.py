@@ -186,3 +186,22 @@ def scope_trips(trips: DataFrame, tickets: DataFrame, organizations: DataFrame,
     return trips.join(owners.select("_ticket_id"), F.col("ticket_id") == F.col("_ticket_id"),
                       "left_semi")
 
+
+
+# Reference SQL (DuckDB) stating what each scope keeps; tests compare with it.
+
+SCOPE_ORGANIZATIONS_SQL = """
+SELECT id AS scope_org_id, id AS covered_org_id FROM organizations WHERE type IN ('KGU', 'CONTRACTOR', 'LANDFILL')
+UNION
+SELECT k.id, c.id FROM organizations k JOIN organizations c
+  ON c.parent_org_id = k.id AND c.type = 'CONTRACTOR' AND c.is_active
+WHERE k.type = 'KGU'
+"""
+
+SCOPE_TRIPS_SQL = """
+SELECT tr.id FROM trips tr LEFT JOIN tickets tk ON tr.ticket_id = tk.id WHERE ({SCOPE})
+"""
+
+SCOPE_TICKETS_SQL = "SELECT id FROM tickets WHERE ({TICKET_SCOPE})"
+
+SCOPE_CONTRACTS_SQL = "SELECT id FROM contracts WHERE ({CONTRACT_SCOPE})"

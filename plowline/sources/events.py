@@ -49,3 +49,20 @@ def normalized_reads(lpr_events: DataFrame) -> DataFrame:
     """Earliest copies of plate reads with a non-NULL plate, plus ``plate_key``."""
     reads = earliest_copies(lpr_events).where(F.col("plate_number").isNotNull())
     return reads.withColumn("plate_key", normalize_plate("plate_number"))
+
+
+# Reference SQL (DuckDB) stating what deduplication returns; tests compare with it.
+
+LPR_EVENTS_DEDUP_SQL = """
+SELECT id, camera_id, plate_number, confidence, detected_at, photo_url, created_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM lpr_events) WHERE rn = 1
+"""
+
+VOLUME_EVENTS_DEDUP_SQL = """
+SELECT id, camera_id, volume_m3, detected_at, photo_url, created_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY created_at) AS rn,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM volume_events) WHERE rn = 1
+"""

@@ -150,3 +150,11 @@ __all__ = [
     "SchemaMismatchError", "Tables", "conform", "empty_table", "load_tables", "read_table",
     "tables_load",
 ]
+
+
+# Reference SQL (DuckDB) stating what the load report returns; tests compare with it.
+
+TABLES_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, count(DISTINCT {SCHEMAS[name].fields[0].name}) "
+    f"AS distinct_ids FROM {name}"
+    for name in TABLE_NAMES)
