@@ -12,10 +12,12 @@ use a few placeholders for parameters and shared metric definitions:
     the scope's type name and organization id (NULL when it has none);
 ``{GRAIN}``
     'day', 'week' or 'month';
-``{ENTITY}``
-    `` AND contractor_id = ...`` / `` AND driver_id = ...`` for given entity filters;
-``{TL}``, ``{TI}``
-    scoped trips in range left- or inner-joined to their tickets;
+``{ENTITY}``, ``{CONTRACTOR_FILTER}``
+    `` AND contractor_id = ...`` / `` AND driver_id = ...`` for given entity filters
+    (the second honours only the contractor);
+``{TL}``, ``{TI}``, ``{TL_ALL}``
+    scoped trips in range left- or inner-joined to their tickets, and all
+    trips in range left-joined (unscoped);
 ``{VOL_SUM}``, ``{VOL_AVG}``, ``{VIOL}``, ``{DUR_US}``
     the shared measures over ``detected_volume_entry``, ``status`` and the
     entry/exit times, with the same fixed-point accumulation as the library.
@@ -88,6 +90,9 @@ def render(sql: str, scope: Scope | None = None, rng: TimeRange | None = None,
     if driver_id is not None:
         entity += f" AND driver_id = {int(driver_id)}"
     out = sql.replace("{ENTITY}", entity)
+    out = out.replace("{CONTRACTOR_FILTER}", "" if contractor_id is None
+                      else f" AND contractor_id = {int(contractor_id)}")
+    out = out.replace("{TL_ALL}", TRIPS_WITH_TICKETS.replace("{JOIN}", "LEFT").replace("{SCOPE}", "TRUE"))
     out = out.replace("{TL}", TRIPS_WITH_TICKETS.replace("{JOIN}", "LEFT"))
     out = out.replace("{TI}", TRIPS_WITH_TICKETS.replace("{JOIN}", "INNER"))
     for key, text in MEASURES.items():

@@ -22,7 +22,10 @@ from plowline.operators import (
 )
 from plowline.plans.params import JobParams
 from plowline.plans.scope import Scope
+from plowline.plans.reports import build_report
 from plowline.sources.events import lpr_events_dedup as _lpr_dedup
+from plowline.sources.export import write_report
+from plowline.sources.rollup_store import RollupStore, store_root
 from plowline.sources.events import volume_events_dedup as _volume_dedup
 from plowline.sources.tables import Tables, load_tables
 from plowline.sources.tables import tables_load as _tables_load
@@ -437,3 +440,77 @@ def trip_site_mismatch(spark, tables_dir, params=None):
 
 def vehicle_plate_register_match(spark, tables_dir, params=None):
     return integrity.vehicle_plate_register_match(context(spark, tables_dir, params).tables)
+
+
+# --- stored rollups --------------------------------------------------------------------------
+
+def _store(ctx: JobContext, tables_dir: str) -> RollupStore:
+    return RollupStore(ctx.spark, store_root(ctx.spark, tables_dir, "rollups"))
+
+
+def rollup_materialize(spark, tables_dir, params=None):
+    """Store the four rollups (unless already stored, or ``rebuild``); per rollup and day summary."""
+    ctx = context(spark, tables_dir, params)
+    return _store(ctx, tables_dir).materialize(ctx.tables, rebuild=ctx.params.rebuild)
+
+
+def rollup_refresh_days(spark, tables_dir, params=None):
+    """Recompute given days (default: the last seven days) of the stored rollups."""
+    ctx = context(spark, tables_dir, params)
+    store = _store(ctx, tables_dir)
+    store.materialize(ctx.tables)
+    return store.refresh_days(ctx.tables, list(ctx.params.refresh_days(ctx.tables)))
+
+
+def rollup_incremental_update(spark, tables_dir, params=None):
+    """Apply trips changed since the committed watermark to the stored rollups."""
+    ctx = context(spark, tables_dir, params)
+    return _store(ctx, tables_dir).incremental_update(ctx.tables)
+
+
+# --- reports ------------------------------------------------------------------------------------
+
+def _report(name: str, spark, tables_dir, params):
+    ctx = context(spark, tables_dir, params)
+    report = build_report(name, ctx.tables, ctx.params)
+    return write_report(report, f"{store_root(spark, tables_dir, 'reports')}/{name}")
+
+
+def dashboard_report(spark, tables_dir, params=None):
+    return _report("dashboard_report", spark, tables_dir, params)
+
+
+def trips_report(spark, tables_dir, params=None):
+    return _report("trips_report", spark, tables_dir, params)
+
+
+def trip_card_report(spark, tables_dir, params=None):
+    return _report("trip_card_report", spark, tables_dir, params)
+
+
+def violations_report(spark, tables_dir, params=None):
+    return _report("violations_report", spark, tables_dir, params)
+
+
+def performance_report(spark, tables_dir, params=None):
+    return _report("performance_report", spark, tables_dir, params)
+
+
+def contracts_report(spark, tables_dir, params=None):
+    return _report("contracts_report", spark, tables_dir, params)
+
+
+def areas_report(spark, tables_dir, params=None):
+    return _report("areas_report", spark, tables_dir, params)
+
+
+def drivers_report(spark, tables_dir, params=None):
+    return _report("drivers_report", spark, tables_dir, params)
+
+
+def vehicles_report(spark, tables_dir, params=None):
+    return _report("vehicles_report", spark, tables_dir, params)
+
+
+def technical_report(spark, tables_dir, params=None):
+    return _report("technical_report", spark, tables_dir, params)

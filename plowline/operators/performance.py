@@ -231,8 +231,9 @@ FROM a LEFT JOIN drivers d ON d.id = a.driver_id LEFT JOIN organizations o ON o.
 """
 
 VEHICLE_KPIS_SQL = f"""
-WITH f AS (SELECT t.*, v.body_volume_m3 AS cap FROM {{TL}} t LEFT JOIN vehicles v ON v.id = t.vehicle_id
-           WHERE t.vehicle_id IS NOT NULL {{ENTITY}}),
+WITH f AS (SELECT t.*, v.body_volume_m3 AS cap
+           FROM (SELECT * FROM {{TL}} WHERE vehicle_id IS NOT NULL {{CONTRACTOR_FILTER}}) t
+           LEFT JOIN vehicles v ON v.id = t.vehicle_id),
 a AS (
   SELECT vehicle_id, contractor_id, count(*) AS trip_count, {_FILL} AS avg_fill_rate,
          count(*) FILTER (WHERE {{VIOL}}) AS viol, max(entry_at) AS last_trip_at

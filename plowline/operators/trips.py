@@ -205,7 +205,7 @@ FROM {TL}
 """
 
 TRIP_DURATION_P95_BY_CONTRACTOR_SQL = """
-WITH d AS (SELECT contractor_id, {DUR_US} AS us FROM {TL} WHERE contractor_id IS NOT NULL),
+WITH d AS (SELECT contractor_id, {DUR_US} AS us FROM {TL_ALL} WHERE contractor_id IS NOT NULL),
 r AS (SELECT contractor_id, us, row_number() OVER (PARTITION BY contractor_id ORDER BY us) AS rn,
              count(*) OVER (PARTITION BY contractor_id) AS n FROM d)
 SELECT contractor_id, count(*) AS trip_count,
@@ -224,7 +224,7 @@ LEFT JOIN tickets tk ON tk.id = tr.ticket_id
 LEFT JOIN drivers d ON d.id = tr.driver_id
 LEFT JOIN vehicles v ON v.id = tr.vehicle_id
 LEFT JOIN organizations o ON o.id = tk.contractor_id
-WHERE ({SCOPE})
+WHERE tr.id IN (SELECT s.id FROM trips s LEFT JOIN tickets st ON s.ticket_id = st.id WHERE ({SCOPE}))
 """
 
 _EVENT_CTES = """
@@ -269,5 +269,5 @@ LEFT JOIN drivers d ON d.id = tr.driver_id
 LEFT JOIN vehicles v ON v.id = tr.vehicle_id
 LEFT JOIN organizations o ON o.id = tk.contractor_id
 {_EVENT_JOINS}
-WHERE ({{SCOPE}})
+WHERE tr.id IN (SELECT s.id FROM trips s LEFT JOIN tickets st ON s.ticket_id = st.id WHERE ({{SCOPE}}))
 """

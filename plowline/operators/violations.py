@@ -90,6 +90,6 @@ FROM a LEFT JOIN cameras c ON c.id = a.camera_id
 VIOLATION_BREAKDOWN_BY_CONTRACTOR_SQL = """
 SELECT contractor_id, status AS violation_type, count(*) AS count,
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY contractor_id) AS share
-FROM {TL} WHERE {VIOL}
+FROM {TL_ALL} WHERE {VIOL}
 GROUP BY contractor_id, status
 """

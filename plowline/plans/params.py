@@ -43,6 +43,9 @@ class JobParams:
     contractor_id: int | None = None
     driver_id: int | None = None
     trip_id: int | None = None
+    scope_override: Scope | None = None
+    rebuild: bool = False
+    days: tuple[dt.date, ...] | None = None
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> JobParams:
@@ -60,12 +63,19 @@ class JobParams:
         for name in ("start", "end", "as_of"):
             if get(name):
                 kwargs[name] = as_utc(get(name))
+        if get("rebuild"):
+            kwargs["rebuild"] = get("rebuild").lower() in ("1", "true", "yes")
+        if get("days"):
+            kwargs["days"] = tuple(dt.date.fromisoformat(d.strip()) for d in get("days").split(","))
         return cls(**kwargs)
 
     def with_(self, **changes) -> JobParams:
         return replace(self, **changes)
 
     def scope(self) -> Scope:
+        """The caller's scope: an explicit scope when given, else the one the role maps to."""
+        if self.scope_override is not None:
+            return self.scope_override
         return resolve_role(self.role, self.org_id)
 
     def resolved_as_of(self, tables: Tables) -> dt.datetime:
@@ -80,6 +90,13 @@ class JobParams:
         as_of = self.resolved_as_of(tables) if self.end is None else as_utc(self.end)
         return normalize_range(self.start, self.end, as_of, self.default_days, self.max_days)
 
+    def refresh_days(self, tables: Tables) -> tuple[dt.date, ...]:
+        """Days to recompute: the given ones, else the seven UTC days ending at ``as_of``."""
+        if self.days is not None:
+            return self.days
+        last = self.resolved_as_of(tables).date()
+        return tuple(last - dt.timedelta(days=n) for n in range(6, -1, -1))
+
     @property
     def series_grain(self) -> str:
         return normalize_grain(self.grain)
