@@ -15,7 +15,8 @@ from plowline.operators import (
     sessions, telemetry, trips, violations,
 )
 from plowline.plans import filters, scope
-from plowline.sources import events, tables
+from plowline.plans.reports import REPORT_NAMES
+from plowline.sources import events, rollup_store, tables
 
 
 @dataclass(frozen=True)
@@ -107,4 +108,8 @@ REPORTS: dict[str, Report] = {
     "trip_site_mismatch": Report(jobs.trip_site_mismatch, integrity.TRIP_SITE_MISMATCH_SQL),
     "vehicle_plate_register_match": Report(
         jobs.vehicle_plate_register_match, integrity.VEHICLE_PLATE_REGISTER_MATCH_SQL),
+    "rollup_materialize": Report(jobs.rollup_materialize, rollup_store.ROLLUP_MATERIALIZE_SQL),
+    "rollup_refresh_days": Report(jobs.rollup_refresh_days, rollup_store.ROLLUP_REFRESH_DAYS_SQL, True),
+    "rollup_incremental_update": Report(jobs.rollup_incremental_update),
 }
+REPORTS.update({name: Report(getattr(jobs, name), None, True) for name in REPORT_NAMES})

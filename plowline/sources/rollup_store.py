@@ -243,3 +243,20 @@ class _EmptyTables(Tables):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, None)
+
+
+# Reference SQL (DuckDB): the per-day summary of the four rollups as a full rebuild stores them.
+
+def _summary_sql(name: str, measure: str) -> str:
+    from plowline.operators import rollups
+    body = getattr(rollups, f"{name.upper()}_SQL")
+    return (f"SELECT '{name}' AS rollup_name, bucket, count(*) AS stored_rows, "
+            f"CAST(sum({measure}) AS BIGINT) AS total_trips FROM ({body}) GROUP BY bucket")
+
+
+ROLLUP_MATERIALIZE_SQL = "\nUNION ALL\n".join(
+    _summary_sql(name, SUMMARY_MEASURE[name]) for name in ROLLUP_NAMES)
+
+ROLLUP_REFRESH_DAYS_SQL = (
+    "SELECT * FROM (" + ROLLUP_MATERIALIZE_SQL + ") WHERE CAST(bucket AS DATE) "
+    "BETWEEN CAST({AS_OF} AS DATE) - 6 AND CAST({AS_OF} AS DATE)")

@@ -107,9 +107,10 @@ def first_copy_function(horizon_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        batch = pd.concat(list(frames), ignore_index=True)
-        if state.exists or batch.empty:
+        parts = [frame for frame in frames if not frame.empty]
+        if state.exists or not parts:
             return
+        batch = pd.concat(parts, ignore_index=True)
         first = batch.sort_values("created_at", kind="stable").head(1)
         received = pd.Timestamp(first["created_at"].iloc[0])
         if received.tzinfo is None:
