@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plowline.functions.measures import (
@@ -13,9 +13,10 @@ from plowline.plans.facts import join_tickets
 from plowline.functions.plates import normalize_plate
 from plowline.sources.tables import Tables
 
-# Relative standard deviation asked of HyperLogLog++ distinct estimates; the
-# error stays well inside 5% of the exact count at any cardinality.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind distinct estimates: 2^14 buckets give
+# a relative standard error near 0.8%, so estimates stay well inside 5% of the
+# exact count; small groups are held as exact coupon lists inside the sketch.
+SKETCH_LG_K = 14
 
 LATE_AFTER_HOURS = 24
 
@@ -71,17 +72,22 @@ def late_arrival_profile(tables: Tables) -> DataFrame:
     return per.withColumn("late_share", F.col("late_trips") / F.col("trips"))
 
 
+def estimate_distinct(c: Column) -> Column:
+    """Estimated number of distinct non-NULL values, from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K))
+
+
 def distinct_plates_approx(tables: Tables) -> DataFrame:
     """Per camera and UTC day: estimated distinct normalized plates and exact distinct reads.
 
-    HyperLogLog++ sketches merge map-side, so a hot camera costs one small
-    sketch per partition instead of a shuffle of its plates.
+    Sketches merge map-side, so a hot camera costs one small sketch per
+    partition instead of a shuffle of its plates.
     """
     reads = tables["lpr_events"].withColumn(
         "plate_key", F.when(F.col("plate_number").isNotNull(),
                             normalize_plate("plate_number")))
     per = reads.groupBy("camera_id", F.to_date("detected_at").alias("day")).agg(
-        F.approx_count_distinct("plate_key", APPROX_RSD).alias("approx_plates"),
+        estimate_distinct(F.col("plate_key")).alias("approx_plates"),
         F.count_distinct("id").alias("reads"),
         F.count("plate_key").alias("_with_plate"))
     return per.where(F.col("_with_plate") > 0).drop("_with_plate")
@@ -93,8 +99,8 @@ def area_distinct_drivers_approx(tables: Tables, rng: TimeRange) -> DataFrame:
     fact = join_tickets(trips, tables["tickets"], "inner")
     return fact.groupBy("cleaning_area_id").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("driver_id", APPROX_RSD).alias("approx_drivers"),
-        F.approx_count_distinct("vehicle_id", APPROX_RSD).alias("approx_vehicles"))
+        estimate_distinct(F.col("driver_id")).alias("approx_drivers"),
+        estimate_distinct(F.col("vehicle_id")).alias("approx_vehicles"))
 
 
 
