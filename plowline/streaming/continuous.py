@@ -9,10 +9,9 @@ land in stored tables that survive restarts:
   micro-batch and merge it into a stored day-partitioned table, committing the
   batch id with the data, so a replayed batch is skipped and no row is dropped
   for lateness however late it arrives.
-* ``lpr_reads_dedup_stream`` keeps the earliest-received copy of every plate
-  read with ``applyInPandasWithState``: a small per-id state remembers that the
-  read was emitted until the redelivery horizon has passed, then expires by
-  event-time timeout.
+* ``lpr_reads_dedup_stream`` writes the earliest-received copy of every plate
+  read once: each micro-batch is checked against the reads already written
+  within the redelivery horizon, which is the only state it needs.
 * ``camera_hourly_reads_stream`` drops repeated deliveries with
   ``dropDuplicatesWithinWatermark`` and adds each micro-batch's hourly counts
   into the stored table.
@@ -20,17 +19,17 @@ land in stored tables that survive restarts:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plowline.functions.measures import is_violation
 from plowline.operators.rollups import trip_daily
+from plowline.sources.events import earliest_copies
 from plowline.sources.rollup_store import RollupStore
 from plowline.sources.schemas import SCHEMAS
 from plowline.sources.tables import Tables
@@ -52,7 +51,6 @@ CAMERA_HOURLY_SCHEMA = T.StructType([
 ])
 
 # Repeated deliveries of a plate read arrive at most this long after the first one.
-REDELIVERY_HORIZON = "4 days"
 REDELIVERY_HORIZON_MS = 4 * 24 * 3600 * 1000
 # Reads may be received this long after they were taken.
 READ_LATENESS = "5 days"
@@ -96,41 +94,49 @@ def violation_hourly_stream(trips: DataFrame, store: RollupStore, checkpoint: st
     return _start(trips.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def first_copy_function(horizon_ms: int):
-    """The per-id state function: emit the earliest-received copy once, remember it for ``horizon_ms``.
-
-    Built as a closure so that it is shipped to executors by value and needs
-    no import of this package there.
-    """
-
-    def first_copy(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = [frame for frame in frames if not frame.empty]
-        if state.exists or not parts:
-            return
-        batch = pd.concat(parts, ignore_index=True)
-        first = batch.sort_values("created_at", kind="stable").head(1)
-        received = pd.Timestamp(first["created_at"].iloc[0])
-        if received.tzinfo is None:
-            received = received.tz_localize("UTC")
-        state.update((True,))
-        state.setTimeoutTimestamp(int(received.timestamp() * 1000) + horizon_ms)
-        yield first
-
-    return first_copy
-
-
 def lpr_reads_dedup_stream(reads: DataFrame, output: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Append each plate read once (its earliest-received copy) to a Parquet table at ``output``."""
+    """Append each plate read once (its earliest-received copy) to a Parquet table at ``output``.
+
+    Per micro-batch: the earliest copy of each id within the batch, minus the
+    ids already written by earlier batches.  Repeated deliveries arrive within
+    the redelivery horizon of the first copy, so only output partitions
+    received within that horizon are consulted; the output is partitioned by
+    day received and batch id.  A replayed batch overwrites its own partitions
+    (dynamic partition overwrite) and never matches itself, so each read is
+    written exactly once.
+    """
     schema = SCHEMAS["lpr_events"]
-    deduped = (reads.withWatermark("created_at", "1 day").groupBy("id").applyInPandasWithState(
-        first_copy_function(REDELIVERY_HORIZON_MS), schema, "emitted boolean", "append",
-        GroupStateTimeout.EventTimeTimeout))
-    writer = deduped.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    spark = reads.sparkSession
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        first = earliest_copies(batch)
+        bounds = first.agg(F.min("created_at").alias("lo")).first()
+        if bounds["lo"] is None:
+            return
+        horizon_start = (bounds["lo"] - dt.timedelta(milliseconds=REDELIVERY_HORIZON_MS)).date()
+        fresh = first
+        try:
+            seen = (spark.read.parquet(output)
+                    .where((F.col("received_date") >= F.lit(horizon_start))
+                           & (F.col("batch_id") != F.lit(batch_id)))
+                    .select(F.col("id").alias("seen_id")))
+            fresh = first.join(seen, first["id"] == seen["seen_id"], "left_anti")
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+        (fresh.select(*schema.fieldNames())
+         .withColumn("received_date", F.to_date("created_at"))
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("received_date", "batch_id").parquet(output))
+
+    return _start(reads.writeStream.foreachBatch(append_new), checkpoint, available_now)
+
+
+def read_deduplicated(spark, output: str) -> DataFrame:
+    """The reads written by :func:`lpr_reads_dedup_stream` (without its partition columns)."""
+    return spark.read.parquet(output).select(*SCHEMAS["lpr_events"].fieldNames())
 
 
 def camera_hourly_reads_stream(reads: DataFrame, store: RollupStore, checkpoint: str,
