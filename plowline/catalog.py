@@ -84,6 +84,7 @@ REPORTS: dict[str, Report] = {
     "technical_summary": Report(jobs.technical_summary, telemetry.TECHNICAL_SUMMARY_SQL, True),
     "camera_daily_health": Report(jobs.camera_daily_health, telemetry.CAMERA_DAILY_HEALTH_SQL),
     "camera_outage_gaps": Report(jobs.camera_outage_gaps, telemetry.CAMERA_OUTAGE_GAPS_SQL),
+    "polygon_daily_capacity": Report(jobs.polygon_daily_capacity, telemetry.POLYGON_DAILY_CAPACITY_SQL),
     "contractor_performance_all_kgus": Report(
         jobs.contractor_performance_all_kgus, multi_scope.CONTRACTOR_PERFORMANCE_ALL_KGUS_SQL, True),
     "dashboard_stats_all_orgs": Report(

@@ -66,7 +66,9 @@ def percentile_disc(df: DataFrame, keys: list[str], value: str, q: float,
        pick the value where the running count reaches the rank.
 
     Only the histogram and one bucket per group are ever ordered, and equal
-    values are collapsed before any ordering.
+    values are collapsed before any ordering.  The located buckets (one row per
+    group) are broadcast to the second pass, so callers group by a bounded key
+    such as a dimension id, or by nothing.
     """
     bucket = F.floor(F.col(value) / F.lit(bucket_width)).cast("long")
     hist = df.groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
@@ -84,7 +86,7 @@ def percentile_disc(df: DataFrame, keys: list[str], value: str, q: float,
     cond = [F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(keys)]
     inside = (
         df.select(*keys, F.col(value), bucket.alias("_b"))
-        .join(renamed, cond + [F.col("_b") == F.col("_tb")], "inner")
+        .join(F.broadcast(renamed), cond + [F.col("_b") == F.col("_tb")], "inner")
         .select(*keys, "_n", "_rb", F.col(value))
     )
     per_value = inside.groupBy(*keys, "_n", "_rb", value).agg(F.count(F.lit(1)).alias("_vc"))

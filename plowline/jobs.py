@@ -350,6 +350,10 @@ def camera_daily_health(spark, tables_dir, params=None):
     return telemetry.camera_daily_health(context(spark, tables_dir, params).tables)
 
 
+def polygon_daily_capacity(spark, tables_dir, params=None):
+    return telemetry.polygon_daily_capacity(context(spark, tables_dir, params).tables)
+
+
 def camera_outage_gaps(spark, tables_dir, params=None):
     return telemetry.camera_outage_gaps(context(spark, tables_dir, params).tables)
 

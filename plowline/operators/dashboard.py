@@ -109,13 +109,17 @@ def map_polygons(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
 
 
 def visible_cameras(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
-    """Cameras a scope sees: all for CITY and TECHNICAL, else cameras on its ticketed trips in range."""
+    """Cameras a scope sees: all for CITY and TECHNICAL, else cameras on its ticketed trips in range.
+
+    The trips are first reduced to their distinct camera ids (map-side), so
+    the semi join only meets a list bounded by the camera dimension.
+    """
     validate(scope)
     cams = tables["cameras"]
     if scope.type in ("CITY", "TECHNICAL"):
         return cams
     seen = (trip_fact(tables, scope, rng, "inner").where(F.col("camera_id").isNotNull())
-            .select(F.col("camera_id").alias("seen_id")))
+            .select(F.col("camera_id").alias("seen_id")).distinct())
     return cams.join(seen, cams["id"] == seen["seen_id"], "left_semi")
 
 

@@ -111,7 +111,7 @@ def area_service_gaps(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame
     areas = tables["cleaning_areas"].select("id", "name")
     if scope.type != "CITY":
         named = (scope_tickets(tables["tickets"], scope).where(F.col("cleaning_area_id").isNotNull())
-                 .select(F.col("cleaning_area_id").alias("named_id")))
+                 .select(F.col("cleaning_area_id").alias("named_id")).distinct())
         areas = areas.join(named, areas["id"] == named["named_id"], "left_semi")
     served = (area_activity(tables, scope, rng).where(F.col("cleaning_area_id").isNotNull())
               .select(F.col("cleaning_area_id").alias("served_id")))

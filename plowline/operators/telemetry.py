@@ -120,18 +120,46 @@ def camera_daily_health(tables: Tables) -> DataFrame:
 def camera_outage_gaps(tables: Tables, gap_minutes: float = 60.0) -> DataFrame:
     """Silent periods of each camera: consecutive distinct read times more than ``gap_minutes`` apart.
 
-    Distinct read times per camera are compared with their predecessor through
-    ``lag`` over a window partitioned by camera and ordered by time.  The
-    window sorts each camera's read times inside its partition, spilling to
-    disk when a hot camera's reads do not fit in memory.
+    A busy camera holds a large share of all reads, so its reads are not
+    ordered in one task.  Consecutive pairs are found in two parts:
+
+    * inside each (camera, UTC day): ``lag`` over a window partitioned by
+      camera and day;
+    * across days: each day's first read is paired with the last read of the
+      camera's previous day with reads, from a small per-day summary.
+    """
+    times = (tables["lpr_events"].select("camera_id", "detected_at").distinct()
+             .withColumn("_day", F.to_date("detected_at")))
+    within = times.withColumn(
+        "gap_start", F.lag("detected_at").over(Window.partitionBy("camera_id", "_day").orderBy("detected_at"))
+    ).select("camera_id", "gap_start", F.col("detected_at").alias("gap_end"))
+    days = times.groupBy("camera_id", "_day").agg(F.min("detected_at").alias("_first"),
+                                                  F.max("detected_at").alias("_last"))
+    across = days.select(
+        "camera_id",
+        F.lag("_last").over(Window.partitionBy("camera_id").orderBy("_day")).alias("gap_start"),
+        F.col("_first").alias("gap_end"))
+    pairs = within.unionByName(across).where(F.col("gap_start").isNotNull())
+    minutes = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(MICROS_PER_MINUTE)
+    return (pairs.select("camera_id", "gap_start", "gap_end", minutes.alias("gap_minutes_observed"))
+            .where(F.col("gap_minutes_observed") > F.lit(float(gap_minutes))))
+
+
+def polygon_daily_capacity(tables: Tables) -> DataFrame:
+    """Per disposal site and UTC entry day: trips and hauled volume against the site's daily capacity.
+
+    ``utilization`` is volume over capacity (0 when the capacity is 0) and
+    ``over_capacity`` flags days above 1.  Trips are aggregated per site and
+    day first; the site dimension is joined to that small result.
     """
-    times = tables["lpr_events"].select("camera_id", "detected_at").distinct()
-    prev = F.lag("detected_at").over(Window.partitionBy("camera_id").orderBy("detected_at"))
-    gaps = times.withColumn("gap_start", prev).where(F.col("gap_start").isNotNull())
-    minutes = (F.unix_micros("detected_at") - F.unix_micros("gap_start")) / F.lit(MICROS_PER_MINUTE)
-    return gaps.select("camera_id", "gap_start", F.col("detected_at").alias("gap_end"),
-                       minutes.alias("gap_minutes_observed")).where(
-        F.col("gap_minutes_observed") > F.lit(float(gap_minutes)))
+    per = (tables["trips"].where(F.col("polygon_id").isNotNull())
+           .groupBy("polygon_id", F.to_date("entry_at").alias("day"))
+           .agg(F.count(F.lit(1)).alias("trips"), volume_sum().alias("volume_m3")))
+    sites = tables["polygons"].select(F.col("id").alias("site_id"), "daily_capacity_m3")
+    joined = per.join(sites, per["polygon_id"] == sites["site_id"], "inner")
+    utilization = ratio(F.col("volume_m3"), F.col("daily_capacity_m3"))
+    return joined.select("polygon_id", "day", "trips", "volume_m3", "daily_capacity_m3",
+                         utilization.alias("utilization"), (utilization > 1).alias("over_capacity"))
 
 
 # Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
@@ -208,3 +236,14 @@ SELECT camera_id, gap_start, gap_end,
        (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes_observed
 FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 60.0
 """
+
+POLYGON_DAILY_CAPACITY_SQL = """
+WITH d AS (
+  SELECT polygon_id, CAST(entry_at AS DATE) AS day, count(*) AS trips, {VOL_SUM} AS volume_m3
+  FROM trips WHERE polygon_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.polygon_id, d.day, d.trips, d.volume_m3, p.daily_capacity_m3,
+       CASE WHEN p.daily_capacity_m3 > 0 THEN d.volume_m3 / p.daily_capacity_m3 ELSE 0.0 END AS utilization,
+       CASE WHEN p.daily_capacity_m3 > 0 THEN d.volume_m3 / p.daily_capacity_m3 ELSE 0.0 END > 1 AS over_capacity
+FROM d JOIN polygons p ON p.id = d.polygon_id
+"""

@@ -97,7 +97,6 @@ def active_children(organizations: DataFrame, org_id) -> DataFrame:
                & (F.col("type") == F.lit("CONTRACTOR"))
                & F.col("is_active"))
         .select(F.col("id").alias("child_id"))
-        .distinct()
     )
 
 
