@@ -94,8 +94,8 @@ class RollupStore:
         return (self.manifest().withColumn("_r", F.row_number().over(latest))
                 .where(F.col("_r") == 1).drop("_r"))
 
-    def has(self, rollup: str) -> bool:
-        return not self.current().where((F.col("rollup") == rollup) & F.col("version").isNotNull()).isEmpty()
+    def has(self, rollup: str, live: dict | None = None) -> bool:
+        return bool((live if live is not None else self.live_days()).get(rollup))
 
     def watermark(self) -> dt.datetime | None:
         row = self.manifest().agg(F.unix_micros(F.max("watermark")).alias("w")).first()
@@ -121,33 +121,48 @@ class RollupStore:
 
     # --- data ----------------------------------------------------------------------------------
 
+    def live_days(self) -> dict[str, list[tuple[dt.date, str]]]:
+        """Per table, the stored (day, version) pairs, from one read of the manifest."""
+        out: dict[str, list[tuple[dt.date, str]]] = {}
+        for r in self.current().where(F.col("version").isNotNull()).select("rollup", "day", "version").collect():
+            out.setdefault(r["rollup"], []).append((r["day"], r["version"]))
+        return out
+
     def read(self, rollup: str, schema: T.StructType | None = None,
-             days: list[dt.date] | None = None) -> DataFrame:
+             days: list[dt.date] | None = None,
+             live: dict[str, list[tuple[dt.date, str]]] | None = None) -> DataFrame:
         """The stored rows of one table (typed empty when nothing is stored).
 
-        ``days`` limits the read to those day folders.
+        ``days`` limits the read to those day folders; ``live`` reuses a
+        manifest snapshot from :meth:`live_days`.
         """
         schema = schema or self._schema(rollup)
-        live = self.current().where((F.col("rollup") == rollup) & F.col("version").isNotNull())
+        entries = (live if live is not None else self.live_days()).get(rollup, [])
         if days is not None:
-            live = live.where(F.col("day").isin(days))
-        live = live.select("day", "version").collect()
-        if not live:
+            wanted = set(days)
+            entries = [(day, version) for day, version in entries if day in wanted]
+        if not entries:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{rollup}/v={r['version']}/bucket_date={r['day'].isoformat()}" for r in live]
+        paths = [f"{self.root}/{rollup}/v={version}/bucket_date={day.isoformat()}" for day, version in entries]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _schema(self, rollup: str) -> T.StructType:
         return ROLLUPS[rollup](_EmptyTables(self.spark)).schema
 
     def _write_days(self, rollup: str, rows: DataFrame, time_col: str = "bucket",
-                    ) -> tuple[str, list[dt.date]]:
-        """Write rows partitioned by day into a fresh version folder; return it and its days."""
+                    days: list[dt.date] | None = None) -> tuple[str, list[dt.date]]:
+        """Write rows partitioned by day into a fresh version folder; return it and its days.
+
+        ``days`` names the days the rows cover when the caller knows them;
+        otherwise they are read back from the written folder.
+        """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{rollup}/v={version}"
         (rows.withColumn("bucket_date", F.to_date(time_col))
          .repartition("bucket_date")
          .write.partitionBy("bucket_date").parquet(path))
+        if days is not None:
+            return version, list(days)
         try:
             days = [r["bucket_date"] for r in
                     self.spark.read.parquet(path).select("bucket_date").distinct().collect()]
@@ -161,10 +176,9 @@ class RollupStore:
     def summary(self, rollups=ROLLUP_NAMES, days: list[dt.date] | None = None) -> DataFrame:
         """Per rollup and stored day: row count and summed trips (violations for violation_daily)."""
         out = self.spark.createDataFrame([], SUMMARY_SCHEMA)
+        live = self.live_days()
         for rollup in rollups:
-            rows = self.read(rollup)
-            if days is not None:
-                rows = rows.where(F.to_date("bucket").isin(days))
+            rows = self.read(rollup, live=live, days=days)
             out = out.unionByName(rows.groupBy("bucket").agg(
                 F.count(F.lit(1)).alias("stored_rows"),
                 F.sum(SUMMARY_MEASURE[rollup]).cast("long").alias("total_trips"),
@@ -180,12 +194,12 @@ class RollupStore:
         that no longer have rows, all in one commit.
         """
         entries: list[tuple] = []
+        live = self.live_days()
         for rollup in ROLLUP_NAMES:
-            if not rebuild and self.has(rollup):
+            if not rebuild and self.has(rollup, live):
                 continue
             version, days = self._write_days(rollup, ROLLUPS[rollup](tables))
-            stale = {r["day"] for r in self.current().where(
-                (F.col("rollup") == rollup) & F.col("version").isNotNull()).select("day").collect()}
+            stale = {day for day, _ in live.get(rollup, [])}
             entries += [(rollup, day, version) for day in days]
             entries += [(rollup, day, None) for day in stale - set(days)]
         if entries:

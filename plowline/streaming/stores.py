@@ -27,6 +27,8 @@ def merge_into(store: RollupStore, table: str, schema: T.StructType, batch: Data
     ``additive`` maps each measure column to how it combines with the stored
     value: ``"sum"`` (counts), ``"volume"`` (volumes summed in fixed point) or
     ``"replace"`` (the batch value wins, for rows that already hold a total).
+    Every day the batch touches keeps at least the batch's own rows, so the
+    written days are exactly the touched days.
     """
     if batch_id in store.committed_batches():
         return
@@ -47,8 +49,6 @@ def merge_into(store: RollupStore, table: str, schema: T.StructType, batch: Data
             latest = F.max_by(F.col(name), F.col("_new").cast("int"))
             aggs.append(latest.cast(schema[name].dataType).alias(name))
     merged = both.groupBy(*keys).agg(*aggs).select(*schema.fieldNames())
-    version, written = store._write_days(table, merged, time_col)
-    entries = [(table, day, version) for day in written]
-    entries += [(table, day, None) for day in set(days) - set(written)]
-    store.commit(entries, batch_id=batch_id)
+    version, written = store._write_days(table, merged, time_col, days=days)
+    store.commit([(table, day, version) for day in written], batch_id=batch_id)
 
