@@ -71,14 +71,25 @@ def tables_load(spark: SparkSession, tables_dir: str, params: JobParams | None =
     return _tables_load(spark, tables_dir)
 
 
+def _stored_table(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the table ``name`` in the job's output folder and read it back."""
+    path = f"{store_root(spark, tables_dir, 'tables')}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def lpr_events_dedup(spark: SparkSession, tables_dir: str, params: JobParams | None = None) -> DataFrame:
+    """One row per plate read (earliest-received copy), stored as a table."""
     prepare(spark)
-    return _lpr_dedup(load_tables(spark, tables_dir)["lpr_events"])
+    rows = _lpr_dedup(load_tables(spark, tables_dir)["lpr_events"])
+    return _stored_table(spark, tables_dir, "lpr_events_dedup", rows)
 
 
 def volume_events_dedup(spark: SparkSession, tables_dir: str, params: JobParams | None = None) -> DataFrame:
+    """One row per load measurement (earliest-received copy), stored as a table."""
     prepare(spark)
-    return _volume_dedup(load_tables(spark, tables_dir)["volume_events"])
+    rows = _volume_dedup(load_tables(spark, tables_dir)["volume_events"])
+    return _stored_table(spark, tables_dir, "volume_events_dedup", rows)
 
 
 # --- filters and scope ------------------------------------------------------------------------

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plowline.functions.plates import normalize_plate
 
 
 def earliest_copies(events: DataFrame, with_copies: bool = False) -> DataFrame:
@@ -45,12 +44,6 @@ def volume_events_dedup(volume_events: DataFrame) -> DataFrame:
         "id", "camera_id", "volume_m3", "detected_at", "photo_url", "created_at", "copies")
 
 
-def normalized_reads(lpr_events: DataFrame) -> DataFrame:
-    """Earliest copies of plate reads with a non-NULL plate, plus ``plate_key``."""
-    reads = earliest_copies(lpr_events).where(F.col("plate_number").isNotNull())
-    return reads.withColumn("plate_key", normalize_plate("plate_number"))
-
-
 # Reference SQL (DuckDB) stating what deduplication returns; tests compare with it.
 
 LPR_EVENTS_DEDUP_SQL = """

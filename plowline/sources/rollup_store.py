@@ -31,7 +31,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plowline.operators.rollups import ROLLUP_NAMES, ROLLUPS
+from plowline.operators.rollups import (
+    AREA_DAILY_SQL, CONTRACT_DAILY_SQL, ROLLUP_NAMES, ROLLUPS, TRIP_DAILY_SQL, VIOLATION_DAILY_SQL,
+)
 from plowline.sources.tables import Tables
 
 MANIFEST_SCHEMA = T.StructType([
@@ -261,11 +263,17 @@ class _EmptyTables(Tables):
 
 # Reference SQL (DuckDB): the per-day summary of the four rollups as a full rebuild stores them.
 
+_ROLLUP_SQL = {
+    "trip_daily": TRIP_DAILY_SQL,
+    "violation_daily": VIOLATION_DAILY_SQL,
+    "contract_daily": CONTRACT_DAILY_SQL,
+    "area_daily": AREA_DAILY_SQL,
+}
+
+
 def _summary_sql(name: str, measure: str) -> str:
-    from plowline.operators import rollups
-    body = getattr(rollups, f"{name.upper()}_SQL")
     return (f"SELECT '{name}' AS rollup_name, bucket, count(*) AS stored_rows, "
-            f"CAST(sum({measure}) AS BIGINT) AS total_trips FROM ({body}) GROUP BY bucket")
+            f"CAST(sum({measure}) AS BIGINT) AS total_trips FROM ({_ROLLUP_SQL[name]}) GROUP BY bucket")
 
 
 ROLLUP_MATERIALIZE_SQL = "\nUNION ALL\n".join(
