@@ -96,7 +96,7 @@ def volume_events_dedup(spark: SparkSession, tables_dir: str, params: JobParams
 
 def time_range_filter(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return ctx.tables["trips"].where(ctx.rng.contains("entry_at"))
+    return ctx.tables.in_range("trips", "entry_at", ctx.rng)
 
 
 def entity_filter(spark, tables_dir, params=None):

@@ -133,8 +133,8 @@ def distinct_events_per_camera(events: DataFrame, rng: TimeRange | None, name: s
 def map_cameras(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
     """Per visible camera: plate reads and violating trips in range, over all organizations."""
     cams = visible_cameras(tables, scope, rng).select("id", "name")
-    reads = distinct_events_per_camera(tables["lpr_events"], rng, "events")
-    errors = (tables["trips"].where(rng.contains("entry_at") & is_violation("status"))
+    reads = distinct_events_per_camera(tables.in_range("lpr_events", "detected_at", rng), None, "events")
+    errors = (tables.in_range("trips", "entry_at", rng).where(is_violation("status"))
               .groupBy(F.col("camera_id").alias("err_camera"))
               .agg(F.count(F.lit(1)).alias("error_events")))
     return (cams.join(reads, cams["id"] == reads["events_camera"], "left")

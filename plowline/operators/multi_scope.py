@@ -49,7 +49,7 @@ def _tag_kgus(fact: DataFrame, orgs: DataFrame) -> DataFrame:
 def contractor_performance_all_kgus(tables: Tables, rng: TimeRange, k: int = 10) -> DataFrame:
     """Top-``k`` contractor performance under every agency's own KGU scope, with ``kgu_id``."""
     orgs = tables["organizations"]
-    trips = tables["trips"].where(rng.contains("entry_at"))
+    trips = tables.in_range("trips", "entry_at", rng)
     fact = _tag_kgus(join_tickets(trips, tables["tickets"], "left"), orgs)
     per = (fact.where(F.col("contractor_id").isNotNull())
            .groupBy("kgu_id", "contractor_id").agg(

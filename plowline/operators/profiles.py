@@ -51,7 +51,7 @@ def hourly_load_profile(tables: Tables, rng: TimeRange) -> DataFrame:
     The number of calendar days per weekday depends only on the range, so it
     is computed from the parameters and enters the plan as a literal map.
     """
-    trips = tables["trips"].where(rng.contains("entry_at"))
+    trips = tables.in_range("trips", "entry_at", rng)
     weekday = (F.weekday("entry_at") + 1).alias("weekday")
     per = trips.groupBy("polygon_id", weekday, F.hour("entry_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"), volume_avg().alias("avg_volume"))
@@ -95,7 +95,7 @@ def distinct_plates_approx(tables: Tables) -> DataFrame:
 
 def area_distinct_drivers_approx(tables: Tables, rng: TimeRange) -> DataFrame:
     """Per ticket cleaning area: exact trips and estimated true distinct drivers and vehicles."""
-    trips = tables["trips"].where(rng.contains("entry_at"))
+    trips = tables.in_range("trips", "entry_at", rng)
     fact = join_tickets(trips, tables["tickets"], "inner")
     return fact.groupBy("cleaning_area_id").agg(
         F.count(F.lit(1)).alias("trips"),

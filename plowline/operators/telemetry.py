@@ -24,9 +24,10 @@ from plowline.sources.tables import Tables
 def camera_load(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
     """Per visible camera: distinct plate reads and load measurements, sensor-error trips, error rate."""
     cams = visible_cameras(tables, scope, rng).select("id", "name", "polygon_id")
-    lpr = distinct_events_per_camera(tables["lpr_events"], rng, "lpr_events")
-    vol = distinct_events_per_camera(tables["volume_events"], rng, "volume_events")
-    errors = (tables["trips"].where(rng.contains("entry_at") & is_sensor_error("status"))
+    lpr = distinct_events_per_camera(tables.in_range("lpr_events", "detected_at", rng), None, "lpr_events")
+    vol = distinct_events_per_camera(tables.in_range("volume_events", "detected_at", rng), None,
+                                     "volume_events")
+    errors = (tables.in_range("trips", "entry_at", rng).where(is_sensor_error("status"))
               .groupBy(F.col("camera_id").alias("err_camera"))
               .agg(F.count(F.lit(1)).alias("error_events")))
     sites = tables["polygons"].select(F.col("id").alias("site_id"), F.col("name").alias("polygon_name"))
@@ -46,7 +47,7 @@ def camera_load(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
 
 def polygon_load(tables: Tables, rng: TimeRange) -> DataFrame:
     """Every disposal site with trips, volume and violations in range (0 when none); unscoped."""
-    per = (tables["trips"].where(rng.contains("entry_at") & F.col("polygon_id").isNotNull())
+    per = (tables.in_range("trips", "entry_at", rng).where(F.col("polygon_id").isNotNull())
            .groupBy(F.col("polygon_id").alias("p_id"))
            .agg(F.count(F.lit(1)).alias("trip_count"), volume_sum().alias("volume_m3"),
                 count_when(is_violation("status")).alias("error_events")))
@@ -71,9 +72,8 @@ def technical_summary(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame
         F.coalesce(F.sum("error_events"), F.lit(0)).cast("long").alias("_errors"),
         F.lit(None).cast("timestamp").alias("last_event_at"),
     )
-    last = (tables["lpr_events"].select("detected_at")
-            .unionByName(tables["volume_events"].select("detected_at"))
-            .where(rng.contains("detected_at"))
+    last = (tables.in_range("lpr_events", "detected_at", rng).select("detected_at")
+            .unionByName(tables.in_range("volume_events", "detected_at", rng).select("detected_at"))
             .agg(F.lit(None).cast("long").alias("total_events"),
                  F.lit(None).cast("long").alias("_errors"),
                  F.max("detected_at").alias("last_event_at")))

@@ -53,9 +53,7 @@ def trip_fact(tables: Tables, scope: Scope, rng: TimeRange | None, how: str | No
     join, other scopes still use a left join to judge ownership.
     """
     validate(scope)
-    trips = tables["trips"]
-    if rng is not None:
-        trips = trips.where(rng.contains("entry_at"))
+    trips = tables["trips"] if rng is None else tables.in_range("trips", "entry_at", rng)
     if scope.type == "TECHNICAL":
         trips = trips.where(F.lit(False))
     if how is None:

@@ -78,6 +78,7 @@ class Tables(Mapping[str, DataFrame]):
         self.spark = spark
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
         self._present: dict[str, bool] = {}
         for name, df in (frames or {}).items():
             if name not in SCHEMAS:
@@ -95,9 +96,27 @@ class Tables(Mapping[str, DataFrame]):
         if name not in self._frames:
             raw = read_table(self.spark, self.folder, name) if self.folder else None
             self._present[name] = raw is not None
+            if raw is not None:
+                self._raw[name] = raw
             self._frames[name] = conform(raw, name) if raw is not None else empty_table(self.spark, name)
         return self._frames[name]
 
+    def in_range(self, name: str, time_col: str, rng) -> DataFrame:
+        """Rows of ``name`` with ``time_col`` inside ``rng``, pruning day partitions when stored so.
+
+        A table stored partitioned by the UTC day of its time column (a
+        ``<time>_date`` directory column such as ``entry_date`` for trips or
+        ``detected_date`` for events) gets a predicate on that column too, so
+        only the range's day folders are listed and read.
+        """
+        self[name]
+        raw = self._raw.get(name)
+        day_col = time_col.removesuffix("_at") + "_date"
+        if raw is not None and day_col in raw.columns:
+            days = F.col(day_col).between(F.lit(rng.start.date()), F.lit(rng.end.date()))
+            return conform(raw.where(days), name).where(rng.contains(time_col))
+        return self[name].where(rng.contains(time_col))
+
     def present(self, name: str) -> bool:
         self[name]
         return self._present[name]

@@ -109,3 +109,21 @@ def test_city_reports_skip_the_ticket_join_when_no_ticket_column_is_needed(spark
     t = Tables(spark, sf001)
     plan = _plan(trips.top_drivers(t, Scope.city(), RANGE))
     assert "trips.parquet" in plan and "tickets.parquet" not in plan
+
+
+def test_day_partitioned_trips_are_pruned_and_give_the_same_report(spark, sf001, scratch_dir):
+    from plowline.sources.schemas import TABLE_NAMES
+    folder = f"{scratch_dir}/by-day"
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "trips":
+            (df.withColumn("entry_date", F.to_date("entry_at")).write.mode("overwrite")
+             .partitionBy("entry_date").parquet(f"{folder}/trips"))
+        else:
+            df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    scope = Scope("KGU", 11000001007)
+    by_day = performance.contractor_performance(Tables(spark, folder), scope, RANGE)
+    flat = performance.contractor_performance(Tables(spark, sf001), scope, RANGE)
+    assert sorted(by_day.collect()) == sorted(flat.collect())
+    plan = _plan(by_day)
+    assert "PartitionFilters: [isnotnull(entry_date" in plan
