@@ -60,14 +60,15 @@ SUMMARY_SCHEMA = "rollup_name string, bucket timestamp, stored_rows bigint, tota
 def store_root(spark: SparkSession, tables_dir: str, kind: str = "rollups") -> str:
     """Where a job keeps its stored tables for the source folder ``tables_dir``.
 
-    ``plowline.output_dir`` when set; otherwise a folder under the session's
-    checkpoint directory (the cluster's shared folder), falling back to the
-    warehouse directory.  Each source folder gets its own sub-folder so stores
+    ``plowline.output_dir`` when set; otherwise a folder under the cluster's
+    shared ``spark.checkpoint.dir``, falling back to the warehouse directory.  Each source folder gets its own sub-folder so stores
     built from different data never mix.
     """
     base = spark.conf.get("plowline.output_dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+        base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir()
+                or spark.conf.get("spark.sql.warehouse.dir"))
         base = f"{base.rstrip('/')}/plowline"
     source = "".join(ch if ch.isalnum() else "_" for ch in tables_dir.strip("/"))
     return f"{base.rstrip('/')}/{source}/{kind}"
