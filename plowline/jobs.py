@@ -486,9 +486,20 @@ def rollup_incremental_update(spark, tables_dir, params=None):
 # --- reports ------------------------------------------------------------------------------------
 
 def _report(name: str, spark, tables_dir, params):
-    ctx = context(spark, tables_dir, params)
-    report = build_report(name, ctx.tables, ctx.params)
-    return write_report(report, f"{store_root(spark, tables_dir, 'reports')}/{name}")
+    """Build a report, write it as one JSON document and return the document's rows.
+
+    The scoped trip facts its sections share are built once and released once
+    the document is written.
+    """
+    ctx = context(spark, tables_dir, params)
+    ctx.tables.fact_memo = {}
+    try:
+        report = build_report(name, ctx.tables, ctx.params)
+        return write_report(report, f"{store_root(spark, tables_dir, 'reports')}/{name}")
+    finally:
+        for fact in ctx.tables.fact_memo.values():
+            fact.unpersist()
+        ctx.tables.fact_memo = None
 
 
 def dashboard_report(spark, tables_dir, params=None):

@@ -17,6 +17,7 @@ NULL ticket ids.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,19 @@ def trip_fact(tables: Tables, scope: Scope, rng: TimeRange | None, how: str | No
 
     ``how=None`` means the caller needs no ticket column: CITY then skips the
     join, other scopes still use a left join to judge ownership.
+
+    When ``tables.fact_memo`` is a dict, each distinct fact is built once and
+    persisted (memory, spilling to disk) for the other sections of a report.
     """
     validate(scope)
+    memo = tables.fact_memo
+    if memo is not None:
+        key = (scope, rng, how if how is not None else (None if scope.type == "CITY" else "left"))
+        if key not in memo:
+            tables.fact_memo = None
+            memo[key] = trip_fact(tables, scope, rng, how).persist(StorageLevel.MEMORY_AND_DISK)
+            tables.fact_memo = memo
+        return memo[key]
     trips = tables["trips"] if rng is None else tables.in_range("trips", "entry_at", rng)
     if scope.type == "TECHNICAL":
         trips = trips.where(F.lit(False))

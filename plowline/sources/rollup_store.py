@@ -106,10 +106,6 @@ class RollupStore:
             return None
         return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row["w"])
 
-    def committed_batches(self) -> set[int]:
-        rows = self.manifest().where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()
-        return {r["batch_id"] for r in rows}
-
     def commit(self, entries: list[tuple], watermark: dt.datetime | None = None,
                 batch_id: int | None = None) -> None:
         """Append one manifest file: the atomic commit point of a run."""
@@ -126,10 +122,24 @@ class RollupStore:
 
     def live_days(self) -> dict[str, list[tuple[dt.date, str]]]:
         """Per table, the stored (day, version) pairs, from one read of the manifest."""
-        out: dict[str, list[tuple[dt.date, str]]] = {}
-        for r in self.current().where(F.col("version").isNotNull()).select("rollup", "day", "version").collect():
-            out.setdefault(r["rollup"], []).append((r["day"], r["version"]))
-        return out
+        return self.snapshot()[0]
+
+    def snapshot(self) -> tuple[dict[str, list[tuple[dt.date, str]]], set[int]]:
+        """The stored (day, version) pairs per table and the committed batch ids, in one read."""
+        live: dict[str, list[tuple[dt.date, str]]] = {}
+        batches: set[int] = set()
+        rows = (self.current().select("rollup", "day", "version", "batch_id")
+                .unionByName(self.manifest().where(F.col("batch_id").isNotNull())
+                             .select(F.lit(None).cast("string").alias("rollup"),
+                                     F.lit(None).cast("date").alias("day"),
+                                     F.lit(None).cast("string").alias("version"), "batch_id"))
+                .collect())
+        for r in rows:
+            if r["version"] is not None:
+                live.setdefault(r["rollup"], []).append((r["day"], r["version"]))
+            if r["batch_id"] is not None:
+                batches.add(r["batch_id"])
+        return live, batches
 
     def read(self, rollup: str, schema: T.StructType | None = None,
              days: list[dt.date] | None = None,

@@ -79,6 +79,9 @@ class Tables(Mapping[str, DataFrame]):
         self.folder = folder
         self._frames: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
+        # When set (by a report that reads one fact in many sections), scoped trip
+        # facts are built once, persisted and reused; see plowline.plans.facts.
+        self.fact_memo: dict | None = None
         self._present: dict[str, bool] = {}
         for name, df in (frames or {}).items():
             if name not in SCHEMAS:

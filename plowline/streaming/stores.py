@@ -30,25 +30,29 @@ def merge_into(store: RollupStore, table: str, schema: T.StructType, batch: Data
     Every day the batch touches keeps at least the batch's own rows, so the
     written days are exactly the touched days.
     """
-    if batch_id in store.committed_batches():
+    live, committed = store.snapshot()
+    if batch_id in committed:
         return
-    days = [r["d"] for r in batch.select(F.to_date(time_col).alias("d")).distinct().collect()]
-    if not days:
-        store.commit([], batch_id=batch_id)
-        return
-    stored = store.read(table, schema, days).withColumn("_new", F.lit(False))
-    incoming = batch.select(*schema.fieldNames()).withColumn("_new", F.lit(True))
-    both = stored.unionByName(incoming)
-    aggs = []
-    for name, how in additive.items():
-        if how == "sum":
-            aggs.append(F.sum(name).cast(schema[name].dataType).alias(name))
-        elif how == "volume":
-            aggs.append(units_to_volume(F.sum(volume_units(name))).alias(name))
-        else:
-            latest = F.max_by(F.col(name), F.col("_new").cast("int"))
-            aggs.append(latest.cast(schema[name].dataType).alias(name))
-    merged = both.groupBy(*keys).agg(*aggs).select(*schema.fieldNames())
-    version, written = store._write_days(table, merged, time_col, days=days)
-    store.commit([(table, day, version) for day in written], batch_id=batch_id)
-
+    batch = batch.persist()
+    try:
+        days = [r["d"] for r in batch.select(F.to_date(time_col).alias("d")).distinct().collect()]
+        if not days:
+            store.commit([], batch_id=batch_id)
+            return
+        stored = store.read(table, schema, days, live=live).withColumn("_new", F.lit(False))
+        incoming = batch.select(*schema.fieldNames()).withColumn("_new", F.lit(True))
+        both = stored.unionByName(incoming)
+        aggs = []
+        for name, how in additive.items():
+            if how == "sum":
+                aggs.append(F.sum(name).cast(schema[name].dataType).alias(name))
+            elif how == "volume":
+                aggs.append(units_to_volume(F.sum(volume_units(name))).alias(name))
+            else:
+                latest = F.max_by(F.col(name), F.col("_new").cast("int"))
+                aggs.append(latest.cast(schema[name].dataType).alias(name))
+        merged = both.groupBy(*keys).agg(*aggs).select(*schema.fieldNames())
+        version, written = store._write_days(table, merged, time_col, days=days)
+        store.commit([(table, day, version) for day in written], batch_id=batch_id)
+    finally:
+        batch.unpersist()
