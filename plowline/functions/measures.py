@@ -5,7 +5,9 @@ Volumes and fill rates are accumulated as 64-bit fixed-point integers
 which partitions are merged, so the same report could differ in its last digits
 between two runs of the same data; integer sums are exact and associative, so
 totals are reproducible on any cluster layout and re-aggregating a stored
-rollup gives the same figure as aggregating the trips directly.
+rollup gives the same figure as aggregating the trips directly.  A 64-bit
+micro-m3 sum holds 9.2e12 m3 per group; duration sums, which can exceed 64
+bits, are summed as exact decimals.
 """
 
 from __future__ import annotations
@@ -91,10 +93,19 @@ def duration_minutes(entry: str | Column = "entry_at", exit_: str | Column = "ex
     return duration_micros(entry, exit_) / F.lit(MICROS_PER_MINUTE)
 
 
+def exact_sum(c: str | Column) -> Column:
+    """Sum of an integer column as DECIMAL(38, 0): exact, and no 64-bit overflow on huge groups."""
+    return F.sum(col(c).cast("decimal(38,0)"))
+
+
 def avg_duration_minutes(micros: str | Column = "dur_us") -> Column:
-    """Mean duration in minutes from an integer microsecond column, 0 on no rows."""
+    """Mean duration in minutes from an integer microsecond column, 0 on no rows.
+
+    Microsecond sums of billions of trips exceed 64 bits, so they are summed
+    as exact decimals.
+    """
     return F.coalesce(
-        F.sum(col(micros)).cast("double") / F.count(col(micros)) / F.lit(MICROS_PER_MINUTE),
+        exact_sum(micros).cast("double") / F.count(col(micros)) / F.lit(MICROS_PER_MINUTE),
         F.lit(0.0),
     )
 

@@ -52,8 +52,9 @@ def percentile_disc(df: DataFrame, keys: list[str], value: str, q: float,
                     bucket_width: int = 1_000_000) -> DataFrame:
     """Exact discrete percentile of an integer column per group.
 
-    Returns ``keys..., n, <value>``: the value at rank ``ceil(q * n)`` of the
-    group's ascending values (an occurring value, not interpolated).
+    Returns ``keys..., n, total, <value>``: the group's row count, the exact
+    sum of its values (a DECIMAL(38, 0)), and the value at rank ``ceil(q * n)``
+    of its ascending values (an occurring value, not interpolated).
 
     Spark's ``percentile_disc`` keeps every distinct value of a group in one
     aggregation buffer, which cannot hold a group the size of a third of the
@@ -71,29 +72,31 @@ def percentile_disc(df: DataFrame, keys: list[str], value: str, q: float,
     such as a dimension id, or by nothing.
     """
     bucket = F.floor(F.col(value) / F.lit(bucket_width)).cast("long")
-    hist = df.groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    hist = df.groupBy(*keys, bucket.alias("_b")).agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(F.col(value).cast("decimal(38,0)")).alias("_s"))
     by_group = Window.partitionBy(*keys)
     cum = F.sum("_c").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
     located = (
         hist.withColumn("_cum", cum)
         .withColumn("_n", F.sum("_c").over(by_group))
+        .withColumn("_t", F.sum("_s").over(by_group))
         .withColumn("_r", disc_rank(F.col("_n"), q))
         .where((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-        .select(*keys, "_b", F.col("_n"), (F.col("_r") - F.col("_cum") + F.col("_c")).alias("_rb"))
+        .select(*keys, "_b", "_n", "_t", (F.col("_r") - F.col("_cum") + F.col("_c")).alias("_rb"))
     )
     renamed = located.select(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)],
-                             F.col("_b").alias("_tb"), "_n", "_rb")
+                             F.col("_b").alias("_tb"), "_n", "_t", "_rb")
     cond = [F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(keys)]
     inside = (
         df.select(*keys, F.col(value), bucket.alias("_b"))
         .join(F.broadcast(renamed), cond + [F.col("_b") == F.col("_tb")], "inner")
-        .select(*keys, "_n", "_rb", F.col(value))
+        .select(*keys, "_n", "_t", "_rb", F.col(value))
     )
-    per_value = inside.groupBy(*keys, "_n", "_rb", value).agg(F.count(F.lit(1)).alias("_vc"))
+    per_value = inside.groupBy(*keys, "_n", "_t", "_rb", value).agg(F.count(F.lit(1)).alias("_vc"))
     vcum = F.sum("_vc").over(Window.partitionBy(*keys).orderBy(value)
                              .rowsBetween(Window.unboundedPreceding, 0))
     return (
         per_value.withColumn("_vcum", vcum)
         .where((F.col("_vcum") - F.col("_vc") < F.col("_rb")) & (F.col("_rb") <= F.col("_vcum")))
-        .select(*keys, F.col("_n").alias("n"), F.col(value))
+        .select(*keys, F.col("_n").alias("n"), F.col("_t").alias("total"), F.col(value))
     )

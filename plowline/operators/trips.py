@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plowline.functions.measures import (
-    MICROS_PER_MINUTE, avg_duration_minutes, duration_micros, label, volume_avg, volume_sum,
+    MICROS_PER_MINUTE, duration_micros, label, volume_avg, volume_sum,
 )
 from plowline.functions.ranking import percentile_disc, top_k, with_share
 from plowline.functions.time import TimeRange
@@ -41,17 +41,15 @@ def top_contractors(tables: Tables, scope: Scope, rng: TimeRange, k: int = 5) ->
 def trip_duration_stats(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
     """One row: mean and exact discrete 95th-percentile trip duration in minutes.
 
-    An open trip lasts 0 minutes; negative spans are kept.  Both are 0 on no trips.
+    An open trip lasts 0 minutes; negative spans are kept.  Both are 0 on no
+    trips.  The mean comes from the same histogram pass as the percentile.
     """
     fact = trip_fact(tables, scope, rng, None).select(duration_micros().alias("dur_us"))
-    mean = fact.agg(avg_duration_minutes("dur_us").alias("avg_minutes"),
-                    F.lit(None).cast("double").alias("p95_minutes"))
-    p95 = percentile_disc(fact, [], "dur_us", 0.95).select(
-        F.lit(None).cast("double").alias("avg_minutes"),
-        (F.col("dur_us") / F.lit(MICROS_PER_MINUTE)).alias("p95_minutes"))
-    both = mean.unionByName(p95)
-    return both.agg(F.coalesce(F.max("avg_minutes"), F.lit(0.0)).alias("avg_minutes"),
-                    F.coalesce(F.max("p95_minutes"), F.lit(0.0)).alias("p95_minutes"))
+    p95 = percentile_disc(fact, [], "dur_us", 0.95)
+    return p95.agg(
+        F.coalesce(F.max(F.col("total").cast("double") / F.col("n") / F.lit(MICROS_PER_MINUTE)),
+                   F.lit(0.0)).alias("avg_minutes"),
+        F.coalesce(F.max(F.col("dur_us") / F.lit(MICROS_PER_MINUTE)), F.lit(0.0)).alias("p95_minutes"))
 
 
 def trip_volume_stats(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
@@ -69,13 +67,11 @@ def trip_duration_p95_by_contractor(tables: Tables, rng: TimeRange) -> DataFrame
     fact = (trip_fact(tables, Scope.city(), rng, "left")
             .where(F.col("contractor_id").isNotNull())
             .select("contractor_id", duration_micros().alias("dur_us")))
-    mean = fact.groupBy("contractor_id").agg(
-        F.count(F.lit(1)).alias("trip_count"), avg_duration_minutes("dur_us").alias("avg_minutes"))
-    p95 = percentile_disc(fact, ["contractor_id"], "dur_us", 0.95).select(
-        F.col("contractor_id").alias("p_contractor"),
+    p95 = percentile_disc(fact, ["contractor_id"], "dur_us", 0.95)
+    return p95.select(
+        "contractor_id", F.col("n").alias("trip_count"),
+        (F.col("total").cast("double") / F.col("n") / F.lit(MICROS_PER_MINUTE)).alias("avg_minutes"),
         (F.col("dur_us") / F.lit(MICROS_PER_MINUTE)).alias("p95_minutes"))
-    return mean.join(p95, mean["contractor_id"] == p95["p_contractor"], "inner").select(
-        "contractor_id", "trip_count", "avg_minutes", "p95_minutes")
 
 
 def trip_duration_p95_approx(tables: Tables, rng: TimeRange, accuracy: int = 10_000) -> DataFrame:
@@ -132,12 +128,43 @@ def trip_details(tables: Tables, scope: Scope, trip_ids: DataFrame | None = None
     return rows.select(*DETAIL_COLUMNS)
 
 
-def _event_struct(events: DataFrame, prefix: str) -> DataFrame:
-    return events.select(
-        F.col("id").alias(f"{prefix}_key"),
+EVENT_REFS = (
+    ("entry_lpr", "entry_lpr_event_id", "lpr"),
+    ("exit_lpr", "exit_lpr_event_id", "lpr"),
+    ("entry_volume", "entry_volume_event_id", "volume"),
+    ("exit_volume", "exit_volume_event_id", "volume"),
+)
+
+
+def resolved_events(tables: Tables, trips: DataFrame) -> DataFrame:
+    """Per trip with any event reference: its four event structs (``trip_key`` and the four slots).
+
+    Each trip's four references are unpivoted into narrow rows and looked up
+    in one join against the earliest copies of both event logs (tagged by
+    kind), then regrouped per trip.  Only narrow (trip, slot, event) rows are
+    shuffled, instead of re-shuffling the whole trip row once per reference.
+    """
+    refs = F.array(*[F.struct(F.lit(slot).alias("slot"), F.lit(kind).alias("kind"), F.col(col).alias("ref"))
+                     for slot, col, kind in EVENT_REFS])
+    wanted = (trips.select(F.col("id").alias("trip_key"), F.explode(refs).alias("r"))
+              .select("trip_key", "r.*").where(F.col("ref").isNotNull()))
+    events = (earliest_copies(tables["lpr_events"]).select(F.lit("lpr").alias("e_kind"), "id", "camera_id",
+                                                           "photo_url", "detected_at")
+              .unionByName(earliest_copies(tables["volume_events"]).select(
+                  F.lit("volume").alias("e_kind"), "id", "camera_id", "photo_url", "detected_at")))
+    found = wanted.join(events, (wanted["kind"] == events["e_kind"]) & (wanted["ref"] == events["id"]),
+                        "inner").select(
+        "trip_key", "slot",
         F.struct(F.col("id").alias("event_id"), "camera_id", "photo_url",
-                 F.col("detected_at").alias("captured_at")).alias(prefix),
-    )
+                 F.col("detected_at").alias("captured_at")).alias("event"))
+    grouped = found.groupBy("trip_key").agg(F.collect_list(F.struct("slot", "event")).alias("_events"))
+    return grouped.select("trip_key", *[_slot_event(slot).alias(slot) for slot, _, _ in EVENT_REFS])
+
+
+def _slot_event(slot: str):
+    """The event struct of one slot from a trip's collected (slot, event) list, NULL if absent."""
+    matching = F.filter("_events", lambda e: e["slot"] == F.lit(slot))
+    return F.try_element_at(matching, F.lit(1))["event"]
 
 
 def attach_events(tables: Tables, trips: DataFrame) -> DataFrame:
@@ -146,16 +173,8 @@ def attach_events(tables: Tables, trips: DataFrame) -> DataFrame:
     Repeatedly delivered events resolve to their earliest-received copy, so an
     event id matches one row and the join never multiplies trips.
     """
-    lpr = earliest_copies(tables["lpr_events"])
-    vol = earliest_copies(tables["volume_events"])
-    out = trips
-    for prefix, ref, events in (
-        ("entry_lpr", "entry_lpr_event_id", lpr), ("exit_lpr", "exit_lpr_event_id", lpr),
-        ("entry_volume", "entry_volume_event_id", vol), ("exit_volume", "exit_volume_event_id", vol),
-    ):
-        ev = _event_struct(events, prefix)
-        out = out.join(ev, out[ref] == ev[f"{prefix}_key"], "left").drop(f"{prefix}_key")
-    return out
+    found = resolved_events(tables, trips)
+    return trips.join(found, trips["id"] == found["trip_key"], "left").drop("trip_key")
 
 
 def trip_events(tables: Tables, trips: DataFrame | None = None) -> DataFrame:
