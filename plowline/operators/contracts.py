@@ -83,13 +83,20 @@ def contract_watchlists(tables: Tables, scope: Scope, as_of: dt.datetime,
 
 
 def contract_volume_reconciliation(tables: Tables) -> DataFrame:
-    """Each contract's recorded volume against the volume of trips booked to it, at any date."""
+    """Each contract's recorded volume against the volume of trips booked to it, at any date.
+
+    Trips are first reduced to one row per ticket (map-side combined), so the
+    join to tickets sees one row per work order instead of one per trip.
+    """
     tickets = tables["tickets"].where(F.col("contract_id").isNotNull()).select(
         F.col("id").alias("tk_id"), F.col("contract_id").alias("tk_contract"))
-    trips = tables["trips"].select("ticket_id", "detected_volume_entry")
-    per = (trips.join(tickets, trips["ticket_id"] == tickets["tk_id"], "inner")
+    per_ticket = (tables["trips"].where(F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+                  .agg(F.count(F.lit(1)).alias("_n"),
+                       F.sum(volume_units("detected_volume_entry")).alias("_units")))
+    per = (per_ticket.join(tickets, per_ticket["ticket_id"] == tickets["tk_id"], "inner")
            .groupBy("tk_contract")
-           .agg(F.count(F.lit(1)).alias("trip_count"), volume_sum().alias("trip_volume_m3")))
+           .agg(F.sum("_n").cast("long").alias("trip_count"),
+                units_to_volume(F.coalesce(F.sum("_units"), F.lit(0).cast("long"))).alias("trip_volume_m3")))
     usage = tables["contract_usage"].select(F.col("contract_id").alias("u_id"),
                                             F.col("total_volume_m3").alias("recorded_volume_m3"))
     contracts = tables["contracts"].select(F.col("id").alias("contract_id"))
