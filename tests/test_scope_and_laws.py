@@ -91,3 +91,22 @@ def test_day_week_and_month_totals_agree(spark, sf001):
 def test_rollup_totals_equal_trip_count(spark, sf001):
     t = Tables(spark, sf001)
     assert rollups.trip_daily(t).agg(F.sum("total_trips")).first()[0] == t["trips"].count()
+
+
+def test_job_parameters_come_from_spark_settings(spark):
+    settings = {"plowline.role": "CONTRACTOR_ADMIN", "plowline.org_id": "11000001028",
+                "plowline.start": "2026-01-05T12:00:00Z", "plowline.end": "2026-02-01T00:00:00Z",
+                "plowline.grain": "month", "plowline.days": "2026-01-30, 2026-01-31",
+                "plowline.rebuild": "true"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        params = JobParams.from_conf(spark)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert params.scope() == Scope("CONTRACTOR", 11000001028)
+    assert params.start == dt.datetime(2026, 1, 5, 12, tzinfo=UTC)
+    assert params.series_grain == "month" and params.rebuild
+    assert params.days == (dt.date(2026, 1, 30), dt.date(2026, 1, 31))
+    assert JobParams.from_conf(spark) == JobParams()
