@@ -16,30 +16,29 @@ from plowline.sources.tables import Tables
 def dashboard_stats(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:
     """One row: open trips at any date, completed trips and violations in range, tickets in work.
 
-    Trips are scoped but not range-filtered (an open trip from last month is
-    still active).  Tickets count under the ticket scope rule with status
-    IN_PROGRESS or COMPLETED, at any date.  The two one-row aggregates are
-    combined by a union and a final sum, so empty input gives zeros.
+    Trips are scoped but open trips are counted at any date (an open trip from
+    last month is still active).  Open trips and in-range trips are read as two
+    filtered inputs, so only they - not all history - meet the ticket join.
+    Tickets count under the ticket scope rule with status IN_PROGRESS or
+    COMPLETED, at any date.  The partial counts are combined by a union and a
+    final sum, so empty input gives zeros.
     """
-    trips = trip_fact(tables, scope, None, None)
-    in_range = rng.contains("entry_at")
-    trip_counts = trips.agg(
-        count_when(F.col("exit_at").isNull()).alias("active_trips"),
-        count_when(F.col("exit_at").isNotNull() & in_range).alias("completed_trips"),
-        count_when(in_range & is_violation("status")).alias("violations"),
-        F.lit(0).cast("long").alias("tickets_in_progress"),
-    )
+    zero = F.lit(0).cast("long")
+    open_trips = trip_fact(tables, scope, None, None).where(F.col("exit_at").isNull()).agg(
+        F.count(F.lit(1)).alias("active_trips"), zero.alias("completed_trips"),
+        zero.alias("violations"), zero.alias("tickets_in_progress"))
+    in_range = trip_fact(tables, scope, rng, None).agg(
+        zero.alias("active_trips"),
+        count_when(F.col("exit_at").isNotNull()).alias("completed_trips"),
+        count_when(is_violation("status")).alias("violations"),
+        zero.alias("tickets_in_progress"))
     tickets = scope_tickets(tables["tickets"], scope).where(
         F.col("status").isin("IN_PROGRESS", "COMPLETED"))
-    ticket_counts = tickets.agg(
-        F.lit(0).cast("long").alias("active_trips"),
-        F.lit(0).cast("long").alias("completed_trips"),
-        F.lit(0).cast("long").alias("violations"),
-        F.count(F.lit(1)).alias("tickets_in_progress"),
-    )
-    both = trip_counts.unionByName(ticket_counts)
-    return both.agg(*[F.sum(c).cast("long").alias(c) for c in
-                      ("active_trips", "completed_trips", "violations", "tickets_in_progress")])
+    ticket_counts = tickets.agg(zero.alias("active_trips"), zero.alias("completed_trips"),
+                                zero.alias("violations"), F.count(F.lit(1)).alias("tickets_in_progress"))
+    parts = open_trips.unionByName(in_range).unionByName(ticket_counts)
+    return parts.agg(*[F.sum(c).cast("long").alias(c) for c in
+                       ("active_trips", "completed_trips", "violations", "tickets_in_progress")])
 
 
 def area_activity(tables: Tables, scope: Scope, rng: TimeRange) -> DataFrame:

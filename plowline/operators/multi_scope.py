@@ -67,24 +67,33 @@ def contractor_performance_all_kgus(tables: Tables, rng: TimeRange, k: int = 10)
 
 
 def dashboard_stats_all_orgs(tables: Tables, rng: TimeRange) -> DataFrame:
-    """Headline dashboard counts for every agency (KGU scope) and contractor (CONTRACTOR scope)."""
+    """Headline dashboard counts for every agency (KGU scope) and contractor (CONTRACTOR scope).
+
+    As in the single dashboard, open trips (any date) and in-range trips are
+    read as two filtered inputs before the ticket join.
+    """
     orgs = tables["organizations"]
-    fact = join_tickets(tables["trips"], tables["tickets"], "left")
-    kgu_view = _tag_kgus(fact, orgs).select(F.col("kgu_id").alias("org_id"), "exit_at", "entry_at",
-                                            "status")
-    contractor_view = fact.where(F.col("contractor_id").isNotNull()).select(
-        F.col("contractor_id").alias("org_id"), "exit_at", "entry_at", "status")
-    in_range = rng.contains("entry_at")
     zero = F.lit(0).cast("long")
 
-    def trip_counts(view: DataFrame, scope_type: str) -> DataFrame:
-        return view.groupBy("org_id").agg(
-            count_when(F.col("exit_at").isNull()).alias("active_trips"),
-            count_when(F.col("exit_at").isNotNull() & in_range).alias("completed_trips"),
-            count_when(in_range & is_violation("status")).alias("violations"),
-        ).select("org_id", F.lit(scope_type).alias("scope_type"), "active_trips",
-                 "completed_trips", "violations", zero.alias("tickets_in_progress"))
-
+    def visible(trips: DataFrame) -> DataFrame:
+        fact = join_tickets(trips, tables["tickets"], "left")
+        kgu = _tag_kgus(fact, orgs).select(F.col("kgu_id").alias("org_id"), F.lit("KGU").alias("scope_type"),
+                                           "exit_at", "status")
+        contractor = fact.where(F.col("contractor_id").isNotNull()).select(
+            F.col("contractor_id").alias("org_id"), F.lit("CONTRACTOR").alias("scope_type"), "exit_at", "status")
+        return kgu.unionByName(contractor)
+
+    open_counts = (visible(tables["trips"].where(F.col("exit_at").isNull()))
+                   .groupBy("org_id", "scope_type")
+                   .agg(F.count(F.lit(1)).alias("active_trips"))
+                   .select("org_id", "scope_type", "active_trips", zero.alias("completed_trips"),
+                           zero.alias("violations"), zero.alias("tickets_in_progress")))
+    range_counts = (visible(tables.in_range("trips", "entry_at", rng))
+                    .groupBy("org_id", "scope_type")
+                    .agg(count_when(F.col("exit_at").isNotNull()).alias("completed_trips"),
+                         count_when(is_violation("status")).alias("violations"))
+                    .select("org_id", "scope_type", zero.alias("active_trips"), "completed_trips",
+                            "violations", zero.alias("tickets_in_progress")))
     working = tables["tickets"].where(F.col("status").isin("IN_PROGRESS", "COMPLETED"))
 
     def ticket_counts(owner: str, scope_type: str) -> DataFrame:
@@ -94,7 +103,7 @@ def dashboard_stats_all_orgs(tables: Tables, rng: TimeRange) -> DataFrame:
                         zero.alias("completed_trips"), zero.alias("violations"),
                         "tickets_in_progress"))
 
-    counts = (trip_counts(kgu_view, "KGU").unionByName(trip_counts(contractor_view, "CONTRACTOR"))
+    counts = (open_counts.unionByName(range_counts)
               .unionByName(ticket_counts("created_by_org_id", "KGU"))
               .unionByName(ticket_counts("contractor_id", "CONTRACTOR")))
     members = orgs.where(F.col("type").isin("KGU", "CONTRACTOR")).select(
