@@ -201,15 +201,17 @@ def map_cameras(spark, tables_dir, params=None):
 def trip_series(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
     p = ctx.params
-    return rollups.trip_series(rollups.trip_daily(ctx.tables), ctx.tables["organizations"], ctx.scope,
-                               ctx.rng, p.series_grain, p.contractor_id, p.driver_id)
+    return rollups.trip_series(rollups.live_rollup(ctx.tables, "trip_daily", ctx.rng),
+                               ctx.tables["organizations"], ctx.scope, ctx.rng, p.series_grain,
+                               p.contractor_id, p.driver_id)
 
 
 def trip_volume_series(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
     p = ctx.params
-    return rollups.trip_series(rollups.trip_daily(ctx.tables), ctx.tables["organizations"], ctx.scope,
-                               ctx.rng, p.series_grain, p.contractor_id, p.driver_id, with_volume=True)
+    return rollups.trip_series(rollups.live_rollup(ctx.tables, "trip_daily", ctx.rng),
+                               ctx.tables["organizations"], ctx.scope, ctx.rng, p.series_grain,
+                               p.contractor_id, p.driver_id, with_volume=True)
 
 
 def top_drivers(spark, tables_dir, params=None):
@@ -257,14 +259,14 @@ def trip_card(spark, tables_dir, params=None):
 
 def violation_series(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return rollups.violation_series(rollups.violation_daily(ctx.tables), ctx.tables["organizations"],
-                                    ctx.scope, ctx.rng, ctx.params.series_grain)
+    return rollups.violation_series(rollups.live_rollup(ctx.tables, "violation_daily", ctx.rng),
+                                    ctx.tables["organizations"], ctx.scope, ctx.rng, ctx.params.series_grain)
 
 
 def violation_breakdown(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return rollups.violation_breakdown(rollups.violation_daily(ctx.tables), ctx.tables["organizations"],
-                                       ctx.scope, ctx.rng)
+    return rollups.violation_breakdown(rollups.live_rollup(ctx.tables, "violation_daily", ctx.rng),
+                                       ctx.tables["organizations"], ctx.scope, ctx.rng)
 
 
 def violation_leaders_by_contractor(spark, tables_dir, params=None):
@@ -312,7 +314,8 @@ def vehicle_kpis(spark, tables_dir, params=None):
 
 def area_kpis(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return performance.area_kpis(rollups.area_daily(ctx.tables), ctx.tables, ctx.scope, ctx.rng)
+    return performance.area_kpis(rollups.live_rollup(ctx.tables, "area_daily", ctx.rng), ctx.tables,
+                                 ctx.scope, ctx.rng)
 
 
 # --- contracts -----------------------------------------------------------------------------------
@@ -390,8 +393,8 @@ def area_service_gaps(spark, tables_dir, params=None):
 
 def trip_series_by_contractor(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return rollups.trip_series_by_contractor(rollups.trip_daily(ctx.tables), ctx.rng,
-                                             ctx.params.series_grain)
+    return rollups.trip_series_by_contractor(rollups.live_rollup(ctx.tables, "trip_daily", ctx.rng),
+                                             ctx.rng, ctx.params.series_grain)
 
 
 def violation_breakdown_by_contractor(spark, tables_dir, params=None):

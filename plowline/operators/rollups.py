@@ -17,6 +17,8 @@ its whole day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +92,27 @@ def area_daily(tables: Tables, trips: DataFrame | None = None) -> DataFrame:
     )
 
 
+def bucket_entries(rng: TimeRange) -> TimeRange:
+    """The entry times whose UTC day bucket lies in ``rng``.
+
+    ``from <= day(entry_at) <= to`` holds exactly for entries from the first
+    day start at or after ``from`` to the end of the day holding ``to``; as a
+    plain range on ``entry_at`` it reaches the Parquet scan and day partitions.
+    """
+    first = dt.datetime.combine(rng.start.date(), dt.time(), dt.timezone.utc)
+    if first < rng.start:
+        first += dt.timedelta(days=1)
+    last = dt.datetime.combine(rng.end.date(), dt.time(), dt.timezone.utc)
+    return TimeRange(first, last + dt.timedelta(days=1) - dt.timedelta(microseconds=1))
+
+
+def live_rollup(tables: Tables, name: str, rng: TimeRange | None = None) -> DataFrame:
+    """A rollup computed from current trips; with ``rng``, only the days a range reader keeps."""
+    if rng is None:
+        return ROLLUPS[name](tables)
+    return ROLLUPS[name](tables, tables.in_range("trips", "entry_at", bucket_entries(rng)))
+
+
 ROLLUPS = {
     "trip_daily": trip_daily,
     "violation_daily": violation_daily,

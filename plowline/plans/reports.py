@@ -75,7 +75,7 @@ def build_report(name: str, tables: Tables, params: JobParams) -> DataFrame:
         s += [section_payload("cameras", telemetry.camera_load(tables, scope, rng), [F.col("camera_id")]),
               _range_section(tables, rng)]
     elif name == "trips_report":
-        daily = rollups.trip_daily(tables)
+        daily = rollups.live_rollup(tables, "trip_daily", rng)
         g, c, d = params.series_grain, params.contractor_id, params.driver_id
         s += [
             section_payload("series", rollups.trip_series(daily, orgs, scope, rng, g, c, d), [F.col("bucket")]),
@@ -92,7 +92,7 @@ def build_report(name: str, tables: Tables, params: JobParams) -> DataFrame:
         wanted = _wanted_trip(tables, params)
         s.append(section_payload("card", trips.trip_card(tables, scope, wanted), [F.col("trip_id")]))
     elif name == "violations_report":
-        daily = rollups.violation_daily(tables)
+        daily = rollups.live_rollup(tables, "violation_daily", rng)
         s += [
             section_payload("series", rollups.violation_series(daily, orgs, scope, rng, params.series_grain),
                             [F.col("bucket")]),
@@ -123,7 +123,7 @@ def build_report(name: str, tables: Tables, params: JobParams) -> DataFrame:
             rows = lists.where(F.col("list") == list_name)
             s.append(section_payload(list_name, rows, [F.col("rank")], leave_out=("list", "rank")))
     elif name == "areas_report":
-        s.append(section_payload("areas", performance.area_kpis(rollups.area_daily(tables), tables, scope, rng),
+        s.append(section_payload("areas", performance.area_kpis(rollups.live_rollup(tables, "area_daily", rng), tables, scope, rng),
                                  _nulls_last("cleaning_area_id")))
     elif name == "drivers_report":
         s.append(section_payload(

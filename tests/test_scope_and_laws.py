@@ -110,3 +110,13 @@ def test_job_parameters_come_from_spark_settings(spark):
     assert params.series_grain == "month" and params.rebuild
     assert params.days == (dt.date(2026, 1, 30), dt.date(2026, 1, 31))
     assert JobParams.from_conf(spark) == JobParams()
+
+
+def test_bucket_entry_range_matches_day_bucket_rule():
+    from plowline.operators.rollups import bucket_entries
+    midnight = dt.datetime(2026, 1, 5, tzinfo=UTC)
+    got = bucket_entries(TimeRange(midnight, dt.datetime(2026, 1, 7, 9, 30, tzinfo=UTC)))
+    assert got.start == midnight
+    assert got.end == dt.datetime(2026, 1, 7, 23, 59, 59, 999999, tzinfo=UTC)
+    assert bucket_entries(TimeRange(midnight + dt.timedelta(hours=12), midnight + dt.timedelta(days=3))).start \
+        == midnight + dt.timedelta(days=1)
