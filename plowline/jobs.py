@@ -20,6 +20,8 @@ from plowline.operators import (
     contracts, dashboard, hierarchy, integrity, multi_scope, performance, profiles, rollups,
     sessions, telemetry, trips, violations,
 )
+from plowline.plans import filters
+from plowline.plans import scope as scopes
 from plowline.plans.params import JobParams
 from plowline.plans.scope import Scope
 from plowline.plans.reports import build_report
@@ -100,40 +102,34 @@ def time_range_filter(spark, tables_dir, params=None):
 
 
 def entity_filter(spark, tables_dir, params=None):
-    from plowline.plans.filters import entity_filter as run
     ctx = context(spark, tables_dir, params)
-    return run(ctx.tables, ctx.params.contractor_id, ctx.params.driver_id)
+    return filters.entity_filter(ctx.tables, ctx.params.contractor_id, ctx.params.driver_id)
 
 
 def scope_organizations(spark, tables_dir, params=None):
-    from plowline.plans.scope import scope_organizations as run
     ctx = context(spark, tables_dir, params)
-    return run(ctx.tables["organizations"])
+    return scopes.scope_organizations(ctx.tables["organizations"])
 
 
 def scope_trips(spark, tables_dir, params=None):
-    from plowline.plans.scope import scope_trips as run
     ctx = context(spark, tables_dir, params)
     t = ctx.tables
-    return run(t["trips"], t["tickets"], t["organizations"], ctx.scope).select("id")
+    return scopes.scope_trips(t["trips"], t["tickets"], t["organizations"], ctx.scope).select("id")
 
 
 def scope_tickets(spark, tables_dir, params=None):
-    from plowline.plans.scope import scope_tickets as run
     ctx = context(spark, tables_dir, params)
-    return run(ctx.tables["tickets"], ctx.scope).select("id")
+    return scopes.scope_tickets(ctx.tables["tickets"], ctx.scope).select("id")
 
 
 def scope_contracts(spark, tables_dir, params=None):
-    from plowline.plans.scope import scope_contracts as run
     ctx = context(spark, tables_dir, params)
-    return run(ctx.tables["contracts"], ctx.scope).select("id")
+    return scopes.scope_contracts(ctx.tables["contracts"], ctx.scope).select("id")
 
 
 def scope_rollups(spark, tables_dir, params=None):
-    from plowline.plans.scope import scope_rollups as run
     ctx = context(spark, tables_dir, params)
-    return run(rollups.trip_daily(ctx.tables), ctx.scope, ctx.tables["organizations"])
+    return scopes.scope_rollups(rollups.trip_daily(ctx.tables), ctx.scope, ctx.tables["organizations"])
 
 
 def org_hierarchy_closure(spark, tables_dir, params=None):

@@ -68,3 +68,13 @@ def test_odd_rows(spark, odd_dir, name):
     """Nulls, repeated rows and repeated keys change nothing in the agreement."""
     report = REPORTS[name]
     assert_same(report.job(spark, odd_dir, JobParams()), odd_dir, render(report.sql))
+
+
+@pytest.mark.parametrize("name", PARAMETERIZED)
+def test_odd_rows_under_an_agency_scope(spark, odd_dir, name):
+    params = VARIANTS["agency_week"]
+    report = REPORTS[name]
+    rng = params.time_range(Tables(spark, odd_dir))
+    sql = render(report.sql, params.scope(), rng, params.as_of, params.grain, params.contractor_id,
+                 params.driver_id)
+    assert_same(report.job(spark, odd_dir, params), odd_dir, sql)
