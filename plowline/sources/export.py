@@ -11,6 +11,7 @@ per dimension member or per day).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +49,24 @@ def assemble(spark: SparkSession, sections: list[DataFrame]) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Write a report as one JSON-lines document (one line per section) and read it back."""
-    report.coalesce(1).write.mode("overwrite").json(path)
-    return report.sparkSession.read.schema(REPORT_SCHEMA).json(path)
+    """Write a report as one JSON document and return its (section, payload) rows.
+
+    ``<path>/document`` holds a single JSON object mapping each section name to
+    its array of rows; ``<path>/sections`` holds the same rows as a table, which
+    is what is returned.  The report is computed once (persisted while both are
+    written) and is assembled by Spark, never collected to the driver.
+    """
+    rows = report.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Section names are fixed identifiers, so they need no escaping as JSON keys.
+        entry = F.concat(F.lit('"'), F.col("section"), F.lit('":'), F.col("payload"))
+        document = rows.agg(F.concat(F.lit("{"), F.array_join(F.array_sort(F.collect_list(entry)), ","),
+                                     F.lit("}")).alias("value"))
+        document.coalesce(1).write.mode("overwrite").text(f"{path}/document")
+        rows.write.mode("overwrite").parquet(f"{path}/sections")
+    finally:
+        rows.unpersist()
+    return report.sparkSession.read.schema(REPORT_SCHEMA).parquet(f"{path}/sections")
 
 
 def write_rows_json(df: DataFrame, path: str) -> None:

@@ -132,3 +132,17 @@ def test_report_sections_parse_back_to_their_rows(spark, sf001, report):
         assert sum(r["share"] for r in doc["top_drivers"]) == pytest.approx(1.0)
     if report == "dashboard_report":
         assert len(doc["stats"]) == 1 and set(doc["range"][0]) == {"from_ts", "to_ts"}
+
+
+def test_report_job_writes_one_json_document(spark, sf001):
+    import glob
+    from plowline import jobs
+    from plowline.sources.rollup_store import store_root
+    rows = {r["section"]: r["payload"] for r in jobs.performance_report(spark, sf001).collect()}
+    folder = store_root(spark, sf001, "reports") + "/performance_report/document"
+    texts = [open(f, encoding="utf-8").read() for f in glob.glob(folder.replace("file:", "") + "/part-*")]
+    texts = [t for t in texts if t.strip()]
+    assert len(texts) == 1
+    document = json.loads(texts[0])
+    assert set(document) == {"contractors", "drivers", "vehicles"}
+    assert all(document[k] == json.loads(v) for k, v in rows.items())
