@@ -136,22 +136,29 @@ EVENT_REFS = (
 )
 
 
-def resolved_events(tables: Tables, trips: DataFrame) -> DataFrame:
+def resolved_events(tables: Tables, trips: DataFrame, few: bool = False) -> DataFrame:
     """Per trip with any event reference: its four event structs (``trip_key`` and the four slots).
 
     Each trip's four references are unpivoted into narrow rows and looked up
     in one join against the earliest copies of both event logs (tagged by
     kind), then regrouped per trip.  Only narrow (trip, slot, event) rows are
     shuffled, instead of re-shuffling the whole trip row once per reference.
+    With ``few`` (cards for chosen trips) the event logs are first restricted
+    to the referenced ids, so only those events are deduplicated.
     """
     refs = F.array(*[F.struct(F.lit(slot).alias("slot"), F.lit(kind).alias("kind"), F.col(col).alias("ref"))
                      for slot, col, kind in EVENT_REFS])
     wanted = (trips.select(F.col("id").alias("trip_key"), F.explode(refs).alias("r"))
               .select("trip_key", "r.*").where(F.col("ref").isNotNull()))
-    events = (earliest_copies(tables["lpr_events"]).select(F.lit("lpr").alias("e_kind"), "id", "camera_id",
-                                                           "photo_url", "detected_at")
-              .unionByName(earliest_copies(tables["volume_events"]).select(
-                  F.lit("volume").alias("e_kind"), "id", "camera_id", "photo_url", "detected_at")))
+    def referenced(name: str, kind: str) -> DataFrame:
+        rows = tables[name]
+        if few:
+            ids = wanted.where(F.col("kind") == F.lit(kind)).select(F.col("ref").alias("id"))
+            rows = rows.join(ids, "id", "left_semi")
+        return earliest_copies(rows).select(F.lit(kind).alias("e_kind"), "id", "camera_id", "photo_url",
+                                            "detected_at")
+
+    events = referenced("lpr_events", "lpr").unionByName(referenced("volume_events", "volume"))
     found = wanted.join(events, (wanted["kind"] == events["e_kind"]) & (wanted["ref"] == events["id"]),
                         "inner").select(
         "trip_key", "slot",
@@ -167,13 +174,13 @@ def _slot_event(slot: str):
     return F.try_element_at(matching, F.lit(1))["event"]
 
 
-def attach_events(tables: Tables, trips: DataFrame) -> DataFrame:
+def attach_events(tables: Tables, trips: DataFrame, few: bool = False) -> DataFrame:
     """Add the four camera-event structs of each trip (NULL when the id is NULL or dangling).
 
     Repeatedly delivered events resolve to their earliest-received copy, so an
     event id matches one row and the join never multiplies trips.
     """
-    found = resolved_events(tables, trips)
+    found = resolved_events(tables, trips, few)
     return trips.join(found, trips["id"] == found["trip_key"], "left").drop("trip_key")
 
 
@@ -186,8 +193,8 @@ def trip_events(tables: Tables, trips: DataFrame | None = None) -> DataFrame:
 def trip_card(tables: Tables, scope: Scope, trip_ids: DataFrame | None = None) -> DataFrame:
     """Labelled trip records with their four camera events, for a caller's scope."""
     trips = _selected_trips(tables, scope, trip_ids)
-    rows = attach_events(tables, _labelled_trips(tables, trips)).withColumnRenamed("id", "trip_id")
-    return rows.select(*DETAIL_COLUMNS, *EVENT_COLUMNS)
+    rows = attach_events(tables, _labelled_trips(tables, trips), few=trip_ids is not None)
+    return rows.withColumnRenamed("id", "trip_id").select(*DETAIL_COLUMNS, *EVENT_COLUMNS)
 
 
 # Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.

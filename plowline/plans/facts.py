@@ -28,6 +28,11 @@ from plowline.sources.tables import Tables
 TICKET_COLUMNS = ("contractor_id", "created_by_org_id", "cleaning_area_id", "contract_id",
                   "ticket_name", "ticket_status")
 
+# Columns report sections read from a shared fact; a persisted fact keeps only these.
+SHARED_FACT_COLUMNS = ("id", "ticket_id", "driver_id", "vehicle_id", "camera_id", "polygon_id", "status",
+                       "entry_at", "exit_at", "detected_volume_entry", "contractor_id", "created_by_org_id",
+                       "cleaning_area_id", "contract_id")
+
 
 def ticket_owners(tickets: DataFrame) -> DataFrame:
     """Ticket columns as joined onto trips (``tk_id`` is the ticket's id)."""
@@ -53,8 +58,9 @@ def trip_fact(tables: Tables, scope: Scope, rng: TimeRange | None, how: str | No
     ``how=None`` means the caller needs no ticket column: CITY then skips the
     join, other scopes still use a left join to judge ownership.
 
-    When ``tables.fact_memo`` is a dict, each distinct fact is built once and
-    persisted (memory, spilling to disk) for the other sections of a report.
+    When ``tables.fact_memo`` is a dict, each distinct fact is built once,
+    narrowed to the columns report sections read and persisted (memory,
+    spilling to disk) for the other sections of a report.
     """
     validate(scope)
     memo = tables.fact_memo
@@ -62,7 +68,9 @@ def trip_fact(tables: Tables, scope: Scope, rng: TimeRange | None, how: str | No
         key = (scope, rng, how if how is not None else (None if scope.type == "CITY" else "left"))
         if key not in memo:
             tables.fact_memo = None
-            memo[key] = trip_fact(tables, scope, rng, how).persist(StorageLevel.MEMORY_AND_DISK)
+            fact = trip_fact(tables, scope, rng, how)
+            fact = fact.select(*[c for c in SHARED_FACT_COLUMNS if c in fact.columns])
+            memo[key] = fact.persist(StorageLevel.MEMORY_AND_DISK)
             tables.fact_memo = memo
         return memo[key]
     trips = tables["trips"] if rng is None else tables.in_range("trips", "entry_at", rng)

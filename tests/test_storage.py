@@ -113,13 +113,16 @@ def test_incremental_runs_converge_to_a_full_rebuild(spark, sf001, scratch_dir):
 
 
 @pytest.mark.parametrize("report", ["dashboard_report", "trips_report", "violations_report",
-                                    "performance_report", "contracts_report", "technical_report"])
+                                    "performance_report", "contracts_report", "technical_report",
+                                    "trip_card_report", "areas_report", "drivers_report",
+                                    "vehicles_report"])
 def test_report_sections_parse_back_to_their_rows(spark, sf001, report):
     params = JobParams(role="KGU_ZKH_USER", org_id=11000001007,
                        end=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
                        as_of=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
-    doc = {r["section"]: json.loads(r["payload"]) for r in
-           build_report(report, Tables(spark, sf001), params).collect()}
+    tables = Tables(spark, sf001)
+    tables.fact_memo = {}
+    doc = {r["section"]: json.loads(r["payload"]) for r in build_report(report, tables, params).collect()}
     assert doc
     for rows in doc.values():
         assert isinstance(rows, list)
@@ -146,3 +149,16 @@ def test_report_job_writes_one_json_document(spark, sf001):
     document = json.loads(texts[0])
     assert set(document) == {"contractors", "drivers", "vehicles"}
     assert all(document[k] == json.loads(v) for k, v in rows.items())
+
+
+def test_cards_for_chosen_trips_equal_the_full_card_rows(spark, sf001):
+    from plowline.operators import trips
+    from plowline.plans.scope import Scope
+    tables = Tables(spark, sf001)
+    chosen = tables["trips"].orderBy("id").limit(7).select("id")
+    ids = [r["id"] for r in chosen.collect()] + [-1]
+    wanted = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    few = trips.trip_card(tables, Scope.city(), wanted)
+    full = trips.trip_card(tables, Scope.city()).where(F.col("trip_id").isin(ids))
+    assert spark_rows(few)[1] == spark_rows(full)[1]
+    assert few.count() == 7
