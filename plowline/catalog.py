@@ -109,6 +109,7 @@ REPORTS: dict[str, Report] = {
     "trip_site_mismatch": Report(jobs.trip_site_mismatch, integrity.TRIP_SITE_MISMATCH_SQL),
     "vehicle_plate_register_match": Report(
         jobs.vehicle_plate_register_match, integrity.VEHICLE_PLATE_REGISTER_MATCH_SQL),
+    "camera_direction_balance": Report(jobs.camera_direction_balance, integrity.CAMERA_DIRECTION_BALANCE_SQL),
     "rollup_materialize": Report(jobs.rollup_materialize, rollup_store.ROLLUP_MATERIALIZE_SQL),
     "rollup_refresh_days": Report(jobs.rollup_refresh_days, rollup_store.ROLLUP_REFRESH_DAYS_SQL, True),
     "rollup_incremental_update": Report(jobs.rollup_incremental_update),

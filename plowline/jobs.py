@@ -452,6 +452,10 @@ def trip_site_mismatch(spark, tables_dir, params=None):
     return integrity.trip_site_mismatch(context(spark, tables_dir, params).tables)
 
 
+def camera_direction_balance(spark, tables_dir, params=None):
+    return integrity.camera_direction_balance(context(spark, tables_dir, params).tables)
+
+
 def vehicle_plate_register_match(spark, tables_dir, params=None):
     return integrity.vehicle_plate_register_match(context(spark, tables_dir, params).tables)
 

@@ -135,6 +135,37 @@ def vehicle_plate_register_match(tables: Tables) -> DataFrame:
         F.when(matches == 1, F.col("only_id")).alias("vehicle_id"))
 
 
+def camera_direction_balance(tables: Tables) -> DataFrame:
+    """Per gate camera and UTC day: plate reads used as trip entries, as exits, or by no trip.
+
+    ``wrong_direction`` counts reads used against the camera's configured
+    direction (exit reads at an ENTRY camera, entry reads at an EXIT camera);
+    a camera set to BOTH has none.  Reads are distinct event ids (repeated
+    deliveries count once).  Trip references are reduced to distinct
+    (event id, leg) pairs before the join, so each read meets at most two rows.
+    """
+    reads = (tables["lpr_events"].select("id", "camera_id", F.to_date("detected_at").alias("day"))
+             .distinct())
+    legs = F.array(F.struct(F.col("entry_lpr_event_id").alias("ref"), F.lit(True).alias("entry")),
+                   F.struct(F.col("exit_lpr_event_id").alias("ref"), F.lit(False).alias("entry")))
+    uses = (tables["trips"].select(F.explode(legs).alias("u")).select("u.*")
+            .where(F.col("ref").isNotNull())
+            .groupBy("ref").agg(F.bool_or("entry").alias("as_entry"),
+                                F.bool_or(~F.col("entry")).alias("as_exit")))
+    marked = reads.join(uses, reads["id"] == uses["ref"], "left")
+    per = marked.groupBy("camera_id", "day").agg(
+        F.count_distinct("id").alias("reads"),
+        F.count_distinct(F.when(F.col("as_entry"), F.col("id"))).alias("entry_reads"),
+        F.count_distinct(F.when(F.col("as_exit"), F.col("id"))).alias("exit_reads"),
+        F.count_distinct(F.when(F.col("ref").isNull(), F.col("id"))).alias("unused_reads"))
+    cams = tables["cameras"].select(F.col("id").alias("cam_id"), "direction")
+    wrong = (F.when(F.col("direction") == "ENTRY", F.col("exit_reads"))
+             .when(F.col("direction") == "EXIT", F.col("entry_reads")).otherwise(F.lit(0)))
+    return per.join(cams, per["camera_id"] == cams["cam_id"], "inner").select(
+        "camera_id", "day", "direction", "reads", "entry_reads", "exit_reads", "unused_reads",
+        wrong.cast("long").alias("wrong_direction"))
+
+
 # Reference SQL (DuckDB) stating what each report returns; tests compare the reports with it.
 
 def _reference_check(column: str, target: str, table: str) -> str:
@@ -194,3 +225,24 @@ SELECT r.id AS event_id, r.camera_id, r.plate_number, m.matches,
        CASE WHEN m.matches = 1 THEN m.only_id END AS vehicle_id
 FROM r JOIN m ON m.id = r.id
 """
+
+CAMERA_DIRECTION_BALANCE_SQL = """
+WITH r AS (SELECT DISTINCT id, camera_id, CAST(detected_at AS DATE) AS day FROM lpr_events),
+u AS (
+  SELECT ref, bool_or(is_entry) AS as_entry, bool_or(NOT is_entry) AS as_exit FROM (
+    SELECT entry_lpr_event_id AS ref, TRUE AS is_entry FROM trips WHERE entry_lpr_event_id IS NOT NULL
+    UNION ALL
+    SELECT exit_lpr_event_id, FALSE FROM trips WHERE exit_lpr_event_id IS NOT NULL) GROUP BY ref
+),
+p AS (
+  SELECT r.camera_id, r.day, count(DISTINCT r.id) AS reads,
+         count(DISTINCT CASE WHEN u.as_entry THEN r.id END) AS entry_reads,
+         count(DISTINCT CASE WHEN u.as_exit THEN r.id END) AS exit_reads,
+         count(DISTINCT CASE WHEN u.ref IS NULL THEN r.id END) AS unused_reads
+  FROM r LEFT JOIN u ON u.ref = r.id GROUP BY 1, 2
+)
+SELECT p.camera_id, p.day, c.direction, p.reads, p.entry_reads, p.exit_reads, p.unused_reads,
+       CAST(CASE WHEN c.direction = 'ENTRY' THEN p.exit_reads WHEN c.direction = 'EXIT' THEN p.entry_reads
+                 ELSE 0 END AS BIGINT) AS wrong_direction
+FROM p JOIN cameras c ON c.id = p.camera_id
+"""
