@@ -162,3 +162,14 @@ def test_cards_for_chosen_trips_equal_the_full_card_rows(spark, sf001):
     full = trips.trip_card(tables, Scope.city()).where(F.col("trip_id").isin(ids))
     assert spark_rows(few)[1] == spark_rows(full)[1]
     assert few.count() == 7
+
+
+def test_command_line_writes_report_rows_as_json_lines(spark, sf001, scratch_dir):
+    import glob
+    from plowline.__main__ import main
+    out = fresh(scratch_dir, "cli")
+    main(["contractor_performance", "--tables", sf001, "--out", out, "--role", "KGU_ZKH_ADMIN",
+          "--org", "11000001007", "--from", "2026-01-05T12:00:00Z", "--to", "2026-02-28T00:00:00Z"])
+    lines = [json.loads(line) for f in glob.glob(f"{out}/part-*.json") for line in open(f, encoding="utf-8")]
+    assert 0 < len(lines) <= 10
+    assert {"contractor_id", "trip_count", "utilization"} <= set(lines[0])
