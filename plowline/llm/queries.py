@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plowline.llm import (
-    decontamination, license_scan, mixing, quality_rules, token_counts, toxicity, url_filter,
+    decontamination, license_scan, mixing, near_duplicates, quality_rules, token_counts, toxicity, url_filter,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -45,6 +45,11 @@ def quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge_documents(_table(spark, tables_dir, "documents"))
 
 
+def near_duplicates_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's component of near duplicates."""
+    return near_duplicates.near_duplicate_components(_table(spark, tables_dir, "documents"))
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``, the number of words (0 for a null text)."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
