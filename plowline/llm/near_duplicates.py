@@ -94,7 +94,7 @@ def _half_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 def candidate_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
     """``doc_id`` and ``shingles`` of one document for each set that may have a link."""
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    shared = shared_places(docs, _half_of_text).groupBy("doc_id").agg(F.sum(F.size("places")).alias("shared"))
+    shared = shared_places(docs, _half_of_text).select("doc_id", F.size("places").alias("shared"))
     first = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "n_half")).alias("own"))
     needed = F.ceil(F.col("n_shingles") * NUMERATOR / DENOMINATOR) - (F.col("n_shingles") - F.col("n_half"))
     wanted = kept(
@@ -158,10 +158,7 @@ def open_sets(sets: DataFrame) -> DataFrame:
     ``outside`` has the places of the shingles found in other components; a
     linked document has three quarters of its shingles there.
     """
-    outside = (
-        shared_places(sets, _with_component).groupBy("doc_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("outside"))
-    )
+    outside = shared_places(sets, _with_component).withColumnRenamed("places", "outside")
     needed = F.ceil(F.octet_length("shingles") / 8 * NUMERATOR / DENOMINATOR)
     return sets.join(outside, "doc_id").where(F.size("outside") >= needed)
 

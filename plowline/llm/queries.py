@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plowline.llm import (
-    decontamination, license_scan, mixing, near_duplicates, quality_rules, token_counts, toxicity, url_filter,
+    decontamination, license_scan, mixing, near_duplicates, passages, quality_rules, suffix_tree, token_counts,
+    toxicity, url_filter, word_counts,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -68,6 +69,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(sizes, cycled_weights(sizes)).drop("source", "copies")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    docs = _table(spark, tables_dir, "documents")
+    digests = passages.kept(passages.text_digests(docs))
+    changed = passages.remove_repeated_passages(docs, digests).select(
+        F.col("doc_id").alias("changed"), "n_removed", "n_spans", F.sha2("rest", 256).alias("rest_digest")
+    )
+    zero = F.lit(0).cast("long")
+    return digests.join(changed, F.col("doc_id") == F.col("changed"), "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
+        F.coalesce("rest_digest", "digest").alias("kept_sha256"),
+    )
+
+
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item."""
     return decontamination.find_benchmark_items(
@@ -91,6 +106,21 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
 
 
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under models of nine tenths of the documents, by words and by bytes.
+
+    Documents whose id has a CRC-32 that ends in 0 are held out of the training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("trains"))
+    tree = suffix_tree.fit_suffix_tree(docs.where("trains"))
+    scores = suffix_tree.score_texts(docs, tree)
+    return word_counts.word_familiarity(docs).join(scores, "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("word_score").alias("base_score"), "score",
+    )
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` let each page into the corpus."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from plowline.llm.words import mix
+
 #: Keys that a task sorts at a time.
 CHUNK_KEYS = 1_500_000
 _SCHEMA = "part int, keys binary, rows binary, places binary, docs binary, owners binary"
@@ -41,10 +43,10 @@ def _in_several(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def shared_places(frame: DataFrame, entries: Entries) -> DataFrame:
-    """``doc_id`` and ``places``: the numbers of a document's keys that another owner has too.
+    """``doc_id`` and ``places``: the numbers, in order, of a document's keys that another owner has too.
 
-    A document may get several rows, or none.  Documents of one owner do not
-    count as different.
+    A document has one row, or none without such keys.  Documents of one owner
+    do not count as different.
     """
     parts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -104,7 +106,7 @@ def shared_places(frame: DataFrame, entries: Entries) -> DataFrame:
                 if keys:
                     found.append((np.frombuffer(keys, np.uint64), docs[rows], places, unpack(owners, np.int64)[rows]))
                 else:
-                    yield _by_document(docs[rows], places)
+                    yield answer(docs[rows], places)
         if found:
             keys, docs, places, owners = (np.concatenate(column) for column in zip(*found, strict=True))
             found.clear()
@@ -113,17 +115,41 @@ def shared_places(frame: DataFrame, entries: Entries) -> DataFrame:
             starts, several = _in_several(keys, owners)
             several |= np.logical_or.reduceat(places < 0, starts)
             shared = np.repeat(several, np.diff(np.append(starts, len(keys)))) & (places >= 0)
-            yield _by_document(docs[shared], places[shared])
+            yield answer(docs[shared], places[shared])
+
+    def answer(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        target = mix(docs.view(np.uint64)) % np.uint64(parts)
+        order = np.argsort(target, kind="stable")
+        docs, places = docs[order], places[order]
+        edges = np.searchsorted(target[order], np.arange(parts + 1, dtype=np.uint64))
+        used = np.flatnonzero(np.diff(edges))
+        cuts = [slice(edges[part], edges[part + 1]) for part in used]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(used.astype(np.int32)), pa.array([docs[cut].tobytes() for cut in cuts], pa.binary()),
+                pa.array([pack(places[cut]) for cut in cuts], pa.binary()),
+            ],
+            names=["part", "docs", "places"],
+        )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for batch in batches:
+            docs += [np.frombuffer(value, np.int64) for value in batch.column("docs").to_pylist()]
+            places += [unpack(value, np.int32) for value in batch.column("places").to_pylist()]
+        yield _by_document(np.concatenate(docs), np.concatenate(places))
 
     return (
         frame.mapInArrow(spread, _SCHEMA)
         .repartitionById(parts, "part")
-        .mapInArrow(meet, "doc_id long, places array<int>")
+        .mapInArrow(meet, "part int, docs binary, places binary")
+        .repartitionById(parts, "part")
+        .mapInArrow(gather, "doc_id long, places array<int>")
     )
 
 
 def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
+    order = np.lexsort((places, docs))
     docs, places = docs[order], places[order]
     starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
     lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)).astype(np.int32)), pa.array(places))

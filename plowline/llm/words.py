@@ -54,13 +54,13 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Texts:
-    """The UTF-8 bytes of a string column; a null counts as an empty text."""
+    """The bytes of a string or binary column; a null counts as an empty text."""
 
     _sums: np.ndarray | None = None
 
     def __init__(self, column: pa.Array):
-        column = pc.fill_null(column, "") if column.null_count else column
-        column = column.cast(pa.large_string())
+        column = column.cast(pa.large_binary())
+        column = pc.fill_null(column, b"") if column.null_count else column
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         self.offsets = offsets - offsets[0] if len(offsets) else np.zeros(1, np.int64)
         raw = column.buffers()[2]
