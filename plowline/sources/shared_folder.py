@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,15 @@ def kept(frame: DataFrame) -> DataFrame:
     executor loses none of it and later stages do not compute it again."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that are no longer in use.
+
+    It does so once the driver's garbage collector finds such a plan, which can
+    take long in an idle driver.  Asking for it pays after shuffles about as
+    large as the input.
+    """
+    for _ in range(2):  # what Python lets go of in the first turn is garbage in the JVM by the second
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
