@@ -29,7 +29,7 @@ from plowline.llm.components import components
 from plowline.llm.shared_keys import shared_places
 from plowline.llm.shingles import shingle_sets
 from plowline.llm.words import blocks, mix
-from plowline.sources.shared_folder import kept
+from plowline.sources.shared_folder import free_shuffles, kept
 
 #: Similarity as a fraction: 3 of 4.
 NUMERATOR, DENOMINATOR = 3, 4
@@ -101,6 +101,8 @@ def candidate_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
         first.select("own.*").join(shared, "doc_id", "left")
         .where(F.coalesce("shared", F.lit(0)) >= needed).select("doc_id")
     )
+    del shared
+    free_shuffles(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches):
@@ -288,6 +290,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """
     sizes = kept(set_sizes(docs))
     sets = kept(candidate_sets(docs, sizes))
+    free_shuffles(docs.sparkSession)
     merged = components(linked_pairs(grouped_pairs(sets), sets))
     grouped = kept(
         sets.join(merged, F.col("doc_id") == F.col("node"), "left")

@@ -15,6 +15,7 @@ with a smaller id.  All such strings are found:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from pyspark.sql.types import StringType
 
 from plowline.llm.shared_keys import shared_places
 from plowline.llm.suffix_array import common_prefixes, suffix_array
-from plowline.llm.words import Texts, blocks
-from plowline.sources.shared_folder import kept
+from plowline.llm.words import Texts, blocks, mix
+from plowline.sources.shared_folder import free_shuffles, kept
 
 LENGTH = 50
 PIECE = 24
@@ -90,25 +91,35 @@ def _stretches(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             stands = padded[at[:, None] + np.arange(_REACH)] == pieces[at][:, None]
             first = at - _REACH + 1 + np.argmax(stands, axis=1)
             end = at + 1 - np.argmax(stands[:, ::-1], axis=1) + LENGTH - 1
-            columns = {
-                "doc_id": part.column("doc_id").take(pa.array(rows)),
-                "anchor": pa.array(pieces[at].view(np.int64)),
-                "stretch": pa.array(texts.hashes(first, end).view(np.int64)),
-                "start": pa.array(first - texts.offsets[rows]),
-            }
+            stretch = texts.hashes(first, end)
+            docs = part.column("doc_id").to_numpy()[rows]
             if with_text:
+                # Equal stretches of a block leave as one row, so a passage found everywhere makes few rows.
+                _, one, place = np.unique(mix(stretch) ^ pieces[at], return_index=True, return_inverse=True)
+                low, high = np.full(len(one), np.iinfo(np.int64).max), np.full(len(one), np.iinfo(np.int64).min)
+                np.minimum.at(low, place, docs)
+                np.maximum.at(high, place, docs)
                 raw = texts.data.tobytes()
-                columns["bytes"] = pa.array([raw[a:b] for a, b in zip(first.tolist(), end.tolist(), strict=True)], pa.binary())
-            yield pa.RecordBatch.from_pydict(columns)
+                cut_out = [raw[a:b] for a, b in zip(first[one].tolist(), end[one].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pieces[at[one]].view(np.int64)), pa.array(stretch[one].view(np.int64)),
+                     pa.array(low), pa.array(high), pa.array(cut_out, pa.binary())],
+                    names=["anchor", "stretch", "low", "high", "bytes"],
+                )
+            else:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs), pa.array(pieces[at].view(np.int64)), pa.array(stretch.view(np.int64)),
+                     pa.array(first - texts.offsets[rows])],
+                    names=["doc_id", "anchor", "stretch", "start"],
+                )
 
     return cut
 
 
-_STRETCH = "doc_id long, anchor long, stretch long, start long"
 
 
-def _first_ids(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """For each string of each stretch, the smallest id of a document that has it."""
+def _first_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each string, in order: the smallest id of a document that has it, its stretch, its place there."""
     column = Texts(batch.column("bytes"))
     data, ids = column.data, batch.column("low").to_numpy()
     order = suffix_array(data, LENGTH)
@@ -121,22 +132,28 @@ def _first_ids(batch: pa.RecordBatch) -> list[np.ndarray]:
     np.minimum.at(smallest, group[whole], ids[owner[whole]])
     first = np.zeros(len(data), np.int64)
     first[order] = smallest[group]
-    return [first[a : b - LENGTH + 1] for a, b in zip(column.offsets[:-1], column.offsets[1:], strict=True)]
+    rows = np.repeat(np.arange(len(column)), np.diff(column.offsets))
+    strings = np.flatnonzero(np.arange(len(data)) + LENGTH <= column.offsets[1:][rows])
+    return first[strings], rows[strings], strings - column.offsets[rows[strings]]
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches, sorted by anchor, to those with a string that an earlier document has."""
+    """Stretches, sorted by anchor, to the parts of them that a later document has from an earlier one."""
 
     def answer(table: pa.Table) -> pa.RecordBatch:
         batch = table.combine_chunks().to_batches(max_chunksize=table.num_rows)[0]
-        firsts, high = _first_ids(batch), batch.column("high").to_numpy()
-        rows = np.array([row for row, own in enumerate(firsts) if own.min() < high[row]], np.int64)
+        firsts, rows, offsets = _first_ids(batch)
+        runs = np.flatnonzero(np.concatenate([[True], (np.diff(firsts) != 0) | (np.diff(rows) != 0)])) if len(rows) else rows
+        ends = offsets[np.append(runs[1:], len(rows)) - 1] + LENGTH if len(rows) else rows
+        firsts, rows, offsets = firsts[runs], rows[runs], offsets[runs]
+        useful = firsts < batch.column("high").to_numpy()[rows]
+        rows = pa.array(rows[useful])
         return pa.RecordBatch.from_arrays(
             [
-                batch.column("anchor").take(pa.array(rows)), batch.column("stretch").take(pa.array(rows)),
-                pa.array([firsts[row] for row in rows], pa.list_(pa.int64())),
+                batch.column("anchor").take(rows), batch.column("stretch").take(rows),
+                *(pa.array(values[useful]) for values in (offsets, ends, firsts)),
             ],
-            names=["anchor", "stretch", "firsts"],
+            names=["anchor", "stretch", "from", "to", "first"],
         )
 
     held: list[pa.RecordBatch] = []
@@ -163,76 +180,97 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield answer(pa.Table.from_batches(held))
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges of a document covered by strings that an earlier one has."""
-    for batch in batches:
-        firsts = batch.column("firsts")
-        ids, starts = batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()
-        counts = np.diff(firsts.offsets.to_numpy())
-        rows = np.repeat(np.arange(len(counts)), counts)
-        inside = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-        earlier = firsts.flatten().to_numpy() < ids[rows]
-        rows, at = rows[earlier], (starts[rows] + inside)[earlier]
-        new = np.flatnonzero(np.concatenate([[True], (np.diff(rows) != 0) | (np.diff(at) > 1)])) if len(rows) else rows
-        ends = np.append(new[1:], len(rows)) - 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[rows[new]]), pa.array(at[new]), pa.array(at[ends] + LENGTH if len(rows) else at)],
-            names=["doc_id", "begin", "end"],
-        )
+def _shared_anchors(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``doc_id`` and ``places`` of anchors that other texts have too, for the first document of each text."""
+    return kept(shared_places(docs, _anchor_keys).join(copies, "doc_id", "left_anti"))
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        removed, runs, rest = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-            raw, pieces, end, count = text.as_buffer().to_pybytes(), [], 0, 0
-            for span in sorted(spans, key=lambda span: (span["begin"], span["end"])):
-                if span["begin"] > end or not count:
-                    pieces.append(raw[end : span["begin"]])
-                    count += 1
-                end = max(end, span["end"])
-            pieces.append(raw[end:])
-            rest.append(b"".join(pieces))
-            runs.append(count)
-            removed.append(len(raw) - len(rest[-1]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(rest, pa.binary())],
-            names=["doc_id", "n_removed", "n_spans", "rest"],
+def _shared_parts(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Parts (``from``, ``to``) of stretches, with the ``first`` document that has their strings."""
+    # All stretches of an anchor go to one task, which is also where equal ones are put together.
+    stretches = (
+        docs.join(anchors, "doc_id").mapInArrow(
+            _stretches(True), "anchor long, stretch long, low long, high long, bytes binary"
         )
+        .repartition("anchor").groupBy("anchor", "stretch")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("bytes").alias("bytes"))
+    )
+    return kept(
+        stretches.sortWithinPartitions("anchor")
+        .mapInArrow(_settle, "anchor long, stretch long, `from` long, `to` long, first long")
+    )
 
 
-def remove_repeated_passages(docs: DataFrame, digests: DataFrame | None = None) -> DataFrame:
-    """``doc_id``, ``n_removed``, ``n_spans`` and ``rest`` of each document that loses bytes.
+def repeated_spans(docs: DataFrame, digests: DataFrame | None = None) -> DataFrame:
+    """``doc_id`` and ``spans``, the byte ranges (``begin``, ``end``) that an earlier document has.
 
-    ``rest`` has the remaining bytes, which may end within a character.  All
-    strings are judged on the given texts, not on what is left of them.  Ids
-    tell documents apart; rows without an id neither lose bytes nor make others
-    lose any.  ``digests`` may hold the documents' ``text_digests``.
+    Ranges may overlap.  Documents without any have no row.  All strings are
+    judged on the given texts, not on what is left of them.  Ids tell documents
+    apart; rows without an id have no ranges and give none to others.
+    ``digests`` may hold the documents' ``text_digests``.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     digests = kept(text_digests(docs)) if digests is None else digests.where("doc_id IS NOT NULL")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = digests.join(first, "digest").where(f"doc_id > first AND n_bytes >= {LENGTH}")
-    anchored = shared_places(docs, _anchor_keys).join(first.select(F.col("first").alias("doc_id")), "doc_id")
-    texts = kept(docs.join(anchored, "doc_id").dropDuplicates(["doc_id"]))
-    stretches = (
-        texts.mapInArrow(_stretches(True), f"{_STRETCH}, bytes binary").groupBy("anchor", "stretch")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("bytes").alias("bytes"))
-    )
-    settled = (
-        stretches.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_settle, "anchor long, stretch long, firsts array<long>")
-    )
+    copies = kept(digests.join(first, "digest").where("doc_id > first").select("doc_id", "n_bytes").distinct())
+    anchors = _shared_anchors(docs, copies.select("doc_id"))
+    free_shuffles(docs.sparkSession)
+    parts = _shared_parts(docs, anchors)
+    free_shuffles(docs.sparkSession)
     spans = (
-        texts.mapInArrow(_stretches(False), _STRETCH).join(settled, ["anchor", "stretch"])
-        .select("doc_id", "start", "firsts").mapInArrow(_spans, "doc_id long, begin long, end long")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+        docs.join(anchors, "doc_id").mapInArrow(_stretches(False), "doc_id long, anchor long, stretch long, start long")
+        .join(parts, ["anchor", "stretch"])
+        .where("first < doc_id").selectExpr("doc_id", "start + `from` AS begin", "start + `to` AS end")
     )
-    changed = texts.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(
-        _cut_out, "doc_id long, n_removed long, n_spans long, rest binary"
+    whole = copies.where(F.col("n_bytes") >= LENGTH).selectExpr("doc_id", "0L AS begin", "n_bytes AS end")
+    found = kept(
+        spans.union(whole).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    )
+    del spans
+    free_shuffles(docs.sparkSession)
+    return found
+
+
+def _rest(text: pa.Scalar, spans: list[dict]) -> tuple[bytes, int]:
+    """The bytes outside the spans, and how many runs the spans form."""
+    raw, pieces, end, runs = text.as_buffer().to_pybytes(), [], 0, 0
+    for span in sorted(spans, key=lambda span: (span["begin"], span["end"])):
+        if span["begin"] > end or not runs:
+            pieces.append(raw[end : span["begin"]])
+            runs += 1
+        end = max(end, span["end"])
+    return b"".join([*pieces, raw[end:]]), runs
+
+
+def removal_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of every document.
+
+    ``n_spans`` counts the runs of removed bytes; the digest is that of the
+    remaining bytes put together.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+                rest, runs = _rest(text, spans)
+                rows.append((len(text.as_buffer()) - len(rest), runs, hashlib.sha256(rest).hexdigest()))
+            columns = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(values, kind) for values, kind in zip(
+                    columns, (pa.int64(), pa.int64(), pa.string()), strict=True))],
+                names=["changed", "n_removed", "n_spans", "rest"],
+            )
+
+    digests = kept(text_digests(docs))
+    changed = docs.select("doc_id", "text").join(repeated_spans(docs, digests), "doc_id").mapInArrow(
+        digest, "changed long, n_removed long, n_spans long, rest string"
+    ).dropDuplicates(["changed"])
+    zero = F.lit(0).cast("long")
+    return digests.join(changed, F.col("doc_id") == F.col("changed"), "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
+        F.coalesce("rest", "digest").alias("kept_sha256"),
     )
-    whole = copies.select("doc_id", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("rest"))
-    return changed.union(whole.dropDuplicates(["doc_id"]))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -241,14 +279,17 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Characters of which only a part would stay go as well.  A column
     ``n_chars`` is brought up to date.
     """
-    rest = remove_repeated_passages(docs).select(F.col("doc_id").alias("cut_doc"), F.col("rest").alias("cut_rest"))
-    text = F.when(F.col("cut_rest").isNull(), F.col("text")).otherwise(_valid_text("cut_rest"))
-    joined = docs.join(rest, F.col("doc_id") == F.col("cut_doc"), "left").withColumn("text", text)
+    spans = repeated_spans(docs).select(F.col("doc_id").alias("cut_doc"), F.col("spans").alias("cut_spans"))
+    text = F.when(F.col("cut_spans").isNull(), F.col("text")).otherwise(_remaining_text("text", "cut_spans"))
+    joined = docs.join(spans, F.col("doc_id") == F.col("cut_doc"), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return joined.select(docs.columns)
 
 
 @F.pandas_udf(StringType())
-def _valid_text(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda value: None if value is None else value.decode(errors="ignore"))
+def _remaining_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([
+        text if own is None else _rest(pa.scalar(text), [dict(span) for span in own])[0].decode(errors="ignore")
+        for text, own in zip(texts, spans, strict=True)
+    ], dtype=object)

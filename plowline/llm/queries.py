@@ -71,16 +71,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones have."""
-    docs = _table(spark, tables_dir, "documents")
-    digests = passages.kept(passages.text_digests(docs))
-    changed = passages.remove_repeated_passages(docs, digests).select(
-        F.col("doc_id").alias("changed"), "n_removed", "n_spans", F.sha2("rest", 256).alias("rest_digest")
-    )
-    zero = F.lit(0).cast("long")
-    return digests.join(changed, F.col("doc_id") == F.col("changed"), "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"), F.coalesce("n_spans", zero).alias("n_spans"),
-        F.coalesce("rest_digest", "digest").alias("kept_sha256"),
-    )
+    return passages.removal_digests(_table(spark, tables_dir, "documents"))
 
 
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

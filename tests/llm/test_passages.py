@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
 from plowline.llm import passages
-from plowline.llm.passages import remove_repeated_passages, without_repeated_passages
+from plowline.llm.passages import removal_digests, without_repeated_passages
 from plowline.llm.suffix_array import common_prefixes, suffix_array
 
 
@@ -24,7 +25,10 @@ def plain(texts: list[str | None]) -> dict[int, tuple]:
         seen.update(strings)
         if gone.any():
             runs = int((np.diff(np.concatenate([[0], gone.view(np.int8)])) == 1).sum())
-            found[number] = (int(gone.sum()), runs, bytes(byte for byte, out in zip(raw, gone, strict=True) if not out))
+            raw = bytes(byte for byte, out in zip(raw, gone, strict=True) if not out)
+        else:
+            runs = 0
+        found[number] = (len(gone), int(gone.sum()), runs, hashlib.sha256(raw).hexdigest())
     return found
 
 
@@ -44,11 +48,10 @@ def made_up(seed: int) -> list[str]:
 def test_removed_bytes_equal_those_of_a_plain_search(documents, by_id, odd_texts, monkeypatch, seed, sorted_bytes):
     monkeypatch.setattr(passages, "SORTED_BYTES", sorted_bytes)
     texts = made_up(seed) + odd_texts + odd_texts
-    rows = by_id(remove_repeated_passages(documents(texts)))
-    found = {number: (row.n_removed, row.n_spans, bytes(row.rest)) for number, row in rows.items()}
-    wanted = plain(texts)
-    assert found.keys() == wanted.keys()
-    assert found == wanted and len(found) > 30
+    rows = by_id(removal_digests(documents(texts)))
+    found = {number: tuple(row)[1:] for number, row in rows.items()}
+    assert found == plain(texts)
+    assert sum(removed > 0 for _, removed, *_ in found.values()) > 30
 
 
 def test_texts_stay_whole_characters_and_rows_stay(documents):
