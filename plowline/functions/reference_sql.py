@@ -15,6 +15,8 @@ use a few placeholders for parameters and shared metric definitions:
 ``{ENTITY}``, ``{CONTRACTOR_FILTER}``
     `` AND contractor_id = ...`` / `` AND driver_id = ...`` for given entity filters
     (the second honours only the contractor);
+``{ENTITY_OR_BUSIEST}``
+    the same, or the contractor with most tickets if neither filter is given;
 ``{TL}``, ``{TI}``, ``{TL_ALL}``
     scoped trips in range left- or inner-joined to their tickets, and all
     trips in range left-joined (unscoped);
@@ -46,6 +48,11 @@ MEASURES = {
 }
 
 NEWEST_ENTRY = "(SELECT max(entry_at) FROM trips)"
+FIRST_DAY = "(SELECT to_timestamp(epoch_us(min(entry_at)) // 86400000000 * 86400) FROM trips)"
+BUSIEST_CONTRACTOR = (
+    "(SELECT contractor_id FROM tickets WHERE contractor_id IS NOT NULL "
+    "GROUP BY contractor_id ORDER BY count(*) DESC, contractor_id LIMIT 1)"
+)
 
 
 def ts_literal(value: dt.datetime) -> str:
@@ -74,12 +81,12 @@ def scope_sql(scope: Scope) -> dict[str, str]:
 def render(sql: str, scope: Scope | None = None, rng: TimeRange | None = None,
            as_of: dt.datetime | None = None, grain: str = "day", contractor_id=None,
            driver_id=None) -> str:
-    """Fill the placeholders; a missing range means the 90 days ending at the newest trip."""
+    """Fill the placeholders; a missing range goes from the first day with a trip to the newest trip."""
     scope = scope or Scope.city()
     if rng is None:
         to_sql = NEWEST_ENTRY
-        from_sql = f"({NEWEST_ENTRY} - INTERVAL 90 DAY)"
-        hours = "CAST(2160.0 AS DOUBLE)"
+        from_sql = FIRST_DAY
+        hours = f"(CAST(epoch_us({NEWEST_ENTRY}) - epoch_us({FIRST_DAY}) AS DOUBLE) / 3600000000.0)"
     else:
         to_sql, from_sql = ts_literal(rng.end), ts_literal(rng.start)
         hours = f"CAST({float(rng.hours)!r} AS DOUBLE)"
@@ -89,7 +96,8 @@ def render(sql: str, scope: Scope | None = None, rng: TimeRange | None = None,
         entity += f" AND contractor_id = {int(contractor_id)}"
     if driver_id is not None:
         entity += f" AND driver_id = {int(driver_id)}"
-    out = sql.replace("{ENTITY}", entity)
+    out = sql.replace("{ENTITY_OR_BUSIEST}", entity or f" AND contractor_id = {BUSIEST_CONTRACTOR}")
+    out = out.replace("{ENTITY}", entity)
     out = out.replace("{CONTRACTOR_FILTER}", "" if contractor_id is None
                       else f" AND contractor_id = {int(contractor_id)}")
     out = out.replace("{TL_ALL}", TRIPS_WITH_TICKETS.replace("{JOIN}", "LEFT").replace("{SCOPE}", "TRUE"))

@@ -3,8 +3,8 @@
 A report covers an inclusive instant range.  ``normalize_range`` turns the
 caller's optional bounds into a bounded range in four steps, in order: a
 missing end is ``as_of``; a missing start is the end minus the default span; a
-start after the end becomes the end minus 24 hours; and a range longer than the
-maximum span is shortened to end minus the maximum.
+start after the end becomes the end minus 24 hours; and, only if the caller sets
+a maximum span, a longer range is shortened to end minus the maximum.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_RANGE_DAYS = 7
-MAX_RANGE_DAYS = 90
 GRAINS = ("day", "week", "month")
 
 UTC = dt.timezone.utc
@@ -60,13 +59,13 @@ class TimeRange:
 
 def normalize_range(start: dt.datetime | str | None, end: dt.datetime | str | None,
                     as_of: dt.datetime | str, default_days: int = DEFAULT_RANGE_DAYS,
-                    max_days: int = MAX_RANGE_DAYS) -> TimeRange:
+                    max_days: int | None = None) -> TimeRange:
     """Bound a caller's range (see the module docstring for the four rules)."""
     to_ts = as_utc(end) if end is not None else as_utc(as_of)
     from_ts = as_utc(start) if start is not None else to_ts - dt.timedelta(days=default_days)
     if to_ts < from_ts:
         from_ts = to_ts - dt.timedelta(hours=24)
-    if to_ts - from_ts > dt.timedelta(days=max_days):
+    if max_days is not None and to_ts - from_ts > dt.timedelta(days=max_days):
         from_ts = to_ts - dt.timedelta(days=max_days)
     return TimeRange(from_ts, to_ts)
 

@@ -11,6 +11,7 @@ which defaults to a folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,12 @@ def tables_load(spark: SparkSession, tables_dir: str, params: JobParams | None =
 
 
 def _stored_table(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as the table ``name`` in the job's output folder and read it back."""
-    path = f"{store_root(spark, tables_dir, 'tables')}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as the table ``name`` in a folder of this run and read it back.
+
+    Results of earlier runs stay readable.
+    """
+    path = f"{store_root(spark, tables_dir, 'tables')}/{name}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -102,8 +106,12 @@ def time_range_filter(spark, tables_dir, params=None):
 
 
 def entity_filter(spark, tables_dir, params=None):
+    """Trips of the given contractor and driver; without either, those of the busiest contractor."""
     ctx = context(spark, tables_dir, params)
-    return filters.entity_filter(ctx.tables, ctx.params.contractor_id, ctx.params.driver_id)
+    contractor, driver = ctx.params.contractor_id, ctx.params.driver_id
+    if contractor is None and driver is None:
+        contractor = filters.busiest_contractor(ctx.tables)
+    return filters.entity_filter(ctx.tables, contractor, driver)
 
 
 def scope_organizations(spark, tables_dir, params=None):
@@ -489,7 +497,7 @@ def rollup_incremental_update(spark, tables_dir, params=None):
 # --- reports ------------------------------------------------------------------------------------
 
 def _report(name: str, spark, tables_dir, params):
-    """Build a report, write it as one JSON document and return the document's rows.
+    """Build a report, write it as one JSON document in a folder of this run, and return its rows.
 
     The scoped trip facts its sections share are built once and released once
     the document is written.
@@ -498,7 +506,7 @@ def _report(name: str, spark, tables_dir, params):
     ctx.tables.fact_memo = {}
     try:
         report = build_report(name, ctx.tables, ctx.params)
-        return write_report(report, f"{store_root(spark, tables_dir, 'reports')}/{name}")
+        return write_report(report, f"{store_root(spark, tables_dir, 'reports')}/{name}/{uuid.uuid4().hex}")
     finally:
         for fact in ctx.tables.fact_memo.values():
             fact.unpersist()

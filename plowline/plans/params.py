@@ -7,7 +7,8 @@ etc.), falling back to these defaults:
 * role ``AKIMAT_ADMIN`` (city-wide scope);
 * ``as_of`` = the newest trip entry in the data, so replaying an archived
   season reproduces the same report, and the range end defaults to it;
-* a missing range start gives the longest allowed window (90 days).
+* a missing range start is the first day with a trip, so a job covers all trips,
+  unless ``default_days`` sets a length; ``max_days``, if set, shortens longer ranges.
 
 Parameters are resolved to literals before any plan is built, so range
 predicates reach the Parquet scan as pushed filters.
@@ -22,12 +23,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from plowline.functions.time import (
-    MAX_RANGE_DAYS, TimeRange, as_utc, normalize_grain, normalize_range,
+    TimeRange, as_utc, normalize_grain, normalize_range,
 )
 from plowline.plans.scope import Scope, resolve_role
 from plowline.sources.tables import Tables
 
 CONF_PREFIX = "plowline."
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,8 @@ class JobParams:
     start: dt.datetime | None = None
     end: dt.datetime | None = None
     as_of: dt.datetime | None = None
-    default_days: int = MAX_RANGE_DAYS
-    max_days: int = MAX_RANGE_DAYS
+    default_days: int | None = None
+    max_days: int | None = None
     grain: str = "day"
     contractor_id: int | None = None
     driver_id: int | None = None
@@ -84,11 +86,16 @@ class JobParams:
         newest = tables["trips"].agg(F.unix_micros(F.max("entry_at")).alias("m")).first()["m"]
         if newest is None:
             return dt.datetime.now(dt.timezone.utc)
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=newest)
+        return EPOCH + dt.timedelta(microseconds=newest)
 
     def time_range(self, tables: Tables) -> TimeRange:
         as_of = self.resolved_as_of(tables) if self.end is None else as_utc(self.end)
-        return normalize_range(self.start, self.end, as_of, self.default_days, self.max_days)
+        start = self.start
+        if start is None and self.default_days is None:
+            # The start of the day: rollup buckets begin there.
+            first = tables["trips"].agg(F.unix_micros(F.date_trunc("day", F.min("entry_at"))).alias("m")).first()["m"]
+            start = as_of if first is None else EPOCH + dt.timedelta(microseconds=first)
+        return normalize_range(start, self.end, as_of, self.default_days or 0, self.max_days)
 
     def refresh_days(self, tables: Tables) -> tuple[dt.date, ...]:
         """Days to recompute: the given ones, else the seven UTC days ending at ``as_of``."""

@@ -48,8 +48,10 @@ def build_report(name: str, tables: Tables, params: JobParams) -> DataFrame:
     if name not in REPORT_NAMES:
         raise KeyError(f"unknown report {name!r}")
     scope = params.scope()
-    if name == "technical_report" and params.scope_override is None and params.role in NO_TECHNICAL_REPORT:
+    if name == "technical_report" and params.role in NO_TECHNICAL_REPORT:
         raise AccessDenied(f"role {params.role!r} may not open the technical report")
+    if scope.type == "TECHNICAL" and name not in ("dashboard_report", "technical_report"):
+        raise AccessDenied(f"a technical scope may not open {name}")
     rng = params.time_range(tables)
     spark = tables.spark
     orgs = tables["organizations"]

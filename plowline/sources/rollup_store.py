@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from plowline.operators.rollups import (
     AREA_DAILY_SQL, CONTRACT_DAILY_SQL, ROLLUP_NAMES, ROLLUPS, TRIP_DAILY_SQL, VIOLATION_DAILY_SQL,
 )
+from plowline.sources.shared_folder import shared_folder
 from plowline.sources.tables import Tables
 
 MANIFEST_SCHEMA = T.StructType([
@@ -61,15 +62,12 @@ def store_root(spark: SparkSession, tables_dir: str, kind: str = "rollups") -> s
     """Where a job keeps its stored tables for the source folder ``tables_dir``.
 
     ``plowline.output_dir`` when set; otherwise a folder under the cluster's
-    shared ``spark.checkpoint.dir``, falling back to the warehouse directory.  Each source folder gets its own sub-folder so stores
-    built from different data never mix.
+    shared ``spark.checkpoint.dir``.  Each source folder gets its own sub-folder,
+    so stores built from different data never mix.
     """
     base = spark.conf.get("plowline.output_dir", None)
     if not base:
-        base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir()
-                or spark.conf.get("spark.sql.warehouse.dir"))
-        base = f"{base.rstrip('/')}/plowline"
+        base = f"{shared_folder(spark).rstrip('/')}/plowline"
     source = "".join(ch if ch.isalnum() else "_" for ch in tables_dir.strip("/"))
     return f"{base.rstrip('/')}/{source}/{kind}"
 
@@ -101,10 +99,15 @@ class RollupStore:
         return bool((live if live is not None else self.live_days()).get(rollup))
 
     def watermark(self) -> dt.datetime | None:
-        row = self.manifest().agg(F.unix_micros(F.max("watermark")).alias("w")).first()
-        if row is None or row["w"] is None:
+        """Up to which change all four rollups are current; None if one has never been built.
+
+        Each rollup has its own, since a run may build only those that are missing.
+        """
+        marks = (self.manifest().where(F.col("rollup").isin(list(ROLLUP_NAMES)) & F.col("watermark").isNotNull())
+                 .groupBy("rollup").agg(F.unix_micros(F.max("watermark")).alias("w")).collect())
+        if len(marks) < len(ROLLUP_NAMES):
             return None
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row["w"])
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=min(r["w"] for r in marks))
 
     def commit(self, entries: list[tuple], watermark: dt.datetime | None = None,
                 batch_id: int | None = None) -> None:

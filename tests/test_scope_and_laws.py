@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plowline import jobs
+from plowline.plans.filters import entity_filter
 from plowline.functions.time import TimeRange, normalize_grain, normalize_range
 from plowline.operators import dashboard, rollups
 from plowline.plans.params import JobParams
@@ -45,6 +46,32 @@ def test_denied_roles_read_nothing(spark, sf001):
     tables = Tables(spark, sf001)
     with pytest.raises(AccessDenied):
         build_report("technical_report", tables, JobParams(role="CONTRACTOR_ADMIN", org_id=1))
+    with pytest.raises(AccessDenied):
+        build_report("technical_report", tables, JobParams(role="CONTRACTOR_ADMIN", scope_override=Scope.technical()))
+    with pytest.raises(AccessDenied):
+        build_report("trips_report", tables, JobParams(scope_override=Scope.technical()))
+
+
+def test_ranges_are_served_whole(spark, sf001):
+    """Neither a long range nor a missing one leaves trips out."""
+    trips = Tables(spark, sf001)["trips"].count()
+    season = JobParams(start=dt.datetime(2025, 11, 1, tzinfo=UTC), end=dt.datetime(2026, 4, 1, tzinfo=UTC))
+    assert jobs.time_range_filter(spark, sf001, season).count() == trips
+    assert jobs.time_range_filter(spark, sf001, JobParams()).count() == trips
+
+
+def test_entity_filter_needs_a_filter(spark, sf001):
+    with pytest.raises(ValueError):
+        entity_filter(Tables(spark, sf001))
+
+
+def test_results_of_earlier_runs_stay_readable(spark, sf001):
+    first = jobs.volume_events_dedup(spark, sf001)
+    jobs.volume_events_dedup(spark, sf001)
+    assert first.count() > 0
+    city = jobs.performance_report(spark, sf001, JobParams())
+    jobs.performance_report(spark, sf001, JobParams(role="KGU_ZKH_ADMIN", org_id=AGENCY))
+    assert city.count() > 0
 
 
 def test_range_normalization_rules():
@@ -52,7 +79,8 @@ def test_range_normalization_rules():
     assert normalize_range(None, None, as_of) == TimeRange(as_of - dt.timedelta(days=7), as_of)
     assert normalize_range(as_of + dt.timedelta(days=1), as_of, as_of).start == as_of - dt.timedelta(hours=24)
     long = normalize_range(dt.datetime(2025, 1, 1, tzinfo=UTC), as_of, as_of)
-    assert long.start == as_of - dt.timedelta(days=90)
+    assert long.start == dt.datetime(2025, 1, 1, tzinfo=UTC)
+    assert normalize_range(long.start, as_of, as_of, max_days=90).start == as_of - dt.timedelta(days=90)
     assert normalize_grain("quarter") == "day" and normalize_grain("week") == "week"
 
 
