@@ -44,6 +44,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("commit_id", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("watermark", T.TimestampType()),
+    T.StructField("query_id", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -109,15 +110,21 @@ class RollupStore:
             return None
         return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=min(r["w"] for r in marks))
 
+    def last_batch(self, table: str, query_id: str) -> int | None:
+        """The latest micro-batch of a streaming query that ``table`` holds; None before its first.
+
+        Every query numbers its batches from 0, so the number alone says nothing.
+        """
+        return (self.manifest().where((F.col("rollup") == table) & (F.col("query_id") == query_id))
+                .agg(F.max("batch_id")).first()[0])
+
     def commit(self, entries: list[tuple], watermark: dt.datetime | None = None,
-                batch_id: int | None = None) -> None:
+               query_id: str | None = None, batch_id: int | None = None) -> None:
         """Append one manifest file: the atomic commit point of a run."""
         commit_id = uuid.uuid4().hex
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(rollup, day, version, commit_id, now, watermark, batch_id)
-                for rollup, day, version in entries]
-        if not rows:
-            rows = [("", None, None, commit_id, now, watermark, batch_id)]
+        rows = [(rollup, day, version, commit_id, now, watermark, query_id, batch_id)
+                for rollup, day, version in entries or [("", None, None)]]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_manifest"))
 
@@ -130,23 +137,6 @@ class RollupStore:
             live.setdefault(r["rollup"], []).append((r["day"], r["version"]))
         return live
 
-    def snapshot(self) -> tuple[dict[str, list[tuple[dt.date, str]]], set[int]]:
-        """The stored (day, version) pairs per table and the committed batch ids, in one read."""
-        live: dict[str, list[tuple[dt.date, str]]] = {}
-        batches: set[int] = set()
-        rows = (self.current().select("rollup", "day", "version", "batch_id")
-                .unionByName(self.manifest().where(F.col("batch_id").isNotNull())
-                             .select(F.lit(None).cast("string").alias("rollup"),
-                                     F.lit(None).cast("date").alias("day"),
-                                     F.lit(None).cast("string").alias("version"), "batch_id"))
-                .collect())
-        for r in rows:
-            if r["version"] is not None:
-                live.setdefault(r["rollup"], []).append((r["day"], r["version"]))
-            if r["batch_id"] is not None:
-                batches.add(r["batch_id"])
-        return live, batches
-
     def read(self, rollup: str, schema: T.StructType | None = None,
              days: list[dt.date] | None = None,
              live: dict[str, list[tuple[dt.date, str]]] | None = None) -> DataFrame:
@@ -226,7 +216,7 @@ class RollupStore:
         return self.summary()
 
     def refresh_days(self, tables: Tables, days: list[dt.date], watermark: dt.datetime | None = None,
-                     batch_id: int | None = None) -> DataFrame:
+                     ) -> DataFrame:
         """Recompute the given days of every rollup from current trips and tickets.
 
         Other days are untouched; a day whose recomputation is empty is
@@ -244,7 +234,7 @@ class RollupStore:
                 version, written = self._write_days(rollup, ROLLUPS[rollup](tables, trips))
                 entries += [(rollup, day, version) for day in written]
                 entries += [(rollup, day, None) for day in set(days) - set(written)]
-        self.commit(entries, watermark=watermark, batch_id=batch_id)
+        self.commit(entries, watermark=watermark)
         return self.summary(days=days)
 
     def incremental_update(self, tables: Tables) -> DataFrame:

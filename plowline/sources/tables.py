@@ -93,6 +93,11 @@ class Tables(Mapping[str, DataFrame]):
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
         return cls(spark, None, frames)
 
+    def reopened(self) -> Tables:
+        """The same tables with their files listed anew, so that rows added since are read too."""
+        given = {name: df for name, df in self._frames.items() if self._present[name] and name not in self._raw}
+        return Tables(self.spark, self.folder, given)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise KeyError(name)

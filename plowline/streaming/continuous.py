@@ -10,19 +10,20 @@ land in stored tables that survive restarts:
   batch id with the data, so a replayed batch is skipped and no row is dropped
   for lateness however late it arrives.
 * ``lpr_reads_dedup_stream`` writes the earliest-received copy of every plate
-  read once: each micro-batch is checked against the reads already written
-  within the redelivery horizon, which is the only state it needs.
-* ``camera_hourly_reads_stream`` drops repeated deliveries with
-  ``dropDuplicatesWithinWatermark`` and adds each micro-batch's hourly counts
-  into the stored table.
+  read once.  Copies of a read name the same moment of detection, so each
+  micro-batch is checked against the written reads of its own days, which finds
+  a copy however late it comes.
+* ``camera_hourly_reads_stream`` writes the reads in the same way and adds those
+  that are new to the stored hourly counts.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -50,104 +51,114 @@ CAMERA_HOURLY_SCHEMA = T.StructType([
     T.StructField("reads", T.LongType()),
 ])
 
-# Repeated deliveries of a plate read arrive at most this long after the first one.
-REDELIVERY_HORIZON_MS = 4 * 24 * 3600 * 1000
-# Reads may be received this long after they were taken.
-READ_LATENESS = "5 days"
+# Takes the rows of a micro-batch, the id of its query and the number of the batch.
+ApplyBatch = Callable[[DataFrame, str, int], None]
 
 
-def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream_writer.option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, apply: ApplyBatch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``apply``.
+
+    The id of a query stays the same when it is started again from its checkpoint.
+    """
+    query_id: Future[str] = Future()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, query_id.result(), number))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
 def trip_daily_stream(trips: DataFrame, tables: Tables, store: RollupStore, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep the stored ``trip_daily`` rollup current from a stream of trips.
 
-    Each micro-batch is joined to the current tickets and rolled up; its rows
-    are added to the stored rows of the same days and keys.
+    Each micro-batch is joined to the tickets stored by then and rolled up; its
+    rows are added to the stored rows of the same days and keys.
     """
     schema = trip_daily(Tables(tables.spark, None)).schema
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = trip_daily(tables, batch)
-        merge_into(store, "trip_daily", schema, rows, TRIP_DAILY_KEYS, "bucket", batch_id,
+    def merge(batch: DataFrame, query_id: str, batch_id: int) -> None:
+        rows = trip_daily(tables.reopened(), batch)
+        merge_into(store, "trip_daily", schema, rows, TRIP_DAILY_KEYS, "bucket", query_id, batch_id,
                    {"total_trips": "sum", "total_volume_m3": "volume", "violation_count": "sum"})
 
-    return _start(trips.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start(trips, merge, checkpoint, available_now)
 
 
 def violation_hourly_stream(trips: DataFrame, store: RollupStore, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
     """Keep hourly violation counts by type current from a stream of trips (late rows included)."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, query_id: str, batch_id: int) -> None:
         rows = (batch.where(is_violation("status"))
                 .groupBy(F.date_trunc("hour", "entry_at").alias("hour"),
                          F.col("status").alias("violation_type"))
                 .agg(F.count(F.lit(1)).alias("violations")))
         merge_into(store, "violation_hourly", VIOLATION_HOURLY_SCHEMA, rows, ["hour", "violation_type"],
-                   "hour", batch_id, {"violations": "sum"})
+                   "hour", query_id, batch_id, {"violations": "sum"})
 
-    return _start(trips.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start(trips, merge, checkpoint, available_now)
 
 
-def lpr_reads_dedup_stream(reads: DataFrame, output: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Append each plate read once (its earliest-received copy) to a Parquet table at ``output``.
-
-    Per micro-batch: the earliest copy of each id within the batch, minus the
-    ids already written by earlier batches.  Repeated deliveries arrive within
-    the redelivery horizon of the first copy, so only output partitions
-    received within that horizon are consulted; the output is partitioned by
-    day received and batch id.  A replayed batch overwrites its own partitions
-    (dynamic partition overwrite) and never matches itself, so each read is
-    written exactly once.
+def _written_reads(spark: SparkSession, output: str) -> DataFrame:
+    """The reads under ``output`` with the day and the micro-batch that name their folders."""
+    schema = T.StructType([*SCHEMAS["lpr_events"].fields, T.StructField("detected_date", T.DateType()),
+                           T.StructField("batch", T.StringType())])
+    try:
+        return spark.read.schema(schema).parquet(output)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _append_new_reads(reads: DataFrame, output: str, batch: str) -> DataFrame:
+    """Write the earliest copy of each read that no other batch has written; return what was written.
+
+    Only the written reads of the days that occur in ``reads`` are looked
+    through.  A replayed batch overwrites its own folders and never matches
+    itself, so each read is written exactly once.
     """
-    schema = SCHEMAS["lpr_events"]
     spark = reads.sparkSession
+    day = F.to_date("detected_at")
+    days = [r["day"] for r in reads.select(day.alias("day")).distinct().collect()]
+    same_days = F.col("detected_date").isin([d for d in days if d is not None]) | F.col("detected_date").isNull()
+    seen = _written_reads(spark, output).where(same_days & (F.col("batch") != batch)).select("id")
+    (earliest_copies(reads).join(seen, "id", "left_anti")
+     .select(*SCHEMAS["lpr_events"].fieldNames(), day.alias("detected_date"), F.lit(batch).alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("detected_date", "batch").parquet(output))
+    return _written_reads(spark, output).where(same_days & (F.col("batch") == batch))
+
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_copies(batch)
-        bounds = first.agg(F.min("created_at").alias("lo")).first()
-        if bounds["lo"] is None:
-            return
-        horizon_start = (bounds["lo"] - dt.timedelta(milliseconds=REDELIVERY_HORIZON_MS)).date()
-        fresh = first
-        try:
-            seen = (spark.read.parquet(output)
-                    .where((F.col("received_date") >= F.lit(horizon_start))
-                           & (F.col("batch_id") != F.lit(batch_id)))
-                    .select(F.col("id").alias("seen_id")))
-            fresh = first.join(seen, first["id"] == seen["seen_id"], "left_anti")
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        (fresh.select(*schema.fieldNames())
-         .withColumn("received_date", F.to_date("created_at"))
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("received_date", "batch_id").parquet(output))
-
-    return _start(reads.writeStream.foreachBatch(append_new), checkpoint, available_now)
-
-
-def read_deduplicated(spark, output: str) -> DataFrame:
+def lpr_reads_dedup_stream(reads: DataFrame, output: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Append each plate read once (its earliest-received copy) to a Parquet table at ``output``."""
+
+    def append(batch: DataFrame, query_id: str, batch_id: int) -> None:
+        _append_new_reads(batch, output, f"{query_id}-{batch_id}")
+
+    return _start(reads, append, checkpoint, available_now)
+
+
+def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
     """The reads written by :func:`lpr_reads_dedup_stream` (without its partition columns)."""
-    return spark.read.parquet(output).select(*SCHEMAS["lpr_events"].fieldNames())
+    return _written_reads(spark, output).select(*SCHEMAS["lpr_events"].fieldNames())
 
 
 def camera_hourly_reads_stream(reads: DataFrame, store: RollupStore, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Keep distinct plate reads per camera and hour current, counting repeated deliveries once."""
-    once = reads.withWatermark("detected_at", READ_LATENESS).dropDuplicatesWithinWatermark(["id"])
+    """Keep distinct plate reads per camera and hour current, counting repeated deliveries once.
+
+    The reads counted so far are kept in the store's folder ``counted_reads``.
+    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy("camera_id", F.date_trunc("hour", "detected_at").alias("hour")).agg(
+    def merge(batch: DataFrame, query_id: str, batch_id: int) -> None:
+        new = _append_new_reads(batch, f"{store.root}/counted_reads", f"{query_id}-{batch_id}")
+        rows = new.groupBy("camera_id", F.date_trunc("hour", "detected_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("reads"))
         merge_into(store, "camera_hourly_reads", CAMERA_HOURLY_SCHEMA, rows, ["camera_id", "hour"],
-                   "hour", batch_id, {"reads": "sum"})
+                   "hour", query_id, batch_id, {"reads": "sum"})
 
-    return _start(once.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _start(reads, merge, checkpoint, available_now)
