@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from plowline.llm.words import mix
 
 #: Keys that a task sorts at a time.
-CHUNK_KEYS = 1_500_000
+CHUNK_KEYS = 400_000
 _SCHEMA = "part int, keys binary, rows binary, places binary, docs binary, owners binary"
 
 #: From record batches to (keys, the row each is in, a number to return for each, owner of each row, id of each row).
@@ -52,7 +52,8 @@ def shared_places(frame: DataFrame, entries: Entries) -> DataFrame:
 
     def send(chunk: list[tuple[np.ndarray, ...]], number: int) -> Iterator[pa.RecordBatch]:
         base = np.cumsum([0, *(len(docs) for *_, docs in chunk)])
-        keys = np.concatenate([entry[0] for entry in chunk])
+        # Keys chosen as the smallest of several hashes are mostly small; mixed, they fill all partitions alike.
+        keys = mix(np.concatenate([entry[0] for entry in chunk]))
         order = np.argsort(keys)
         keys = keys[order]
         rows = np.concatenate([entry[1] + start for entry, start in zip(chunk, base, strict=False)])[order]
