@@ -11,6 +11,10 @@ with a smaller id.  All such strings are found:
    it stands for is cut out; equal stretches count once, with their smallest id.
 4. The stretches of one anchor meet in one task.  A suffix array over them
    brings equal strings together, and the smallest id among them decides.
+
+The edges of a passage found in very many texts differ in most of them, so its
+outer anchors have too many stretches for one task.  There each string is a
+stretch of its own, and its hash takes the anchor's place.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql.types import StringType
 
 from plowline.llm.shared_keys import shared_places
 from plowline.llm.suffix_array import common_prefixes, suffix_array
-from plowline.llm.words import Texts, blocks, mix
+from plowline.llm.words import KnownHashes, Texts, blocks, mix
 from plowline.sources.shared_folder import free_shuffles, kept
 
 LENGTH = 50
@@ -35,6 +39,10 @@ PIECE = 24
 _REACH = LENGTH - PIECE + 1
 #: Bytes of stretches that one suffix array is made for.
 SORTED_BYTES = 1 << 20
+#: An anchor with about so many different stretches is crowded: its strings are dealt out one by one.
+CROWDED = 20_000
+#: One in so many documents is looked at to find crowded anchors; the result is the same for any choice of them.
+SAMPLED = 64
 
 
 def _sliding(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -77,10 +85,24 @@ def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
         yield pieces[at], rows, at - texts.offsets[rows], owners, part.column("doc_id").to_numpy()
 
 
-def _stretches(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each shared anchor of a text: its hash, and the stretch of the strings it stands for."""
+def _single_strings(
+    crowded: np.ndarray, rows: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Index, row, start and end of each stretch, with those marked ``crowded`` cut into their strings."""
+    pieces = np.where(crowded, end - first - LENGTH + 1, 1)
+    index = np.repeat(np.arange(len(first)), pieces)
+    start = first[index] + np.arange(len(index)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    return index, rows[index], start, np.where(crowded[index], start + LENGTH, end[index])
+
+
+def _stretches(with_text: bool, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each shared anchor of a text: its hash, and the stretch of the strings it stands for.
+
+    For the anchors in ``crowded``, each string is a stretch, with its own hash as anchor.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownHashes(crowded)
         for part, texts in blocks(batches):
             pieces, smallest, _ = _anchors(texts)
             places = part.column("places")
@@ -91,24 +113,28 @@ def _stretches(with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             stands = padded[at[:, None] + np.arange(_REACH)] == pieces[at][:, None]
             first = at - _REACH + 1 + np.argmax(stands, axis=1)
             end = at + 1 - np.argmax(stands[:, ::-1], axis=1) + LENGTH - 1
+            single = np.zeros(len(at), bool)
+            single[known.find(pieces[at])[0]] = True
+            index, rows, first, end = _single_strings(single, rows, first, end)
             stretch = texts.hashes(first, end)
+            anchor = np.where(single[index], stretch, pieces[at[index]])
             docs = part.column("doc_id").to_numpy()[rows]
             if with_text:
                 # Equal stretches of a block leave as one row, so a passage found everywhere makes few rows.
-                _, one, place = np.unique(mix(stretch) ^ pieces[at], return_index=True, return_inverse=True)
+                _, one, place = np.unique(mix(stretch) ^ anchor, return_index=True, return_inverse=True)
                 low, high = np.full(len(one), np.iinfo(np.int64).max), np.full(len(one), np.iinfo(np.int64).min)
                 np.minimum.at(low, place, docs)
                 np.maximum.at(high, place, docs)
                 raw = texts.data.tobytes()
                 cut_out = [raw[a:b] for a, b in zip(first[one].tolist(), end[one].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pieces[at[one]].view(np.int64)), pa.array(stretch[one].view(np.int64)),
+                    [pa.array(anchor[one].view(np.int64)), pa.array(stretch[one].view(np.int64)),
                      pa.array(low), pa.array(high), pa.array(cut_out, pa.binary())],
                     names=["anchor", "stretch", "low", "high", "bytes"],
                 )
             else:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs), pa.array(pieces[at].view(np.int64)), pa.array(stretch.view(np.int64)),
+                    [pa.array(docs), pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64)),
                      pa.array(first - texts.offsets[rows])],
                     names=["doc_id", "anchor", "stretch", "start"],
                 )
@@ -185,18 +211,33 @@ def _shared_anchors(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return kept(shared_places(docs, _anchor_keys).join(copies, "doc_id", "left_anti"))
 
 
-def _shared_parts(docs: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Parts (``from``, ``to``) of stretches, with the ``first`` document that has their strings."""
+def _crowded_anchors(docs: DataFrame, anchors: DataFrame) -> np.ndarray:
+    """Anchors with about ``CROWDED`` different stretches or more, judged by a sample of the documents."""
+    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0
+    found = docs.where(sampled).join(anchors.where(sampled), "doc_id").mapInArrow(
+        _stretches(False, np.zeros(0, np.uint64)), "doc_id long, anchor long, stretch long, start long"
+    )
+    sizes = found.select("anchor", "stretch").distinct().groupBy("anchor").count()
+    crowded = sizes.where(F.col("count") * SAMPLED >= CROWDED).select("anchor").toPandas()
+    return crowded["anchor"].to_numpy(np.int64).view(np.uint64)
+
+
+def _different_stretches(docs: DataFrame, anchors: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """Each stretch once, with the lowest and highest id of its documents."""
     # All stretches of an anchor go to one task, which is also where equal ones are put together.
-    stretches = (
+    return (
         docs.join(anchors, "doc_id").mapInArrow(
-            _stretches(True), "anchor long, stretch long, low long, high long, bytes binary"
+            _stretches(True, crowded), "anchor long, stretch long, low long, high long, bytes binary"
         )
         .repartition("anchor").groupBy("anchor", "stretch")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("bytes").alias("bytes"))
     )
+
+
+def _shared_parts(docs: DataFrame, anchors: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """Parts (``from``, ``to``) of stretches, with the ``first`` document that has their strings."""
     return kept(
-        stretches.sortWithinPartitions("anchor")
+        _different_stretches(docs, anchors, crowded).sortWithinPartitions("anchor")
         .mapInArrow(_settle, "anchor long, stretch long, `from` long, `to` long, first long")
     )
 
@@ -215,10 +256,13 @@ def repeated_spans(docs: DataFrame, digests: DataFrame | None = None) -> DataFra
     copies = kept(digests.join(first, "digest").where("doc_id > first").select("doc_id", "n_bytes").distinct())
     anchors = _shared_anchors(docs, copies.select("doc_id"))
     free_shuffles(docs.sparkSession)
-    parts = _shared_parts(docs, anchors)
+    crowded = _crowded_anchors(docs, anchors)
+    parts = _shared_parts(docs, anchors, crowded)
     free_shuffles(docs.sparkSession)
     spans = (
-        docs.join(anchors, "doc_id").mapInArrow(_stretches(False), "doc_id long, anchor long, stretch long, start long")
+        docs.join(anchors, "doc_id").mapInArrow(
+            _stretches(False, crowded), "doc_id long, anchor long, stretch long, start long"
+        )
         .join(parts, ["anchor", "stretch"])
         .where("first < doc_id").selectExpr("doc_id", "start + `from` AS begin", "start + `to` AS end")
     )

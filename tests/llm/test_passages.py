@@ -54,6 +54,22 @@ def test_removed_bytes_equal_those_of_a_plain_search(documents, by_id, odd_texts
     assert sum(removed > 0 for _, removed, *_ in found.values()) > 30
 
 
+def test_a_passage_of_every_text_is_dealt_out_by_string(documents, by_id, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED", 20)
+    monkeypatch.setattr(passages, "SAMPLED", 1)
+    chance = random.Random(5)
+    letters = lambda size: "".join(chance.choices("abcdefgh", k=size))
+    # Made-up texts: one passage with other letters around it each time, some of them alike for a while.
+    passage, edges = letters(120), [letters(30) for _ in range(6)]
+    texts = [letters(40) + chance.choice(edges)[chance.randrange(30) :] + passage + letters(60) for _ in range(150)]
+    docs = documents(texts)
+    anchors = passages._shared_anchors(docs, docs.select("doc_id").limit(0))
+    crowded = passages._crowded_anchors(docs, anchors)
+    sizes = passages._different_stretches(docs, anchors, crowded).groupBy("anchor").count()
+    assert len(crowded) and sizes.agg({"count": "max"}).first()[0] < 20
+    assert {number: tuple(row)[1:] for number, row in by_id(removal_digests(docs)).items()} == plain(texts)
+
+
 def test_texts_stay_whole_characters_and_rows_stay(documents):
     # The first byte of ñ continues the pattern of é, so only its second byte would stay.
     passage = "é" * 40
