@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plowline.llm import (
-    decontamination, license_scan, mixing, near_duplicates, passages, quality_rules, suffix_tree, token_counts,
-    toxicity, url_filter, word_counts,
+    decontamination, license_scan, long_contexts, mixing, near_duplicates, passages, quality_rules, suffix_tree,
+    token_counts, toxicity, url_filter, word_counts,
 )
+from plowline.sources.shared_folder import free_shuffles
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
@@ -105,8 +106,10 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("trains"))
     tree = suffix_tree.fit_suffix_tree(docs.where("trains"))
-    scores = suffix_tree.score_texts(docs, tree)
-    return word_counts.word_familiarity(docs).join(scores, "doc_id").select(
+    familiarity = word_counts.word_familiarity(docs)
+    free_shuffles(spark)
+    scores = long_contexts.score_texts(docs, tree)
+    return familiarity.join(scores, "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
         F.col("word_score").alias("base_score"), "score",
     )

@@ -60,8 +60,8 @@ class SuffixTree:
     contexts: list[np.ndarray]
     chances: np.ndarray
 
-    def scorer(self):
-        """A function from texts to their log10 probabilities."""
+    def _lookup(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row of predictions for each four symbols, log10 of all predictions, and of each byte's share of its symbol."""
         state = np.zeros(1 << (_BITS * DEPTH), np.int32)
         row = 1
         for length, contexts in enumerate(self.contexts, 1):
@@ -70,6 +70,21 @@ class SuffixTree:
         logs, rare = np.log10(self.chances).astype(np.float32).ravel(), np.where(
             self.symbols == RARE, np.log10(np.maximum(self.rare, 1e-12)), 0.0
         )
+        return state, logs, rare
+
+    def gram_logs(self, grams: np.ndarray, end: int) -> np.ndarray:
+        """The log10 chance of each number's lowest byte after the bytes above it; ``end`` is the byte for a text's ends."""
+        state, logs, rare = self._lookup()
+        symbols = self.symbols.copy()
+        symbols[end], rare[end] = 0, 0.0
+        codes = np.zeros(len(grams), np.uint32)
+        for back in range(DEPTH + 1):
+            codes |= symbols[(grams >> np.uint64(8 * back)) & np.uint64(255)] << np.uint32(_BITS * back)
+        return logs[state[codes >> np.uint32(_BITS)] * SYMBOLS + (codes & np.uint32(RARE))] + rare[grams & np.uint64(255)]
+
+    def scorer(self):
+        """A function from texts to their log10 probabilities."""
+        state, logs, rare = self._lookup()
 
         def score(texts: Texts) -> np.ndarray:
             texts = texts.lowered()
@@ -158,14 +173,3 @@ def _grow(symbols: np.ndarray, rare: np.ndarray, tables: list[pd.DataFrame]) ->
         state[contexts] = np.arange(rows, rows + len(contexts))
         shorter, rows = state, rows + len(contexts)
     return SuffixTree(symbols, rare, kept_contexts, np.concatenate(chances))
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``doc_id`` and ``score``, the tree's log10 probability of each whole text and its end."""
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = tree.scorer()
-        for part, texts in blocks(batches):
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score(texts))], names=["doc_id", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(rate, "doc_id long, score double")

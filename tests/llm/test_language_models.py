@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plowline.llm import word_counts
+from plowline.llm.long_contexts import score_texts
 from plowline.llm.suffix_tree import fit_suffix_tree
 from plowline.llm.words import Texts
 from plowline.llm.word_counts import word_familiarity
@@ -75,3 +76,17 @@ def test_empty_tables(documents):
     docs = documents(["a"]).withColumn("trains", F.lit(True)).limit(0)
     assert word_familiarity(docs).count() == 0
     assert fit_suffix_tree(docs).scorer()(Texts(pa.array(["a"]))) < 0
+
+
+def test_contexts_of_a_small_share_are_learned(documents, by_id, odd_texts):
+    chance = random.Random(4)
+    letters = lambda size: "".join(chance.choices("abcdefghijklmnop", k=size))
+    # Made-up texts: after "rstuv" comes the letter before it, six bytes back, which four bytes do not tell.
+    texts = [letters(3000) + "".join(letters(9) + first + "rstuv" + first for first in "xyz" * 8) for _ in range(60)]
+    docs = documents(texts + odd_texts).withColumn("trains", F.col("doc_id") % 6 != 0)
+    tree = fit_suffix_tree(docs.where("trains"))
+    rows = by_id(score_texts(docs, tree))
+    assert len(rows) == len(texts + odd_texts) and all(row.score < 0 for row in rows.values())
+    short = tree.scorer()(Texts(pa.array(texts)))
+    # Each of 24 letters was one of three before and is all but certain now.
+    assert all(rows[number].score > short[number] + 24 * math.log10(3) * 0.7 for number in range(0, 60, 6))
