@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from plowline import jobs
 from plowline.operators import (
-    contracts, dashboard, hierarchy, integrity, multi_scope, performance, profiles, rollups,
-    sessions, telemetry, trips, violations,
+    contracts, dashboard, gate_events, hierarchy, integrity, multi_scope, occupancy, performance, profiles,
+    rollups, sessions, statements, telemetry, trips, violations,
 )
 from plowline.plans import filters, scope
 from plowline.plans.reports import REPORT_NAMES
@@ -110,6 +110,19 @@ REPORTS: dict[str, Report] = {
     "vehicle_plate_register_match": Report(
         jobs.vehicle_plate_register_match, integrity.VEHICLE_PLATE_REGISTER_MATCH_SQL),
     "camera_direction_balance": Report(jobs.camera_direction_balance, integrity.CAMERA_DIRECTION_BALANCE_SQL),
+    "site_occupancy_peaks": Report(jobs.site_occupancy_peaks, occupancy.SITE_OCCUPANCY_PEAKS_SQL),
+    "vehicle_overlapping_trips": Report(jobs.vehicle_overlapping_trips, occupancy.VEHICLE_OVERLAPPING_TRIPS_SQL),
+    "unrecorded_hauls": Report(jobs.unrecorded_hauls, gate_events.UNRECORDED_HAULS_SQL),
+    "measured_load_trucks": Report(jobs.measured_load_trucks, gate_events.MEASURED_LOAD_TRUCKS_SQL),
+    "hauls_from_sensors": Report(jobs.hauls_from_sensors, gate_events.HAULS_FROM_SENSORS_SQL),
+    "photo_cleanup_list": Report(jobs.photo_cleanup_list, gate_events.PHOTO_CLEANUP_LIST_SQL),
+    "haulage_statement": Report(jobs.haulage_statement, statements.HAULAGE_STATEMENT_SQL),
+    "volume_sensor_drift": Report(jobs.volume_sensor_drift, statements.VOLUME_SENSOR_DRIFT_SQL),
+    "trips_quarantine": Report(jobs.trips_quarantine, statements.TRIPS_QUARANTINE_SQL),
+    "contract_burnup_by_agency": Report(jobs.contract_burnup_by_agency, contracts.CONTRACT_BURNUP_BY_AGENCY_SQL),
+    "org_daily_scorecard": Report(jobs.org_daily_scorecard, multi_scope.ORG_DAILY_SCORECARD_SQL),
+    "area_crews_by_period": Report(jobs.area_crews_by_period),
+    "report_export_json": Report(jobs.report_export_json),
     "rollup_materialize": Report(jobs.rollup_materialize, rollup_store.ROLLUP_MATERIALIZE_SQL),
     "rollup_refresh_days": Report(jobs.rollup_refresh_days, rollup_store.ROLLUP_REFRESH_DAYS_SQL, True),
     "rollup_incremental_update": Report(jobs.rollup_incremental_update),

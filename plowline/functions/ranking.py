@@ -49,11 +49,11 @@ def disc_rank(n: Column, q: float) -> Column:
 
 
 def percentile_disc(df: DataFrame, keys: list[str], value: str, q: float,
-                    bucket_width: int = 1_000_000) -> DataFrame:
-    """Exact discrete percentile of an integer column per group.
+                    bucket_width: float = 1_000_000) -> DataFrame:
+    """Exact discrete percentile of a numeric column per group.
 
     Returns ``keys..., n, total, <value>``: the group's row count, the exact
-    sum of its values (a DECIMAL(38, 0)), and the value at rank ``ceil(q * n)``
+    sum of its values (a DECIMAL(38, 0); of use for integers only), and the value at rank ``ceil(q * n)``
     of its ascending values (an occurring value, not interpolated).
 
     Spark's ``percentile_disc`` keeps every distinct value of a group in one
@@ -71,7 +71,7 @@ def percentile_disc(df: DataFrame, keys: list[str], value: str, q: float,
     """
     bucket = F.floor(F.col(value) / F.lit(bucket_width)).cast("long")
     hist = df.groupBy(*keys, bucket.alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.sum(F.col(value).cast("decimal(38,0)")).alias("_s"))
+        F.count(F.lit(1)).alias("_c"), F.sum(F.col(value).try_cast("decimal(38,0)")).alias("_s"))
     by_group = Window.partitionBy(*keys)
     cum = F.sum("_c").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
     located = (

@@ -15,19 +15,21 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plowline.functions.time import TimeRange
 from plowline.operators import (
-    contracts, dashboard, hierarchy, integrity, multi_scope, performance, profiles, rollups,
-    sessions, telemetry, trips, violations,
+    contracts, dashboard, gate_events, hierarchy, integrity, multi_scope, occupancy, performance, profiles,
+    rollups, sessions, statements, telemetry, trips, violations,
 )
 from plowline.plans import filters
 from plowline.plans import scope as scopes
 from plowline.plans.params import JobParams
 from plowline.plans.scope import Scope
 from plowline.plans.reports import build_report
+from plowline.sources.checked_trips import quarantined_trips, store_checked_trips
 from plowline.sources.events import lpr_events_dedup as _lpr_dedup
-from plowline.sources.export import write_report
+from plowline.sources.export import read_rows_json, write_report, write_rows_json
 from plowline.sources.rollup_store import RollupStore, store_root
 from plowline.sources.events import volume_events_dedup as _volume_dedup
 from plowline.sources.tables import Tables, load_tables
@@ -343,6 +345,23 @@ def contract_volume_burnup(spark, tables_dir, params=None):
     return contracts.contract_volume_burnup(rollups.contract_daily(ctx.tables), ctx.tables)
 
 
+def contract_burnup_by_agency(spark, tables_dir, params=None):
+    ctx = context(spark, tables_dir, params)
+    return contracts.contract_burnup_by_agency(rollups.contract_daily(ctx.tables), ctx.tables)
+
+
+def haulage_statement(spark, tables_dir, params=None):
+    return statements.haulage_statement(context(spark, tables_dir, params).tables)
+
+
+def trips_quarantine(spark, tables_dir, params=None):
+    """Store clean trips and quarantined ones as two tables; the quarantined ones with their reasons."""
+    ctx = context(spark, tables_dir, params)
+    store = RollupStore(spark, store_root(spark, tables_dir, "checked"))
+    store_checked_trips(store, statements.trip_faults(ctx.tables))
+    return quarantined_trips(store).select(F.col("id").alias("trip_id"), "reasons")
+
+
 def ticket_progress(spark, tables_dir, params=None):
     return contracts.ticket_progress(context(spark, tables_dir, params).tables)
 
@@ -376,6 +395,21 @@ def camera_outage_gaps(spark, tables_dir, params=None):
     return telemetry.camera_outage_gaps(context(spark, tables_dir, params).tables)
 
 
+def site_occupancy_peaks(spark, tables_dir, params=None):
+    return occupancy.site_occupancy_peaks(context(spark, tables_dir, params).tables)
+
+
+def volume_sensor_drift(spark, tables_dir, params=None):
+    return statements.volume_sensor_drift(context(spark, tables_dir, params).tables)
+
+
+def photo_cleanup_list(spark, tables_dir, params=None):
+    """Photos that may be deleted; by default as of the latest event received."""
+    ctx = context(spark, tables_dir, params)
+    as_of = ctx.params.as_of or gate_events.latest_received(ctx.tables)
+    return gate_events.photo_cleanup_list(ctx.tables, as_of)
+
+
 # --- several scopes at once ----------------------------------------------------------------------
 
 def contractor_performance_all_kgus(spark, tables_dir, params=None):
@@ -468,6 +502,22 @@ def vehicle_plate_register_match(spark, tables_dir, params=None):
     return integrity.vehicle_plate_register_match(context(spark, tables_dir, params).tables)
 
 
+def vehicle_overlapping_trips(spark, tables_dir, params=None):
+    return occupancy.vehicle_overlapping_trips(context(spark, tables_dir, params).tables)
+
+
+def measured_load_trucks(spark, tables_dir, params=None):
+    return gate_events.measured_load_trucks(context(spark, tables_dir, params).tables)
+
+
+def unrecorded_hauls(spark, tables_dir, params=None):
+    return gate_events.unrecorded_hauls(context(spark, tables_dir, params).tables)
+
+
+def hauls_from_sensors(spark, tables_dir, params=None):
+    return gate_events.hauls_from_sensors(context(spark, tables_dir, params).tables)
+
+
 # --- stored rollups --------------------------------------------------------------------------
 
 def _store(ctx: JobContext, tables_dir: str) -> RollupStore:
@@ -494,6 +544,25 @@ def rollup_incremental_update(spark, tables_dir, params=None):
     return _store(ctx, tables_dir).incremental_update(ctx.tables)
 
 
+def org_daily_scorecard(spark, tables_dir, params=None):
+    """Daily scorecards of the city and every organization, from the stored rollups, kept as a table."""
+    ctx = context(spark, tables_dir, params)
+    store = _store(ctx, tables_dir)
+    store.bring_up_to_date(ctx.tables)
+    live = store.live_days()
+    rows = multi_scope.org_daily_scorecard(store.read("trip_daily", live=live), store.read("violation_daily", live=live),
+                                           ctx.tables["organizations"])
+    return _stored_table(spark, tables_dir, "org_daily_scorecard", rows)
+
+
+def area_crews_by_period(spark, tables_dir, params=None):
+    """Distinct crews per area and day, week and month, merged from the stored daily summaries."""
+    ctx = context(spark, tables_dir, params)
+    store = _store(ctx, tables_dir)
+    store.bring_up_to_date(ctx.tables)
+    return rollups.area_crews_by_period(store.read("area_crews"))
+
+
 # --- reports ------------------------------------------------------------------------------------
 
 def _report(name: str, spark, tables_dir, params):
@@ -513,6 +582,14 @@ def _report(name: str, spark, tables_dir, params):
         ctx.tables.fact_memo = None
 
 
+def report_export_json(spark, tables_dir, params=None):
+    """Write the trip cards a caller may see as JSON objects, one per line; each object with its trip."""
+    ctx = context(spark, tables_dir, params)
+    path = f"{store_root(spark, tables_dir, 'reports')}/trip_cards/{uuid.uuid4().hex}"
+    write_rows_json(trips.trip_card(ctx.tables, ctx.scope, _trip_ids(ctx)), path)
+    return read_rows_json(spark, path, "trip_id")
+
+
 def dashboard_report(spark, tables_dir, params=None):
     return _report("dashboard_report", spark, tables_dir, params)
 

@@ -111,24 +111,30 @@ def contract_volume_reconciliation(tables: Tables) -> DataFrame:
 
 
 def contract_volume_burnup(contract_daily_rows: DataFrame, tables: Tables) -> DataFrame:
-    """Cumulative hauled volume per contract by day against its minimum volume.
+    """Cumulative hauled volume per contract by day against its minimum volume."""
+    return _burnup(contract_daily_rows.where(F.col("contract_id").isNotNull()), tables, ["contract_id"]).drop("contractor_id")
 
-    The running sum is a window partitioned by contract over one row per
-    contract-day, so no partition holds more than one contract's days.
+
+def contract_burnup_by_agency(contract_daily_rows: DataFrame, tables: Tables) -> DataFrame:
+    """The same for each agency that issued tickets of a contract, so that agencies sharing one see their own part."""
+    rows = contract_daily_rows.where(F.col("contract_id").isNotNull()).drop("contractor_id")
+    return _burnup(rows.withColumnRenamed("created_by_org_id", "agency_id"), tables, ["contract_id", "agency_id"])
+
+
+def _burnup(rows: DataFrame, tables: Tables, keys: list[str]) -> DataFrame:
+    """Day and running volume per ``keys``.
+
+    The running sum is a window over one row per key and day, so no partition
+    holds more than one contract's days.
     """
-    per_day = (contract_daily_rows.where(F.col("contract_id").isNotNull())
-               .groupBy("contract_id", "bucket")
-               .agg(F.sum(volume_units("total_volume_m3")).alias("_units")))
-    minimum = tables["contracts"].select(F.col("id").alias("c_id"), "minimal_volume_m3")
-    days = per_day.join(minimum, per_day["contract_id"] == minimum["c_id"], "inner")
-    running = F.sum("_units").over(Window.partitionBy("contract_id").orderBy("bucket")
-                                   .rowsBetween(Window.unboundedPreceding, 0))
+    per_day = rows.groupBy(*keys, "bucket").agg(F.sum(volume_units("total_volume_m3")).alias("_units"))
+    terms = tables["contracts"].select(F.col("id").alias("c_id"), "contractor_id", "minimal_volume_m3")
+    days = per_day.join(terms, per_day["contract_id"] == terms["c_id"], "inner")
+    running = F.sum("_units").over(Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
     return days.select(
-        "contract_id", "bucket", units_to_volume(F.col("_units")).alias("day_volume_m3"),
+        *keys, "bucket", "contractor_id", units_to_volume(F.col("_units")).alias("day_volume_m3"),
         units_to_volume(running).alias("cumulative_volume_m3"), "minimal_volume_m3",
-    ).select(
-        "contract_id", "bucket", "day_volume_m3", "cumulative_volume_m3",
-        ratio(F.col("cumulative_volume_m3"), F.col("minimal_volume_m3")).alias("volume_progress"))
+    ).withColumn("volume_progress", ratio(F.col("cumulative_volume_m3"), F.col("minimal_volume_m3"))).drop("minimal_volume_m3")
 
 
 def ticket_progress(tables: Tables) -> DataFrame:
@@ -227,6 +233,25 @@ SELECT contract_id, bucket, CAST(units AS DOUBLE) / 1000000.0 AS day_volume_m3,
 FROM r
 """
 
+CONTRACT_BURNUP_BY_AGENCY_SQL = """
+WITH d AS (
+  SELECT tk.contract_id, tk.created_by_org_id AS agency_id, date_trunc('day', tr.entry_at) AS bucket,
+         coalesce(sum(CAST(round(tr.detected_volume_entry * 1000000.0) AS BIGINT)), 0) AS units
+  FROM trips tr JOIN tickets tk ON tk.id = tr.ticket_id
+  WHERE tk.contract_id IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT d.*, c.contractor_id, c.minimal_volume_m3,
+         sum(d.units) OVER (PARTITION BY d.contract_id, d.agency_id ORDER BY d.bucket) AS cum_units
+  FROM d JOIN contracts c ON c.id = d.contract_id
+)
+SELECT contract_id, agency_id, bucket, contractor_id, CAST(units AS DOUBLE) / 1000000.0 AS day_volume_m3,
+       CAST(cum_units AS DOUBLE) / 1000000.0 AS cumulative_volume_m3,
+       CASE WHEN minimal_volume_m3 > 0 THEN (CAST(cum_units AS DOUBLE) / 1000000.0) / minimal_volume_m3
+            ELSE 0.0 END AS volume_progress
+FROM r
+"""
+
 TICKET_PROGRESS_SQL = """
 SELECT tk.id AS ticket_id, tk.status, count(tr.id) AS trip_count,
        count(tr.id) FILTER (WHERE tr.exit_at IS NULL) AS open_trips,

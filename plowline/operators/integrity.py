@@ -114,25 +114,36 @@ def trip_site_mismatch(tables: Tables) -> DataFrame:
         "camera_polygon_id", "entry_at")
 
 
+def plate_register(tables: Tables) -> DataFrame:
+    """Registered plates by normalized form: how many vehicles have it, and which one if only one does."""
+    vehicles = tables["vehicles"].where(F.col("plate_number").isNotNull())
+    counted = vehicles.groupBy(normalize_plate("plate_number").alias("reg_key")).agg(
+        F.count(F.lit(1)).alias("matches"), F.min("id").alias("only_id"))
+    return counted.select("reg_key", "matches", F.when(F.col("matches") == 1, F.col("only_id")).alias("reg_vehicle"))
+
+
+def registered_reads(tables: Tables) -> DataFrame:
+    """Each plate read with a plate: the vehicles that share it, the one if it is unique, and when it was seen.
+
+    Vehicles are reduced to one row per normalized plate before the lookup, so
+    the join never multiplies reads.
+    """
+    reads = earliest_copies(tables["lpr_events"]).where(F.col("plate_number").isNotNull()).select(
+        F.col("id").alias("event_id"), "camera_id", "plate_number", "detected_at",
+        normalize_plate("plate_number").alias("plate_key"))
+    register = plate_register(tables)
+    return reads.join(register, reads["plate_key"] == register["reg_key"], "left").select(
+        "event_id", "camera_id", "plate_number", F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
+        F.col("reg_vehicle").alias("vehicle_id"), "detected_at")
+
+
 def vehicle_plate_register_match(tables: Tables) -> DataFrame:
     """Link each plate read to registered vehicles by normalized plate.
 
     ``matches`` is the number of vehicles sharing the read's normalized plate;
-    ``vehicle_id`` is set only when exactly one does.  Vehicles are reduced to
-    one row per normalized plate before the lookup, so the join never
-    multiplies reads.
+    ``vehicle_id`` is set only when exactly one does.
     """
-    reads = earliest_copies(tables["lpr_events"]).where(F.col("plate_number").isNotNull()).select(
-        F.col("id").alias("event_id"), "camera_id", "plate_number",
-        normalize_plate("plate_number").alias("plate_key"))
-    register = (tables["vehicles"].where(F.col("plate_number").isNotNull())
-                .groupBy(normalize_plate("plate_number").alias("reg_key"))
-                .agg(F.count(F.lit(1)).alias("matches"), F.min("id").alias("only_id")))
-    joined = reads.join(register, reads["plate_key"] == register["reg_key"], "left")
-    matches = F.coalesce(F.col("matches"), F.lit(0)).cast("long")
-    return joined.select(
-        "event_id", "camera_id", "plate_number", matches.alias("matches"),
-        F.when(matches == 1, F.col("only_id")).alias("vehicle_id"))
+    return registered_reads(tables).drop("detected_at")
 
 
 def camera_direction_balance(tables: Tables) -> DataFrame:

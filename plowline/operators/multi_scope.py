@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plowline.functions.measures import count_when, is_violation, label, ratio, volume_avg
+from plowline.functions.measures import count_when, is_violation, label, ratio, resum_volume, volume_avg
 from plowline.functions.time import TimeRange
 from plowline.operators.dashboard import area_activity
+from plowline.operators.rollups import TRIP_DAILY_SQL, VIOLATION_DAILY_SQL
 from plowline.plans.facts import join_tickets
 from plowline.plans.scope import Scope, scope_tickets, validate
 from plowline.sources.tables import Tables
@@ -46,6 +47,45 @@ def _tag_kgus(fact: DataFrame, orgs: DataFrame) -> DataFrame:
     return tagged.join(_kgu_ids(orgs), "kgu_id", "left_semi").drop("c_id", "parent_kgu")
 
 
+def _tag_callers(rows: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Each rollup row once for every caller whose scope keeps it: ``scope_type`` and ``org_id`` (NULL for the city)."""
+    kgus = _kgu_ids(orgs)
+    active_contractor = (F.col("type") == "CONTRACTOR") & F.col("is_active")
+    owners = (orgs.where(F.col("type").isin("CONTRACTOR", "LANDFILL"))
+              .select(F.col("id").alias("owner"), F.when(active_contractor, F.col("parent_org_id")).alias("parent"))
+              .join(kgus.withColumnRenamed("kgu_id", "overseer"), F.col("parent") == F.col("overseer"), "left"))
+    issuers = kgus.withColumnRenamed("kgu_id", "issuer")
+    known = (rows.join(owners, F.col("contractor_id") == F.col("owner"), "left")
+             .join(issuers, F.col("created_by_org_id") == F.col("issuer"), "left"))
+
+    def caller(scope_type: str, org_id):
+        return F.struct(F.lit(scope_type).alias("scope_type"), org_id.cast("long").alias("org_id"))
+
+    callers = F.array_distinct(F.array(caller("CITY", F.lit(None)), caller("KGU", F.col("issuer")),
+                                       caller("KGU", F.col("overseer")), caller("CONTRACTOR", F.col("owner"))))
+    tagged = known.select(*rows.columns, F.explode(callers).alias("caller")).select(*rows.columns, "caller.*")
+    return tagged.where("scope_type = 'CITY' OR org_id IS NOT NULL")
+
+
+def org_daily_scorecard(trip_daily_rows: DataFrame, violation_daily_rows: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Daily trips, volume, violations and active crews for the city and every organization at once.
+
+    Works from the daily rollups, so trips are not read again.  ``main_violation``
+    is the day's most frequent type, ties by its text.
+    """
+    caller_day = ["scope_type", "org_id", "bucket"]
+    days = _tag_callers(trip_daily_rows, organizations).groupBy(*caller_day).agg(
+        F.sum("total_trips").cast("long").alias("trips"), resum_volume("total_volume_m3").alias("volume_m3"),
+        F.sum("violation_count").cast("long").alias("violations"), F.count_distinct("driver_id").alias("drivers"),
+        F.count_distinct("vehicle_id").alias("vehicles"), F.count_distinct("cleaning_area_id").alias("areas"))
+    types = (_tag_callers(violation_daily_rows, organizations).groupBy(*caller_day, "violation_type")
+             .agg(F.sum("violation_count").alias("n")))
+    main = types.groupBy(*[F.col(key).alias(f"v_{key}") for key in caller_day]).agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "violation_type")).alias("most"))
+    same = [F.col(key).eqNullSafe(F.col(f"v_{key}")) for key in caller_day]
+    return days.join(main, same, "left").select(*days.columns, F.col("most.violation_type").alias("main_violation"))
+
+
 def contractor_performance_all_kgus(tables: Tables, rng: TimeRange, k: int = 10) -> DataFrame:
     """Top-``k`` contractor performance under every agency's own KGU scope, with ``kgu_id``."""
     orgs = tables["organizations"]
@@ -192,3 +232,29 @@ WHERE ('{SCOPE_TYPE}' = 'CITY'
        OR c.id IN (SELECT cleaning_area_id FROM tickets WHERE ({TICKET_SCOPE}) AND cleaning_area_id IS NOT NULL))
   AND c.id NOT IN (SELECT cleaning_area_id FROM served)
 """
+
+_CALLERS_SQL = """
+SELECT s.scope_type, s.org_id, r.* FROM ({rows}) r JOIN (
+  SELECT 'CITY' AS scope_type, NULL AS org_id, 'CITY' AS type
+  UNION ALL SELECT CASE type WHEN 'KGU' THEN 'KGU' ELSE 'CONTRACTOR' END, id, type FROM organizations
+  WHERE type IN ('KGU', 'CONTRACTOR', 'LANDFILL')) s
+ON s.scope_type = 'CITY'
+  OR (s.scope_type = 'CONTRACTOR' AND r.contractor_id = s.org_id)
+  OR (s.scope_type = 'KGU' AND (r.created_by_org_id = s.org_id OR r.contractor_id IN (
+        SELECT c.id FROM organizations c WHERE c.parent_org_id = s.org_id AND c.type = 'CONTRACTOR' AND c.is_active)))
+"""
+
+ORG_DAILY_SCORECARD_SQL = (
+    "WITH t AS (" + _CALLERS_SQL.replace("{rows}", TRIP_DAILY_SQL) + "),\n"
+    "v AS (SELECT scope_type, org_id, bucket, violation_type, sum(violation_count) AS n FROM ("
+    + _CALLERS_SQL.replace("{rows}", VIOLATION_DAILY_SQL) + ") GROUP BY ALL),\n" + """
+m AS (SELECT scope_type, org_id, bucket, arg_min(violation_type, (-n, violation_type)) AS main_violation
+      FROM v GROUP BY ALL)
+SELECT t.scope_type, t.org_id, t.bucket, CAST(sum(total_trips) AS BIGINT) AS trips,
+       CAST(sum(CAST(round(total_volume_m3 * 1000000.0) AS BIGINT)) AS DOUBLE) / 1000000.0 AS volume_m3,
+       CAST(sum(violation_count) AS BIGINT) AS violations, count(DISTINCT driver_id) AS drivers,
+       count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT cleaning_area_id) AS areas,
+       any_value(m.main_violation) AS main_violation
+FROM t LEFT JOIN m ON m.scope_type = t.scope_type AND m.org_id IS NOT DISTINCT FROM t.org_id AND m.bucket = t.bucket
+GROUP BY t.scope_type, t.org_id, t.bucket
+""")

@@ -9,15 +9,11 @@ from plowline.functions.measures import (
     MICROS_PER_HOUR, count_when, is_violation, volume_avg, volume_sum,
 )
 from plowline.functions.time import TimeRange
+from plowline.operators.rollups import SKETCH_LG_K
 from plowline.plans.facts import join_tickets
 from plowline.functions.plates import normalize_plate
 from plowline.sources.tables import Tables
 
-# Size of the HyperLogLog sketches behind distinct estimates: 2^14 buckets give
-# a relative standard error near 0.8%, so estimates stay well inside 5% of the
-# exact count; small groups are held as exact coupon lists inside the sketch.
-SKETCH_LG_K = 14
-
 LATE_AFTER_HOURS = 24
 
 

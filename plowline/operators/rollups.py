@@ -31,6 +31,11 @@ from plowline.plans.facts import join_tickets
 from plowline.plans.scope import Scope, scope_rollups
 from plowline.sources.tables import Tables
 
+# Size of the HyperLogLog sketches behind distinct estimates: 2^14 buckets give
+# a relative standard error near 0.8%, so estimates stay well inside 5% of the
+# exact count; small groups are held as exact coupon lists inside the sketch.
+SKETCH_LG_K = 14
+
 ROLLUP_NAMES = ("trip_daily", "violation_daily", "contract_daily", "area_daily")
 
 
@@ -92,6 +97,28 @@ def area_daily(tables: Tables, trips: DataFrame | None = None) -> DataFrame:
     )
 
 
+def area_crews(tables: Tables, trips: DataFrame | None = None) -> DataFrame:
+    """Daily trips per cleaning area with mergeable summaries of its drivers and vehicles.
+
+    Distinct counts of days cannot be added up, since a driver works on several;
+    these summaries can be merged over any days, at about 1 % error.
+    """
+    trips = tables["trips"] if trips is None else trips
+    fact = join_tickets(trips, tables["tickets"], "inner")
+    return fact.groupBy(day_start("entry_at").alias("bucket"), "cleaning_area_id").agg(
+        F.count(F.lit(1)).alias("total_trips"), F.hll_sketch_agg("driver_id", SKETCH_LG_K).alias("drivers"),
+        F.hll_sketch_agg("vehicle_id", SKETCH_LG_K).alias("vehicles"))
+
+
+def area_crews_by_period(area_crews_rows: DataFrame) -> DataFrame:
+    """Trips and distinct drivers and vehicles per cleaning area and day, week and month, from the daily summaries."""
+    grain = F.explode(F.array(*map(F.lit, ("day", "week", "month")))).alias("grain")
+    periods = area_crews_rows.select("*", grain).withColumn("bucket", F.expr("date_trunc(grain, bucket)"))
+    return periods.groupBy("grain", "bucket", "cleaning_area_id").agg(
+        F.sum("total_trips").cast("long").alias("trips"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(crew)).alias(f"approx_{crew}") for crew in ("drivers", "vehicles")])
+
+
 def bucket_entries(rng: TimeRange) -> TimeRange:
     """The entry times whose UTC day bucket lies in ``rng``.
 
@@ -118,6 +145,7 @@ ROLLUPS = {
     "violation_daily": violation_daily,
     "contract_daily": contract_daily,
     "area_daily": area_daily,
+    "area_crews": area_crews,
 }
 
 

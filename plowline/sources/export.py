@@ -2,8 +2,8 @@
 
 A report is a set of sections, each the rows of one report operator.  A
 section is serialized the way the reports are delivered to clients: one JSON
-object per row with snake_case fields, NULL fields omitted, nested records as
-objects and timestamps in ISO-8601 UTC.  ``section_payload`` turns a section's
+object per row with snake_case fields, NULL fields omitted (but for
+``WRITTEN_NULLS``), nested records as objects and timestamps in ISO-8601 UTC.  ``section_payload`` turns a section's
 rows into one JSON array string, keeping the section's row order; it is one
 small aggregation over rows that are already a bounded report (a top-k, one row
 per dimension member or per day).
@@ -17,11 +17,21 @@ from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
 
+# Fields that clients expect in every object: a trip without them is open or unmeasured.
+WRITTEN_NULLS = ("exit_at", "detected_volume_entry", "detected_volume_exit")
+
 REPORT_SCHEMA = "section string, payload string"
 
 
 def row_json(df: DataFrame, leave_out: tuple[str, ...] = ()) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in leave_out]), JSON_OPTIONS)
+    """Each row as one JSON object; parsing it with the columns' types gives the row again."""
+    names = [c for c in df.columns if c not in leave_out]
+    filled = F.to_json(F.struct(*names), JSON_OPTIONS)
+    nulls = [F.when(F.col(c).isNull(), F.lit(f'"{c}":null')) for c in names if c in WRITTEN_NULLS]
+    if not nulls:
+        return filled
+    inner = F.substring(filled, F.lit(2), F.length(filled) - 2)
+    return F.concat(F.lit("{"), F.concat_ws(",", F.when(inner != "", inner), *nulls), F.lit("}"))
 
 
 def section_payload(name: str, df: DataFrame, order: list[Column] | None = None,
@@ -62,13 +72,19 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
         entry = F.concat(F.lit('"'), F.col("section"), F.lit('":'), F.col("payload"))
         document = rows.agg(F.concat(F.lit("{"), F.array_join(F.array_sort(F.collect_list(entry)), ","),
                                      F.lit("}")).alias("value"))
-        document.coalesce(1).write.mode("overwrite").text(f"{path}/document")
-        rows.write.mode("overwrite").parquet(f"{path}/sections")
+        document.coalesce(1).write.text(f"{path}/document")
+        rows.write.parquet(f"{path}/sections")
     finally:
         rows.unpersist()
     return report.sparkSession.read.schema(REPORT_SCHEMA).parquet(f"{path}/sections")
 
 
 def write_rows_json(df: DataFrame, path: str) -> None:
-    """Write any report's rows as JSON lines, distributed (one file per partition)."""
-    df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    """Write any report's rows as JSON lines to a new folder, one file per partition."""
+    df.select(row_json(df).alias("value")).write.text(path, lineSep="\n")
+
+
+def read_rows_json(spark: SparkSession, path: str, key: str, key_type: str = "bigint") -> DataFrame:
+    """The objects under ``path`` as text in ``json``, with their field ``key`` beside them."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.select(F.from_json("value", f"{key} {key_type}")[key].alias(key), F.col("value").alias("json"))

@@ -56,6 +56,12 @@ SUMMARY_MEASURE = {
     "area_daily": "total_trips",
 }
 
+# What the store keeps current: the rollups that reports list, and the crews behind distinct counts of any period.
+STORED = (*ROLLUP_NAMES, "area_crews")
+
+# Days of a history whose length is not known yet.
+DAYS = 200
+
 SUMMARY_SCHEMA = "rollup_name string, bucket timestamp, stored_rows bigint, total_trips bigint"
 
 
@@ -73,6 +79,16 @@ def store_root(spark: SparkSession, tables_dir: str, kind: str = "rollups") -> s
     return f"{base.rstrip('/')}/{source}/{kind}"
 
 
+def dealt_by_day(rows: DataFrame, day: str, n_days: int | None = None) -> DataFrame:
+    """Rows dealt out for writing them by day: with more shuffle partitions than days, each day over several tasks."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(1, partitions // (n_days or DAYS))
+    if slices == 1:
+        return rows.repartition(partitions, day)
+    plain = [F.col(f.name) for f in rows.schema.fields if not isinstance(f.dataType, (T.BinaryType, T.ArrayType))]
+    return rows.repartition(partitions, F.col(day), F.pmod(F.xxhash64(*plain), F.lit(slices)))
+
+
 class RollupStore:
     """The stored rollups under one root folder."""
 
@@ -100,13 +116,13 @@ class RollupStore:
         return bool((live if live is not None else self.live_days()).get(rollup))
 
     def watermark(self) -> dt.datetime | None:
-        """Up to which change all four rollups are current; None if one has never been built.
+        """Up to which change all rollups are current; None if one has never been built.
 
         Each rollup has its own, since a run may build only those that are missing.
         """
-        marks = (self.manifest().where(F.col("rollup").isin(list(ROLLUP_NAMES)) & F.col("watermark").isNotNull())
+        marks = (self.manifest().where(F.col("rollup").isin(list(STORED)) & F.col("watermark").isNotNull())
                  .groupBy("rollup").agg(F.unix_micros(F.max("watermark")).alias("w")).collect())
-        if len(marks) < len(ROLLUP_NAMES):
+        if len(marks) < len(STORED):
             return None
         return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=min(r["w"] for r in marks))
 
@@ -162,13 +178,13 @@ class RollupStore:
                     days: list[dt.date] | None = None) -> tuple[str, list[dt.date]]:
         """Write rows partitioned by day into a fresh version folder; return it and its days.
 
+
         ``days`` names the days the rows cover when the caller knows them;
         otherwise they are read back from the written folder.
         """
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{rollup}/v={version}"
-        (rows.withColumn("bucket_date", F.to_date(time_col))
-         .repartition("bucket_date")
+        (dealt_by_day(rows.withColumn("bucket_date", F.to_date(time_col)), "bucket_date", days and len(days))
          .write.partitionBy("bucket_date").parquet(path))
         if days is not None:
             return version, list(days)
@@ -202,9 +218,13 @@ class RollupStore:
         A rebuild writes a new version of every day and tombstones stored days
         that no longer have rows, all in one commit.
         """
+        self._build(tables, rebuild)
+        return self.summary()
+
+    def _build(self, tables: Tables, rebuild: bool = False) -> None:
         entries: list[tuple] = []
         live = self.live_days()
-        for rollup in ROLLUP_NAMES:
+        for rollup in STORED:
             if not rebuild and self.has(rollup, live):
                 continue
             version, days = self._write_days(rollup, ROLLUPS[rollup](tables))
@@ -213,7 +233,6 @@ class RollupStore:
             entries += [(rollup, day, None) for day in stale - set(days)]
         if entries:
             self.commit(entries, watermark=self._max_updated(tables["trips"]))
-        return self.summary()
 
     def refresh_days(self, tables: Tables, days: list[dt.date], watermark: dt.datetime | None = None,
                      ) -> DataFrame:
@@ -222,6 +241,10 @@ class RollupStore:
         Other days are untouched; a day whose recomputation is empty is
         tombstoned.  ``watermark`` is committed together with the days.
         """
+        self._recompute(tables, days, watermark)
+        return self.summary(days=days)
+
+    def _recompute(self, tables: Tables, days: list[dt.date], watermark: dt.datetime | None) -> None:
         days = sorted(set(days))
         entries: list[tuple] = []
         if days:
@@ -230,30 +253,51 @@ class RollupStore:
             trips = (tables["trips"]
                      .where((F.col("entry_at") >= F.lit(first)) & (F.col("entry_at") < F.lit(last)))
                      .where(F.to_date("entry_at").isin(days)))
-            for rollup in ROLLUP_NAMES:
+            for rollup in STORED:
                 version, written = self._write_days(rollup, ROLLUPS[rollup](tables, trips))
                 entries += [(rollup, day, version) for day in written]
                 entries += [(rollup, day, None) for day in set(days) - set(written)]
         self.commit(entries, watermark=watermark)
-        return self.summary(days=days)
 
     def incremental_update(self, tables: Tables) -> DataFrame:
         """Bring the rollups up to date with trips changed since the committed watermark.
 
         Reads trips with ``updated_at`` after the watermark, recomputes every
         day holding the entry day of such a trip, then commits those days with
-        the new watermark (the largest ``updated_at`` read).  Without any
-        committed watermark the whole history is built.
+        the new watermark (the largest ``updated_at`` read).  If trips written
+        before the watermark have changed, their entry may have moved from
+        another day, which is found by its number of trips.  Without any
+        committed watermark the whole history is built.  Returns the summary of
+        the recomputed days.
         """
+        days = self._apply_changes(tables)
+        return self.summary(days=days) if days else self.spark.createDataFrame([], SUMMARY_SCHEMA)
+
+    def _apply_changes(self, tables: Tables) -> list[dt.date]:
         mark = self.watermark()
         trips = tables["trips"]
         changed = trips if mark is None else trips.where(F.col("updated_at") > F.lit(mark))
-        found = changed.agg(F.unix_micros(F.max("updated_at")).alias("w"),
+        older = F.lit(False) if mark is None else F.col("created_at") <= F.lit(mark)
+        found = changed.agg(F.unix_micros(F.max("updated_at")).alias("w"), F.bool_or(older).alias("corrected"),
                             F.collect_set(F.to_date("entry_at")).alias("days")).first()
         if found["w"] is None:
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
+            return []
         new_mark = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=found["w"])
-        return self.refresh_days(tables, list(found["days"]), watermark=new_mark)
+        days = set(found["days"]) | (self._days_with_other_counts(trips) if found["corrected"] else set())
+        self._recompute(tables, list(days), new_mark)
+        return list(days)
+
+    def _days_with_other_counts(self, trips: DataFrame) -> set[dt.date]:
+        """Days on which the store counts more or fewer trips than there are."""
+        stored = self.read("trip_daily").select(F.to_date("bucket").alias("day"), F.col("total_trips").alias("n"))
+        present = trips.select(F.to_date("entry_at").alias("day"), F.lit(-1).cast("long").alias("n"))
+        differ = stored.unionByName(present).groupBy("day").agg(F.sum("n").alias("n")).where("n <> 0")
+        return {row["day"] for row in differ.collect()}
+
+    def bring_up_to_date(self, tables: Tables) -> None:
+        """Build what is missing and apply the trips changed since."""
+        self._build(tables)
+        self._apply_changes(tables)
 
     @staticmethod
     def _max_updated(trips: DataFrame) -> dt.datetime | None:

@@ -142,7 +142,7 @@ def test_report_job_writes_one_json_document(spark, sf001):
     from plowline import jobs
     from plowline.sources.rollup_store import store_root
     rows = {r["section"]: r["payload"] for r in jobs.performance_report(spark, sf001).collect()}
-    folder = store_root(spark, sf001, "reports") + "/performance_report/document"
+    folder = store_root(spark, sf001, "reports") + "/performance_report/*/document"
     texts = [open(f, encoding="utf-8").read() for f in glob.glob(folder.replace("file:", "") + "/part-*")]
     texts = [t for t in texts if t.strip()]
     assert len(texts) == 1
@@ -170,6 +170,6 @@ def test_command_line_writes_report_rows_as_json_lines(spark, sf001, scratch_dir
     out = fresh(scratch_dir, "cli")
     main(["contractor_performance", "--tables", sf001, "--out", out, "--role", "KGU_ZKH_ADMIN",
           "--org", "11000001007", "--from", "2026-01-05T12:00:00Z", "--to", "2026-02-28T00:00:00Z"])
-    lines = [json.loads(line) for f in glob.glob(f"{out}/part-*.json") for line in open(f, encoding="utf-8")]
+    lines = [json.loads(line) for f in glob.glob(f"{out}/part-*") for line in open(f, encoding="utf-8")]
     assert 0 < len(lines) <= 10
     assert {"contractor_id", "trip_count", "utilization"} <= set(lines[0])
