@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's setting to delete the shuffle files of a query as soon as it has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``.
@@ -43,3 +47,20 @@ def free_shuffles(spark: SparkSession) -> None:
     for _ in range(2):  # what Python lets go of in the first turn is garbage in the JVM by the second
         gc.collect()
         spark.sparkContext._jvm.System.gc()
+
+
+def stored(frame: DataFrame, codec: str = "zstd") -> DataFrame:
+    """The frame written as a new Parquet table in the shared folder, and read back.
+
+    Like ``kept``, but later plans read only the columns they need and know the
+    table's size, and Spark deletes the shuffle files behind it at once.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.option("compression", codec).parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
