@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plowline.llm import (
     decontamination, license_scan, long_contexts, mixing, near_duplicates, passages, quality_rules, suffix_tree,
-    token_counts, toxicity, url_filter, word_counts,
+    token_counts, token_files, toxicity, url_filter, word_counts,
 )
-from plowline.sources.shared_folder import free_shuffles
+from plowline.sources.shared_folder import free_shuffles, shared_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
@@ -119,3 +120,11 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` let each page into the corpus."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.filter_urls(pages, URL_RULES).drop("url")
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the corpus's token files, which are written for this run."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    folder = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, folder)
+    return token_files.read_token_files(spark, folder, with_ids=False)

@@ -30,7 +30,7 @@ _CUT_AFTER[0x8B:0xC0] = True
 _CUT_AFTER[[0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The character that byte-level vocabularies use for each byte.
 
     Printable characters of Latin-1 stand for themselves, the other bytes, in
@@ -41,7 +41,7 @@ def _byte_letters() -> dict[int, str]:
     return {byte: chr(byte if byte in plain else next(others)) for byte in range(256)}
 
 
-def _splits_at_spaces(content: bytes) -> bool:
+def splits_at_spaces(content: bytes) -> bool:
     """Whether a tokenizer treats " word" alike wherever it stands in a text."""
     settings = json.loads(content)
     step = settings.get("pre_tokenizer") or {}
@@ -60,16 +60,25 @@ def _splits_at_spaces(content: bytes) -> bool:
     )
 
 
-class _WordMemo:
-    """Counts texts word by word and remembers the words it has seen.
+def piece_starts(texts: Texts) -> np.ndarray:
+    """Where each text begins, and each single space between two words, where no token of a byte-level vocabulary spans the cut."""
+    words = Words(texts)
+    data, starts = texts.data, words.starts
+    filled = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+    if not len(words):
+        return filled
+    plain = _CUT_AFTER[data[np.maximum(starts - 2, 0)]]
+    follows = np.concatenate([[False], words.text[1:] == words.text[:-1]])
+    single = follows & (starts - np.concatenate([[0], words.ends[:-1]]) == 1) & (data[starts - 1] == 0x20) & plain
+    return np.union1d(filled, starts[single] - 1)
 
-    A text is cut before each single space between two words, where no token of
-    a byte-level vocabulary spans the cut.
-    """
+
+class _WordMemo:
+    """Counts texts word by word and remembers the words it has seen."""
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.seen: dict[int, int] = {}
 
     def _encode(self, pieces: list[str]) -> list[int]:
@@ -90,15 +99,9 @@ class _WordMemo:
         return found
 
     def __call__(self, texts: Texts) -> np.ndarray:
-        words = Words(texts)
-        if not len(words):
-            return np.array(self._encode(texts.strings()), np.int64)
-        data, starts = texts.data, words.starts
-        plain = _CUT_AFTER[data[np.maximum(starts - 2, 0)]]
-        follows = np.concatenate([[False], words.text[1:] == words.text[:-1]])
-        single = follows & (starts - np.concatenate([[0], words.ends[:-1]]) == 1) & (data[starts - 1] == 0x20) & plain
-        filled = texts.offsets[:-1][np.diff(texts.offsets) > 0]
-        cuts = np.union1d(filled, starts[single] - 1)
+        data, cuts = texts.data, piece_starts(texts)
+        if not len(cuts):
+            return np.zeros(len(texts), np.int64)
         ends = np.append(cuts[1:], len(data))
         keys, first, place = np.unique(texts.hashes(cuts, ends), return_index=True, return_inverse=True)
         counts = np.fromiter(map(self.seen.get, keys.tolist(), [-1] * len(keys)), np.int64, len(keys))
@@ -128,7 +131,7 @@ def text_counter(name: str, content: bytes) -> Callable[[Texts], np.ndarray]:
         tokenizer = Tokenizer.from_str(content.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _splits_at_spaces(content):
+        if splits_at_spaces(content):
             return _WordMemo(tokenizer)
         return lambda texts: np.array(
             [len(item) for item in tokenizer.encode_batch_fast(texts.strings(), add_special_tokens=False)], np.int64
