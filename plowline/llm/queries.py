@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plowline.llm import (
-    decontamination, license_scan, long_contexts, mixing, near_duplicates, passages, quality_rules, suffix_tree,
-    token_counts, token_files, toxicity, url_filter, word_counts,
+    decontamination, license_scan, long_contexts, mixing, near_duplicates, passages, quality_rules, source_audit,
+    suffix_tree, token_counts, token_files, toxicity, url_filter, word_counts,
 )
 from plowline.sources.shared_folder import free_shuffles, shared_folder
 
@@ -128,3 +128,8 @@ def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, folder)
     return token_files.read_token_files(spark, folder, with_ids=False)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents"))
