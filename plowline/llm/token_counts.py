@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plowline.llm.words import Texts, Words, blocks
+from plowline.llm.words import NOT_SPACE, Texts, blocks
 from plowline.sources.shared_folder import kept
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -28,6 +28,9 @@ _CUT_AFTER = np.zeros(256, bool)
 _CUT_AFTER[0x21:0x7F] = True
 _CUT_AFTER[0x8B:0xC0] = True
 _CUT_AFTER[[0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
+_LETTER = np.array([chr(byte).isalpha() and byte < 0x80 for byte in range(256)])
+_MARKS = ".,;:!?"
+_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 
 
 def byte_letters() -> dict[int, str]:
@@ -42,7 +45,7 @@ def byte_letters() -> dict[int, str]:
 
 
 def splits_at_spaces(content: bytes) -> bool:
-    """Whether a tokenizer treats " word" alike wherever it stands in a text."""
+    """Whether a tokenizer treats the pieces between ``piece_starts`` alike wherever they stand in a text."""
     settings = json.loads(content)
     step = settings.get("pre_tokenizer") or {}
     return (
@@ -54,23 +57,21 @@ def splits_at_spaces(content: bytes) -> bool:
         and not settings["model"].get("dropout")
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or not token["content"].strip()
-            or token["content"].isalpha() or " " in token["content"]
+            or token["content"].isalpha() or set(token["content"]) & {" ", *_MARKS}
             for token in settings.get("added_tokens", ())
         )
     )
 
 
 def piece_starts(texts: Texts) -> np.ndarray:
-    """Where each text begins, and each single space between two words, where no token of a byte-level vocabulary spans the cut."""
-    words = Words(texts)
-    data, starts = texts.data, words.starts
-    filled = texts.offsets[:-1][np.diff(texts.offsets) > 0]
-    if not len(words):
-        return filled
-    plain = _CUT_AFTER[data[np.maximum(starts - 2, 0)]]
-    follows = np.concatenate([[False], words.text[1:] == words.text[:-1]])
-    single = follows & (starts - np.concatenate([[0], words.ends[:-1]]) == 1) & (data[starts - 1] == 0x20) & plain
-    return np.union1d(filled, starts[single] - 1)
+    """Where each text begins, and places in texts that no token of a byte-level vocabulary spans.
+
+    These are before white space and, after an ASCII letter, before one of ``_MARKS``.
+    """
+    data = texts.data
+    before, after = data[:-1], data[1:]
+    cuts = np.flatnonzero((_CUT_AFTER[before] & ~NOT_SPACE[after]) | (_LETTER[before] & _MARK[after])) + 1
+    return np.union1d(texts.offsets[:-1][np.diff(texts.offsets) > 0], cuts)
 
 
 class _WordMemo:
@@ -84,12 +85,10 @@ class _WordMemo:
     def _encode(self, pieces: list[str]) -> list[int]:
         found, rest = [0] * len(pieces), []
         for place, piece in enumerate(pieces):
-            word, marks = piece[piece[:1] == " " :], 0
-            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                word, marks = word[:-1], 1
+            word = piece[piece[:1] == " " :]
             if word.isalpha():
                 spelled = (" " * (piece[:1] == " ") + word).encode().decode("latin-1").translate(self.letters)
-                found[place] = len(self.tokenizer.model.tokenize(spelled)) + marks
+                found[place] = len(self.tokenizer.model.tokenize(spelled))
             else:
                 rest.append(place)
         if rest:

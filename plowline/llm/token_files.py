@@ -30,8 +30,8 @@ from plowline.sources.shared_folder import stored
 #: Token ids of a block, or of one document if it has more.
 BLOCK_IDS = 1 << 18
 END_ID = 0
-_SLOTS = 20
-_HELD_IDS = 1 << 23
+_SLOTS = 21
+_HELD_IDS = 1 << 24
 _ENCODERS: dict[str, Callable[[Texts], tuple[np.ndarray, np.ndarray]]] = {}
 _BLOCKS = ("part int, place long, doc_ids array<long>, sizes array<int>, n_ids int, words binary, states binary,"
            " places binary, checksum long")
@@ -47,13 +47,12 @@ class _PieceIds:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.letters = byte_letters()
-        self.marks = {mark: tokenizer.token_to_id(mark) for mark in ".,"}
         self._forget()
 
     def _forget(self) -> None:
         self.keys = np.zeros(1 << _SLOTS, np.uint64)
-        self.starts = np.zeros(1 << _SLOTS, np.int64)
-        self.sizes = np.zeros(1 << _SLOTS, np.int64)
+        self.starts = np.zeros(1 << _SLOTS, np.int32)
+        self.sizes = np.zeros(1 << _SLOTS, np.int32)
         self.held = np.zeros(_HELD_IDS >> 4, np.uint32)
         self.used = 0
 
@@ -61,12 +60,10 @@ class _PieceIds:
         found: list[list[int]] = [[]] * len(pieces)
         rest = []
         for place, piece in enumerate(pieces):
-            word, mark = piece[piece[:1] == " " :], []
-            if word[-1:] in self.marks and word[-2:-1].isalpha():
-                word, mark = word[:-1], [self.marks[word[-1]]]
-            if word.isalpha() and None not in mark:
+            word = piece[piece[:1] == " " :]
+            if word.isalpha():
                 spelled = (" " * (piece[:1] == " ") + word).encode().decode("latin-1").translate(self.letters)
-                found[place] = [token.id for token in self.tokenizer.model.tokenize(spelled)] + mark
+                found[place] = [token.id for token in self.tokenizer.model.tokenize(spelled)]
             else:
                 rest.append(place)
         if rest:
@@ -96,7 +93,7 @@ class _PieceIds:
         ends = np.append(cuts[1:], len(texts.data))
         keys = texts.hashes(cuts, ends) if len(cuts) else np.zeros(0, np.uint64)
         slots = keys >> np.uint64(64 - _SLOTS)
-        starts, sizes = self.starts[slots], self.sizes[slots]
+        starts, sizes = self.starts[slots].astype(np.int64), self.sizes[slots].astype(np.int64)
         unknown = np.flatnonzero(self.keys[slots] != keys)
         if len(unknown):
             new, first, place = np.unique(keys[unknown], return_index=True, return_inverse=True)
