@@ -29,7 +29,7 @@ from plowline.llm.components import components
 from plowline.llm.shared_keys import shared_places
 from plowline.llm.shingles import shingle_sets
 from plowline.llm.words import blocks, mix
-from plowline.sources.shared_folder import free_shuffles, kept
+from plowline.sources.shared_folder import kept, stored
 
 #: Similarity as a fraction: 3 of 4.
 NUMERATOR, DENOMINATOR = 3, 4
@@ -97,12 +97,11 @@ def candidate_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
     shared = shared_places(docs, _half_of_text).select("doc_id", F.size("places").alias("shared"))
     first = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "n_half")).alias("own"))
     needed = F.ceil(F.col("n_shingles") * NUMERATOR / DENOMINATOR) - (F.col("n_shingles") - F.col("n_half"))
-    wanted = kept(
+    wanted = stored(
         first.select("own.*").join(shared, "doc_id", "left")
         .where(F.coalesce("shared", F.lit(0)) >= needed).select("doc_id")
     )
     del shared
-    free_shuffles(docs.sparkSession)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches):
@@ -288,9 +287,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     link.  Ids tell documents apart: rows that repeat an id and its text are the
     same document, and rows without an id get no component.
     """
-    sizes = kept(set_sizes(docs))
-    sets = kept(candidate_sets(docs, sizes))
-    free_shuffles(docs.sparkSession)
+    sizes = stored(set_sizes(docs))
+    sets = stored(candidate_sets(docs, sizes))
     merged = components(linked_pairs(grouped_pairs(sets), sets))
     grouped = kept(
         sets.join(merged, F.col("doc_id") == F.col("node"), "left")

@@ -32,7 +32,7 @@ from pyspark.sql.types import StringType
 from plowline.llm.shared_keys import shared_places
 from plowline.llm.suffix_array import common_prefixes, suffix_array
 from plowline.llm.words import KnownHashes, Texts, blocks, mix
-from plowline.sources.shared_folder import free_shuffles, kept
+from plowline.sources.shared_folder import stored
 
 LENGTH = 50
 PIECE = 24
@@ -208,7 +208,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared_anchors(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """``doc_id`` and ``places`` of anchors that other texts have too, for the first document of each text."""
-    return kept(shared_places(docs, _anchor_keys).join(copies, "doc_id", "left_anti"))
+    return stored(shared_places(docs, _anchor_keys).join(copies, "doc_id", "left_anti"))
 
 
 def _crowded_anchors(docs: DataFrame, anchors: DataFrame) -> np.ndarray:
@@ -236,7 +236,7 @@ def _different_stretches(docs: DataFrame, anchors: DataFrame, crowded: np.ndarra
 
 def _shared_parts(docs: DataFrame, anchors: DataFrame, crowded: np.ndarray) -> DataFrame:
     """Parts (``from``, ``to``) of stretches, with the ``first`` document that has their strings."""
-    return kept(
+    return stored(
         _different_stretches(docs, anchors, crowded).sortWithinPartitions("anchor")
         .mapInArrow(_settle, "anchor long, stretch long, `from` long, `to` long, first long")
     )
@@ -251,14 +251,12 @@ def repeated_spans(docs: DataFrame, digests: DataFrame | None = None) -> DataFra
     ``digests`` may hold the documents' ``text_digests``.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    digests = kept(text_digests(docs)) if digests is None else digests.where("doc_id IS NOT NULL")
+    digests = stored(text_digests(docs)) if digests is None else digests.where("doc_id IS NOT NULL")
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = kept(digests.join(first, "digest").where("doc_id > first").select("doc_id", "n_bytes").distinct())
+    copies = stored(digests.join(first, "digest").where("doc_id > first").select("doc_id", "n_bytes").distinct())
     anchors = _shared_anchors(docs, copies.select("doc_id"))
-    free_shuffles(docs.sparkSession)
     crowded = _crowded_anchors(docs, anchors)
     parts = _shared_parts(docs, anchors, crowded)
-    free_shuffles(docs.sparkSession)
     spans = (
         docs.join(anchors, "doc_id").mapInArrow(
             _stretches(False, crowded), "doc_id long, anchor long, stretch long, start long"
@@ -267,12 +265,9 @@ def repeated_spans(docs: DataFrame, digests: DataFrame | None = None) -> DataFra
         .where("first < doc_id").selectExpr("doc_id", "start + `from` AS begin", "start + `to` AS end")
     )
     whole = copies.where(F.col("n_bytes") >= LENGTH).selectExpr("doc_id", "0L AS begin", "n_bytes AS end")
-    found = kept(
+    return stored(
         spans.union(whole).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     )
-    del spans
-    free_shuffles(docs.sparkSession)
-    return found
 
 
 def _rest(text: pa.Scalar, spans: list[dict]) -> tuple[bytes, int]:
@@ -306,7 +301,7 @@ def removal_digests(docs: DataFrame) -> DataFrame:
                 names=["changed", "n_removed", "n_spans", "rest"],
             )
 
-    digests = kept(text_digests(docs))
+    digests = stored(text_digests(docs))
     changed = docs.select("doc_id", "text").join(repeated_spans(docs, digests), "doc_id").mapInArrow(
         digest, "changed long, n_removed long, n_spans long, rest string"
     ).dropDuplicates(["changed"])
