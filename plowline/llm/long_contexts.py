@@ -1,13 +1,13 @@
 """Longer contexts for the suffix tree, as many as the corpus has.
 
 The tree of ``suffix_tree`` is small enough for every task.  Here it is refined by
-contexts of ``DEPTH`` to ``LONG`` whole bytes.  A context needs a fixed number of
+contexts of up to ``LONG`` bytes.  A context needs a fixed number of
 occurrences, so a larger corpus has more of them, and no machine holds them all:
 
 1. Texts are dealt into chunks.  Each chunk asks for its different grams, a
    gram being a byte with the ``LONG`` bytes before it, and tells how often it trains on them.
-2. Grams with the same last ``DEPTH`` bytes of context meet in one task, which
-   thus knows all contexts that end in these, and answers with chances.
+2. Grams with the same last ``DEPTH`` + 1 bytes of context meet in one task, which
+   thus knows all longer contexts that end in these, and answers with chances.
 3. The answers go back to the chunks, where each text adds up its own.
 """
 
@@ -21,33 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plowline.llm.shared_keys import pack, unpack
-from plowline.llm.suffix_tree import DEPTH, SuffixTree
+from plowline.llm.suffix_tree import DEPTH, LEAST, SuffixTree, text_grams
 from plowline.llm.words import Texts, blocks, mix
-from plowline.sources.shared_folder import free_shuffles, kept
+from plowline.sources.shared_folder import stored
 
 LONG = 6
-#: Occurrences in the training texts that a context needs.
-LEAST = 30
-#: Stands before and after each text; no UTF-8 text has this byte.
-END = 0xFF
 _CHUNK = 4_000_000
 
 
-def text_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of each byte and each end, in order, and where each text begins."""
-    line = np.full(len(texts.data) + LONG * (len(texts) + 1), END, np.uint8)
-    row = np.repeat(np.arange(1, len(texts) + 1), np.diff(texts.offsets))
-    line[np.arange(len(texts.data)) + LONG * row] = texts.data
-    grams = line[LONG:].astype(np.uint64)
-    for back in range(1, LONG + 1):
-        grams |= line[LONG - back : len(line) - back].astype(np.uint64) << np.uint64(8 * back)
-    wanted = np.ones(len(grams), bool)
-    ends = texts.offsets[1:] + LONG * np.arange(len(texts))
-    for more in range(1, LONG):
-        wanted[ends + more] = False
-    return grams[wanted], texts.offsets[:-1] + np.arange(len(texts))
-
-
 def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Different grams in order, and the sum of the counts of each."""
     if counts is None:
@@ -73,7 +54,7 @@ def _chunk_grams(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndar
 
     for part, texts in blocks(batches):
         marks = np.asarray(part.column("trains").to_numpy(zero_copy_only=False), bool)
-        grams, begin = text_grams(texts.lowered())
+        grams, begin = text_grams(texts.lowered(), LONG)
         trained = np.repeat(marks, np.diff(np.append(begin, len(grams))))
         for trains in held:
             held[trains].append(grams[trained == trains])
@@ -88,7 +69,7 @@ def _chunk_grams(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndar
 
 def _targets(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of grams by the task that answers for them, and where each task's begin."""
-    near = (grams >> np.uint64(8)) & np.uint64((1 << (8 * DEPTH)) - 1)
+    near = (grams >> np.uint64(8)) & np.uint64((1 << (8 * (DEPTH + 1))) - 1)
     target = (mix(near) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(target, kind="stable")
     return order, np.searchsorted(target[order], np.arange(parts + 1))
@@ -96,7 +77,7 @@ def _targets(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_chances(grams: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Refine the tree's ``chances`` of different grams by the contexts that are frequent and tell more than shorter ones."""
-    for length in range(DEPTH, LONG + 1):
+    for length in range(DEPTH + 1, LONG + 1):
         cells, cell = np.unique(grams & np.uint64((1 << (8 * (length + 1))) - 1), return_inverse=True)
         n = np.bincount(cell, weights=counts, minlength=len(cells))
         before = np.zeros(len(cells))
@@ -162,7 +143,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             return
         grams, place = np.unique(np.concatenate([item[2] for item in held]), return_inverse=True)
         counts = np.bincount(place, weights=np.concatenate([item[3] for item in held]))
-        logs = np.log10(gram_chances(grams, counts, 10 ** tree.gram_logs(grams, END))).astype(np.float32)
+        logs = np.log10(gram_chances(grams, counts, 10 ** tree.gram_logs(grams))).astype(np.float32)
         at = 0
         for part, chunk, own, _ in held:
             values = pack(logs[place[at : at + len(own)]])
@@ -186,15 +167,14 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         logs[order] = np.concatenate([unpack(answers[part], np.float32) for part in sorted(answers)])
         find = _finder(grams)
         for part, block in blocks(iter(own)):
-            wanted, begin = text_grams(block.lowered())
+            wanted, begin = text_grams(block.lowered(), LONG)
             sums = np.add.reduceat(logs[find(wanted)], begin)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sums)], names=["doc_id", "score"])
 
-    answers = kept(
+    answers = stored(
         texts.repartitionById(parts, "chunk").mapInArrow(ask, "part int, chunk int, grams binary, counts binary")
         .repartitionById(parts, "part").mapInArrow(answer, "chunk int, part int, logs binary")
     )
-    free_shuffles(docs.sparkSession)
     return (
         texts.unionByName(answers, allowMissingColumns=True)
         .repartitionById(parts, "chunk").mapInArrow(add_up, "doc_id long, score double")

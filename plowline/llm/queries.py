@@ -12,7 +12,7 @@ from plowline.llm import (
     decontamination, license_scan, long_contexts, mixing, near_duplicates, passages, quality_rules, source_audit,
     suffix_tree, token_counts, token_files, toxicity, url_filter, word_counts,
 )
-from plowline.sources.shared_folder import free_shuffles, shared_folder
+from plowline.sources.shared_folder import shared_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
@@ -93,9 +93,11 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether they exceed a context of ``MAX_TOKENS``.
 
     The tokenizer file is taken from the folder that ``TOKENIZER_DIR`` names.
+    Each run begins a cache of its own, so its cost does not depend on earlier ones.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"), path)
+    cache = f"{shared_folder(spark)}/token-counts-{uuid.uuid4().hex}"
+    counts = token_counts.count_tokens(_table(spark, tables_dir, "documents"), path, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
 
 
@@ -105,15 +107,14 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     Documents whose id has a CRC-32 that ends in 0 are held out of the training.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("trains"))
+    # Each row goes by a number of its own, so that repeated and missing ids do no harm.
+    rows = _table(spark, tables_dir, "documents").select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id"), "text", held_out.alias("held_out"))
+    docs = rows.select(F.col("row").alias("doc_id"), "text", (~F.col("held_out")).alias("trains"))
     tree = suffix_tree.fit_suffix_tree(docs.where("trains"))
-    familiarity = word_counts.word_familiarity(docs)
-    free_shuffles(spark)
-    scores = long_contexts.score_texts(docs, tree)
-    return familiarity.join(scores, "doc_id").select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
-        F.col("word_score").alias("base_score"), "score",
-    )
+    scored = word_counts.word_familiarity(docs).join(long_contexts.score_texts(docs, tree), "doc_id")
+    return scored.join(rows.select("row", "id", "held_out"), F.col("doc_id") == F.col("row")).select(
+        F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", F.col("word_score").alias("base_score"), "score")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

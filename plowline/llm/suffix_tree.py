@@ -1,13 +1,13 @@
 """A language model over bytes: a probabilistic suffix tree.
 
-The next byte is predicted from up to four bytes before it.  A context is only
-kept if it is frequent and its next bytes differ enough from those of the
+The next byte is predicted from the bytes before it.  A context is only kept if
+it occurs often enough and its next bytes differ enough from those of the
 shorter context it would fall back to; each text position uses the longest kept
 context.  Distributions are smoothed with those of the shorter context.
 
-The 62 most frequent bytes are symbols of their own, rarer ones share one, and
-the start and the end of a text are one as well.  A context and the symbol
-after it then fit into one integer, and the corpus is counted as integers.
+This part of the tree has contexts of up to ``DEPTH`` bytes.  There are at most
+2^16 of them, however large the corpus is, so every task can hold them all;
+``long_contexts`` has the longer ones.
 """
 
 from __future__ import annotations
@@ -22,103 +22,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plowline.llm.words import Texts, blocks
-from plowline.sources.shared_folder import kept
-
-DEPTH = 4
-SYMBOLS = 64
-RARE = SYMBOLS - 1
-#: A kept context makes up this share of all positions at least, which bounds the tree.
-MIN_SHARE = 5e-6
-_BITS = 6
+from plowline.sources.shared_folder import stored
+
+DEPTH = 2
+#: Stands before and after each text; no UTF-8 text has this byte.
+END = 0xFF
+#: Occurrences in the training texts that a context needs.
+LEAST = 30
+_CODE = np.uint64((1 << (8 * (DEPTH + 1))) - 1)
 _CHUNK = 4_000_000
 
 
-def _codes(texts: Texts, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte and each end, in order, the four symbols before it and its own; and where each text begins."""
-    sizes = np.diff(texts.offsets)
-    line = np.zeros(len(texts.data) + DEPTH * (len(texts) + 1), np.uint32)
-    row = np.repeat(np.arange(1, len(texts) + 1), sizes)
-    at = np.arange(len(texts.data)) + DEPTH * row
-    line[at] = symbols[texts.data]
-    code = line[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        code |= line[DEPTH - back : len(line) - back] << np.uint32(_BITS * back)
-    # After a text come its end and three more zeros, which only lead up to the next text.
-    wanted = np.ones(len(code), bool)
-    ends = texts.offsets[1:] + DEPTH * np.arange(len(texts))
-    for more in range(1, DEPTH):
+def text_grams(texts: Texts, before: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte and each end, in order, one number of it and the ``before`` bytes before it; and where each text begins."""
+    line = np.full(len(texts.data) + before * (len(texts) + 1), END, np.uint8)
+    row = np.repeat(np.arange(1, len(texts) + 1), np.diff(texts.offsets))
+    line[np.arange(len(texts.data)) + before * row] = texts.data
+    grams = line[before:].astype(np.uint64)
+    for back in range(1, before + 1):
+        grams |= line[before - back : len(line) - back].astype(np.uint64) << np.uint64(8 * back)
+    # After a text come its end and more of the same, which only lead up to the next text.
+    wanted = np.ones(len(grams), bool)
+    ends = texts.offsets[1:] + before * np.arange(len(texts))
+    for more in range(1, before):
         wanted[ends + more] = False
-    return code[wanted], texts.offsets[:-1] + np.arange(len(texts))
+    return grams[wanted], texts.offsets[:-1] + np.arange(len(texts))
 
 
 @dataclass
 class SuffixTree:
-    """Symbols of bytes, share of each byte among the rare ones, kept contexts by length, and their predictions."""
+    """Kept contexts by length, and the chances of all bytes after none and after each of them."""
 
-    symbols: np.ndarray
-    rare: np.ndarray
     contexts: list[np.ndarray]
     chances: np.ndarray
 
-    def _lookup(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row of predictions for each four symbols, log10 of all predictions, and of each byte's share of its symbol."""
-        state = np.zeros(1 << (_BITS * DEPTH), np.int32)
+    def _lookup(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of chances for each ``DEPTH`` bytes, and log10 of all chances."""
+        state = np.zeros(1 << (8 * DEPTH), np.int32)
         row = 1
         for length, contexts in enumerate(self.contexts, 1):
-            state.reshape(-1, 1 << (_BITS * length))[:, contexts] = np.arange(row, row + len(contexts))
+            state.reshape(-1, 1 << (8 * length))[:, contexts] = np.arange(row, row + len(contexts))
             row += len(contexts)
-        logs, rare = np.log10(self.chances).astype(np.float32).ravel(), np.where(
-            self.symbols == RARE, np.log10(np.maximum(self.rare, 1e-12)), 0.0
-        )
-        return state, logs, rare
-
-    def gram_logs(self, grams: np.ndarray, end: int) -> np.ndarray:
-        """The log10 chance of each number's lowest byte after the bytes above it; ``end`` is the byte for a text's ends."""
-        state, logs, rare = self._lookup()
-        symbols = self.symbols.copy()
-        symbols[end], rare[end] = 0, 0.0
-        codes = np.zeros(len(grams), np.uint32)
-        for back in range(DEPTH + 1):
-            codes |= symbols[(grams >> np.uint64(8 * back)) & np.uint64(255)] << np.uint32(_BITS * back)
-        return logs[state[codes >> np.uint32(_BITS)] * SYMBOLS + (codes & np.uint32(RARE))] + rare[grams & np.uint64(255)]
+        return state, np.log10(self.chances).astype(np.float32).ravel()
+
+    def gram_logs(self, grams: np.ndarray) -> np.ndarray:
+        """The log10 chance of each number's lowest byte after the bytes above it."""
+        state, logs = self._lookup()
+        codes = (grams & _CODE).astype(np.int64)
+        return logs[state[codes >> 8].astype(np.int64) * 256 + (codes & 255)]
 
     def scorer(self):
         """A function from texts to their log10 probabilities."""
-        state, logs, rare = self._lookup()
 
         def score(texts: Texts) -> np.ndarray:
-            texts = texts.lowered()
-            codes, begin = _codes(texts, self.symbols)
-            found = logs[state[codes >> np.uint32(_BITS)] * SYMBOLS + (codes & np.uint32(RARE))].astype(np.float64)
-            spelled = np.concatenate([[0.0], np.cumsum(rare[texts.data])])
-            return (np.add.reduceat(found, begin) if len(texts) else found) + np.diff(spelled[texts.offsets])
+            grams, begin = text_grams(texts.lowered(), DEPTH)
+            found = self.gram_logs(grams).astype(np.float64)
+            return np.add.reduceat(found, begin) if len(texts) else found
 
         return score
 
 
-def byte_symbols(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each byte, by how often it occurs in ``docs``, and the shares of rare bytes."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for _, texts in blocks(batches):
-            total += np.bincount(texts.lowered().data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(256, np.int64)
-    for row in rows:
-        counts[row.byte] = row.n
-    order = np.argsort(-counts, kind="stable")
-    symbols = np.full(256, RARE, np.uint32)
-    symbols[order[: RARE - 1]] = np.arange(1, RARE)
-    share = np.where(symbols == RARE, counts + 1.0, 0.0)
-    return symbols, share / share.sum()
-
-
 def fit_suffix_tree(docs: DataFrame) -> SuffixTree:
     """Fit the tree on every whole text of ``docs``; null texts count as empty ones."""
-    symbols, rare = byte_symbols(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[np.ndarray] = []
@@ -130,46 +95,45 @@ def fit_suffix_tree(docs: DataFrame) -> SuffixTree:
             return pa.RecordBatch.from_arrays([pa.array(codes[first].astype(np.int64)), pa.array(sizes)], names=["code", "n"])
 
         for _, texts in blocks(batches):
-            chunk.append(_codes(texts.lowered(), symbols)[0])
+            chunk.append((text_grams(texts.lowered(), DEPTH)[0] & _CODE).astype(np.uint32))
             if sum(map(len, chunk)) > _CHUNK:
                 yield rows()
                 chunk.clear()
         if chunk:
             yield rows()
 
-    grams = kept(docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    symbol = F.col("code").bitwiseAND(RARE).alias("symbol")
+    grams = stored(docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
+    symbol = F.col("code").bitwiseAND(255).alias("symbol")
     tables = []
     for length in range(DEPTH + 1):
-        context = F.shiftright("code", _BITS).bitwiseAND((1 << (_BITS * length)) - 1).alias("context")
+        context = F.shiftright("code", 8).bitwiseAND((1 << (8 * length)) - 1).alias("context")
         cells = grams.groupBy(context, symbol).agg(F.sum("n").alias("n"))
         frequent = cells.groupBy("context").agg(F.collect_list(F.struct("symbol", "n")).alias("next"), F.sum("n").alias("size"))
-        rows = frequent.where(F.col("size") >= MIN_SHARE * total).select("context", F.explode("next").alias("next"))
+        rows = frequent.where((F.col("size") >= LEAST) | F.lit(length == 0)).select("context", F.explode("next").alias("next"))
         tables.append(rows.select("context", "next.symbol", "next.n").toPandas())
-    return _grow(symbols, rare, tables)
+    return _grow(tables)
 
 
-def _grow(symbols: np.ndarray, rare: np.ndarray, tables: list[pd.DataFrame]) -> SuffixTree:
-    """Keep the contexts whose next symbols differ from those of the context they fall back to."""
-    root = np.ones(SYMBOLS)
+def _grow(tables: list[pd.DataFrame]) -> SuffixTree:
+    """Keep the contexts whose next bytes differ from those of the context they fall back to."""
+    root = np.ones(256)
     root[tables[0]["symbol"].to_numpy(int)] += tables[0]["n"].to_numpy()
     chances, kept_contexts = [root[None, :] / root.sum()], []
     shorter = np.zeros(1, np.int64)
     rows = 1
     for length, table in enumerate(tables[1:], 1):
         contexts, place = np.unique(table["context"].to_numpy(np.int64), return_inverse=True)
-        counts = np.zeros((len(contexts), SYMBOLS))
+        counts = np.zeros((len(contexts), 256))
         counts[place, table["symbol"].to_numpy(int)] = table["n"]
         size, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        before = np.concatenate(chances)[shorter[contexts & ((1 << (_BITS * (length - 1))) - 1)]]
+        before = np.concatenate(chances)[shorter[contexts & ((1 << (8 * (length - 1))) - 1)]]
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = np.where(counts > 0, counts * np.log(counts / size / before), 0.0).sum(axis=1)
         passes = gain > 0.5 * kinds[:, 0] * np.log(np.maximum(size[:, 0], 2))
         contexts = contexts[passes]
         chances.append(((counts + kinds * before) / (size + kinds))[passes])
         kept_contexts.append(contexts)
-        state = np.tile(shorter, SYMBOLS)
+        state = np.tile(shorter, 256)
         state[contexts] = np.arange(rows, rows + len(contexts))
         shorter, rows = state, rows + len(contexts)
-    return SuffixTree(symbols, rare, kept_contexts, np.concatenate(chances))
+    return SuffixTree(kept_contexts, np.concatenate(chances))

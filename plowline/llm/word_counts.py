@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plowline.llm.shared_keys import pack, unpack
 from plowline.llm.words import KnownHashes, Words, blocks, mix
-from plowline.sources.shared_folder import kept
+from plowline.sources.shared_folder import stored
 
 ADDED = 0.1
 #: A word is frequent if it makes up this share of the words that some task reads in a row.
@@ -172,7 +172,7 @@ def word_familiarity(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", "trains").where("doc_id IS NOT NULL")
     frequent, counts = frequent_words(docs)
-    others = kept(other_words(docs, frequent))
+    others = stored(other_words(docs, frequent))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = KnownHashes(frequent), np.log10(counts + ADDED)
@@ -185,7 +185,7 @@ def word_familiarity(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "trains", "n_tokens", "near_logs", "near_known"],
             )
 
-    own = kept(docs.mapInArrow(near, "doc_id long, trains boolean, n_tokens long, near_logs double, near_known double"))
+    own = stored(docs.mapInArrow(near, "doc_id long, trains boolean, n_tokens long, near_logs double, near_known double"))
     total = own.where("trains").agg(F.count("*").alias("texts"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens")).first()
     kinds = int((counts > 0).sum()) + (total.texts > 0) + (others.agg(F.sum("words")).first()[0] or 0)
     scale = float(np.log10(total.tokens + ADDED * (kinds + 1)))

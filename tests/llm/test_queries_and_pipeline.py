@@ -50,3 +50,15 @@ def test_stages_keep_the_columns_and_only_take_away(spark, folder):
 def test_the_pipeline_runs_from_folder_to_mix(spark):
     mixed = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert mixed.count() > 20
+
+
+def test_language_scores_keep_repeated_and_missing_ids(spark, documents, scratch_dir):
+    documents([(1, "a b"), (1, "a c"), (None, "a"), (2, None)]).write.parquet(f"{scratch_dir}/ids/documents.parquet")
+    rows = queries.language_scores(spark, f"{scratch_dir}/ids").collect()
+    assert sorted((row.doc_id or 0, row.n_tokens) for row in rows) == [(0, 2), (1, 3), (1, 3), (2, 1)]
+
+
+def test_token_counts_run_through_their_cache(spark, documents, scratch_dir):
+    documents(["a b", "a b", None]).write.parquet(f"{scratch_dir}/cached/documents.parquet")
+    rows = queries.document_tokens(spark, f"{scratch_dir}/cached").collect()
+    assert sorted((row.n_bytes, row.n_tokens, row.over_limit) for row in rows) == [(0, 0, False), (3, 2, False), (3, 2, False)]
