@@ -4,6 +4,8 @@ A seed is a mask over consecutive words that looks at some of them only, so a
 word replaced at a place it ignores does not hide a match.  Equal seeds of an
 item and a document line the two up; the words of both are then compared along
 that line, and the best stretch counts if enough of its words are equal.
+
+Items too short for that are looked up by all of their words in a row.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from plowline.llm.words import ALPHANUMERIC, KnownHashes, Texts, Words, blocks,
 MASKS = ("111011011", "111000010111", "1011001111", "111010100011")
 MIN_EQUAL_WORDS = 12
 EQUAL_FOR_EACH_OTHER = 4
+#: A document that has no more of the benchmark than an item of fewer words stays in the corpus.
+LEAST_WORDS = 5
 #: Words of benchmark items that are looked for in one pass over the documents.
 BLOCK_WORDS = 500_000
 
@@ -30,7 +34,7 @@ _PLACES = tuple(tuple(place for place, mark in enumerate(mask) if mark == "1") f
 class BenchmarkBlock:
     """Some benchmark items with their seeds."""
 
-    def __init__(self, ids: np.ndarray, texts: Texts):
+    def __init__(self, ids: pa.Array, texts: Texts):
         words = Words(texts.lowered(), ALPHANUMERIC)
         self.ids, self.hashes, self.first = ids, words.hashes(), words.first
         seeds, places = [], []
@@ -41,11 +45,18 @@ class BenchmarkBlock:
         self.seeds, self.places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(self.seeds, kind="stable")
         self.seeds, self.places = self.seeds[order], self.places[order]
+        #: By number of words: hashes of whole short items in order, and the items.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(1, MIN_EQUAL_WORDS):
+            items = np.flatnonzero(words.counts == size)
+            if len(items):
+                whole = ngrams(self.hashes, self.first[items], range(size))
+                order = np.argsort(whole, kind="stable")
+                self.short[size] = whole[order], items[order]
 
     def finder(self) -> Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        known = KnownHashes(self.seeds)
-        begin = np.searchsorted(self.seeds, known.hashes)
-        count = np.diff(np.append(begin, len(self.seeds)))
+        known = _Places(self.seeds)
+        short = {size: _Places(whole) for size, (whole, _) in self.short.items()}
 
         def find(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """Text, item and number of equal words of each match."""
@@ -54,11 +65,8 @@ class BenchmarkBlock:
             lines = [np.zeros((0, 2), np.int64)]
             for mask, counted in zip(MASKS, _PLACES, strict=True):
                 at = words.windows(len(mask))
-                found, place = known.find(ngrams(hashes, at, counted))
-                times = count[place]
-                offset = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                there = self.places[np.repeat(begin[place], times) + offset]
-                lines.append(np.column_stack([np.repeat(at[found], times), there]))
+                found, seed = known.find(ngrams(hashes, at, counted))
+                lines.append(np.column_stack([at[found], self.places[seed]]))
             here, there = np.concatenate(lines).T
             item = np.searchsorted(self.first, there, "right") - 1
             # Seeds on one line have the same word of the text at the item's first word.
@@ -70,12 +78,33 @@ class BenchmarkBlock:
                 on = min(words.first[text + 1] - h, self.first[i + 1] - t)
                 equal = hashes[h - back : h + on] == self.hashes[t - back : t + on]
                 best[text, i] = max(best.get((text, i), 0), _equal_words(equal))
-            rows = np.array([(*key, n) for key, n in best.items() if n >= MIN_EQUAL_WORDS], np.int64).reshape(-1, 3)
+            best = {key: n for key, n in best.items() if n >= MIN_EQUAL_WORDS}
+            for size, items in short.items():
+                at = words.windows(size)
+                found, place = items.find(ngrams(hashes, at, range(size)))
+                best |= dict.fromkeys(zip(words.text[at[found]].tolist(), self.short[size][1][place].tolist(), strict=True), size)
+            rows = np.array([(*key, n) for key, n in best.items()], np.int64).reshape(-1, 3)
             return rows[:, 0], rows[:, 1], rows[:, 2]
 
         return find
 
 
+class _Places:
+    """All places of hashes in a sorted array that may hold some several times."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.known = KnownHashes(hashes)
+        self.begin = np.searchsorted(hashes, self.known.hashes)
+        self.count = np.diff(np.append(self.begin, len(hashes)))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes of ``wanted``, each with a place that holds it."""
+        found, place = self.known.find(wanted)
+        times = self.count[place]
+        offset = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        return np.repeat(found, times), np.repeat(self.begin[place], times) + offset
+
+
 def _equal_words(equal: np.ndarray) -> int:
     """Most equal words in a stretch with ``EQUAL_FOR_EACH_OTHER`` of them for each other word."""
     gain = np.concatenate([[0], np.cumsum(np.where(equal, 1, -EQUAL_FOR_EACH_OTHER))])
@@ -88,20 +117,21 @@ def _equal_words(equal: np.ndarray) -> int:
 
 def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[BenchmarkBlock]:
     """The items (``item_id``, ``text``) in blocks of about ``block_words`` words."""
-    items = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
+    items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = size // (5 * block_words) + 1
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        yield BenchmarkBlock(rows["item_id"].to_numpy(), Texts(pa.array(rows["text"].to_pylist(), pa.string())))
+        yield BenchmarkBlock(rows["item_id"].combine_chunks().cast(pa.int64()), Texts(pa.array(rows["text"].to_pylist(), pa.string())))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id``, ``item_id`` and ``equal_words`` of each item found in a document.
 
     A match has at least ``MIN_EQUAL_WORDS`` equal words in a stretch with four
-    equal words for each other one; items of fewer words are not found.  Null and
-    empty texts match nothing.
+    equal words for each other one; items of fewer words match where all of them
+    stand in a row.  Null and empty texts match nothing.  Items without an id are
+    reported without one.
     """
     found = None
     for block in benchmark_blocks(benchmark, block_words):
@@ -112,7 +142,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_words: int
             for part, texts in blocks(batches):
                 text, item, equal = find(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text)), pa.array(shared.value.ids[item]), pa.array(equal)],
+                    [part.column("doc_id").take(pa.array(text)), shared.value.ids.take(pa.array(item)), pa.array(equal)],
                     names=["doc_id", "item_id", "equal_words"],
                 )
 
@@ -122,7 +152,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_words: int
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
+    """The rows of ``docs`` in which no benchmark item of ``LEAST_WORDS`` words or more is found."""
     for block in benchmark_blocks(benchmark, block_words):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
@@ -131,7 +161,8 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, block_words:
 
             def clean(texts: Texts) -> np.ndarray:
                 passes = np.ones(len(texts), bool)
-                passes[find(texts)[0]] = False
+                text, _, equal = find(texts)
+                passes[text[equal >= LEAST_WORDS]] = False
                 return passes
 
             return clean

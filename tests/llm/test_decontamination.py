@@ -43,3 +43,14 @@ def test_any_two_words_of_sixteen_may_be_replaced():
             not any(mark == "1" and start + place in replaced for place, mark in enumerate(mask))
             for mask in MASKS for start in range(17 - len(mask))
         )
+
+
+def test_short_items_are_found_by_all_their_words(spark, documents):
+    """Made-up questions: of nine words, repeated without an id, of one word, and one of eleven words that is cut short."""
+    benchmark = spark.createDataFrame(
+        [(1, "What is the name of the river in Astana?"), (None, "what is the name of the river in Astana"), (2, "Yes."),
+         (3, "a b c d e f g h i j k"), (4, None), (5, "")], "item_id long, text string")
+    docs = documents(["so what IS the name, of the river in astana then", "What is the name of a river in Astana?", "yes", "a b c d e f g h i j", None])
+    found = find_benchmark_items(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id or 0, row.equal_words) for row in found) == [(0, 0, 9), (0, 1, 9), (2, 2, 1)]
+    assert {row.doc_id for row in without_benchmark_items(docs, benchmark).collect()} == {1, 2, 3, 4}
