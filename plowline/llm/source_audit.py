@@ -34,7 +34,7 @@ SCALE = 1_000_000_000
 _FILTER_BITS = 24
 _CHUNK_WORDS = 1_500_000
 #: Shares, of terms times sources, that a task compares at a time.
-_CELLS = 2_000_000
+_CELLS = 100_000
 
 _BYTES = np.arange(256)
 LETTERS = ((_BYTES >= 0x41) & (_BYTES <= 0x5A)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
