@@ -119,7 +119,7 @@ def other_words(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             sums.append(np.stack([
                 np.bincount(rows, weights=logs[mine], minlength=len(docs_)),
                 np.bincount(rows, weights=counts[mine] > 0, minlength=len(docs_)),
-            ]))
+            ]).astype(float))
         docs_all, sums_all = np.concatenate(docs_out), np.concatenate(sums, axis=1)
         target = mix(docs_all.view(np.uint64)) % np.uint64(parts)
         order = np.argsort(target, kind="stable")
@@ -179,7 +179,8 @@ def word_familiarity(docs: DataFrame) -> DataFrame:
         for part, texts in blocks(batches):
             words = Words(texts.lowered())
             at, place = known.find(words.hashes())
-            sums = (np.bincount(words.text[at], weights=values[place], minlength=len(texts)) for values in (logs, counts > 0))
+            # Without any word, bincount gives whole numbers.
+            sums = (np.bincount(words.text[at], weights=values[place], minlength=len(texts)).astype(float) for values in (logs, counts > 0))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("trains"), pa.array(words.counts + 1), *map(pa.array, sums)],
                 names=["doc_id", "trains", "n_tokens", "near_logs", "near_known"],
