@@ -41,9 +41,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """The documents that the mix takes, with how often in ``copies``."""
     sizes = mixing.kept(queries.document_sizes(docs))
     mixed = mixing.mix_sources(sizes, queries.cycled_weights(sizes)).where("copies > 0")
-    taken = mixed.groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("mix_copies"))
-    joined = docs.drop("copies").join(taken, F.col("doc_id").eqNullSafe(F.col("taken")))
-    return joined.drop("taken").withColumnRenamed("mix_copies", "copies")
+    # Columns of documents may have any name, so the two sides are told apart by alias.
+    taken = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).alias("mix")
+    kept = docs.alias("docs").join(taken, F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
+    columns = [F.col(f"docs.`{name}`") for name in docs.columns if name != "copies"]
+    return kept.select(*columns, F.col("mix.copies"))
 
 
 STAGES = [

@@ -207,7 +207,7 @@ def map_cameras(spark, tables_dir, params=None):
 def trip_series(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
     p = ctx.params
-    return rollups.trip_series(rollups.live_rollup(ctx.tables, "trip_daily", ctx.rng),
+    return rollups.trip_series(rollups.trip_totals(ctx.tables, ctx.rng, ctx.scope, p.contractor_id, p.driver_id),
                                ctx.tables["organizations"], ctx.scope, ctx.rng, p.series_grain,
                                p.contractor_id, p.driver_id)
 
@@ -215,7 +215,7 @@ def trip_series(spark, tables_dir, params=None):
 def trip_volume_series(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
     p = ctx.params
-    return rollups.trip_series(rollups.live_rollup(ctx.tables, "trip_daily", ctx.rng),
+    return rollups.trip_series(rollups.trip_totals(ctx.tables, ctx.rng, ctx.scope, p.contractor_id, p.driver_id),
                                ctx.tables["organizations"], ctx.scope, ctx.rng, p.series_grain,
                                p.contractor_id, p.driver_id, with_volume=True)
 
@@ -265,13 +265,13 @@ def trip_card(spark, tables_dir, params=None):
 
 def violation_series(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return rollups.violation_series(rollups.live_rollup(ctx.tables, "violation_daily", ctx.rng),
+    return rollups.violation_series(rollups.daily_totals(ctx.tables, ctx.rng, ctx.scope, only_violations=True),
                                     ctx.tables["organizations"], ctx.scope, ctx.rng, ctx.params.series_grain)
 
 
 def violation_breakdown(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return rollups.violation_breakdown(rollups.live_rollup(ctx.tables, "violation_daily", ctx.rng),
+    return rollups.violation_breakdown(rollups.daily_totals(ctx.tables, ctx.rng, ctx.scope, only_violations=True),
                                        ctx.tables["organizations"], ctx.scope, ctx.rng)
 
 
@@ -431,7 +431,7 @@ def area_service_gaps(spark, tables_dir, params=None):
 
 def trip_series_by_contractor(spark, tables_dir, params=None):
     ctx = context(spark, tables_dir, params)
-    return rollups.trip_series_by_contractor(rollups.live_rollup(ctx.tables, "trip_daily", ctx.rng),
+    return rollups.trip_series_by_contractor(rollups.daily_totals(ctx.tables, ctx.rng, Scope.city(), "contractor_id"),
                                              ctx.rng, ctx.params.series_grain)
 
 

@@ -27,7 +27,7 @@ from plowline.functions.measures import (
 )
 from plowline.functions.ranking import with_share
 from plowline.functions.time import TimeRange, day_start, normalize_grain, truncate
-from plowline.plans.facts import join_tickets
+from plowline.plans.facts import TICKET_COLUMNS, join_tickets
 from plowline.plans.scope import Scope, scope_rollups
 from plowline.sources.tables import Tables
 
@@ -140,6 +140,28 @@ def live_rollup(tables: Tables, name: str, rng: TimeRange | None = None) -> Data
     return ROLLUPS[name](tables, tables.in_range("trips", "entry_at", bucket_entries(rng)))
 
 
+def daily_totals(tables: Tables, rng: TimeRange, scope: Scope, *keys: str, only_violations: bool = False) -> DataFrame:
+    """Trips, volume and violations by day and ``keys`` alone, for readers that need no finer rollup.
+
+    The ownership columns that ``scope`` is judged by are added for callers other
+    than the city.  Without any ticket column, trips are not joined to tickets.
+    """
+    trips = tables.in_range("trips", "entry_at", bucket_entries(rng))
+    if only_violations:
+        trips = trips.where(is_violation("status"))
+    wanted = list(dict.fromkeys([*keys, *([] if scope.sees_all else ["contractor_id", "created_by_org_id"])]))
+    if set(wanted) & set(TICKET_COLUMNS):
+        trips = join_tickets(trips, tables["tickets"], "left")
+    violation_type = [F.col("status").alias("violation_type")] if only_violations else []
+    return trips.groupBy(day_start("entry_at").alias("bucket"), *wanted, *violation_type).agg(*_measures())
+
+
+def trip_totals(tables: Tables, rng: TimeRange, scope: Scope, contractor_id=None, driver_id=None) -> DataFrame:
+    """Daily trip totals by the columns that a series' scope and filters look at."""
+    filters = {"contractor_id": contractor_id, "driver_id": driver_id}
+    return daily_totals(tables, rng, scope, *[name for name, value in filters.items() if value is not None])
+
+
 ROLLUPS = {
     "trip_daily": trip_daily,
     "violation_daily": violation_daily,

@@ -77,8 +77,8 @@ def build_report(name: str, tables: Tables, params: JobParams) -> DataFrame:
         s += [section_payload("cameras", telemetry.camera_load(tables, scope, rng), [F.col("camera_id")]),
               _range_section(tables, rng)]
     elif name == "trips_report":
-        daily = rollups.live_rollup(tables, "trip_daily", rng)
         g, c, d = params.series_grain, params.contractor_id, params.driver_id
+        daily = rollups.trip_totals(tables, rng, scope, c, d)
         s += [
             section_payload("series", rollups.trip_series(daily, orgs, scope, rng, g, c, d), [F.col("bucket")]),
             section_payload("volume_series",
@@ -94,7 +94,7 @@ def build_report(name: str, tables: Tables, params: JobParams) -> DataFrame:
         wanted = _wanted_trip(tables, params)
         s.append(section_payload("card", trips.trip_card(tables, scope, wanted), [F.col("trip_id")]))
     elif name == "violations_report":
-        daily = rollups.live_rollup(tables, "violation_daily", rng)
+        daily = rollups.daily_totals(tables, rng, scope, only_violations=True)
         s += [
             section_payload("series", rollups.violation_series(daily, orgs, scope, rng, params.series_grain),
                             [F.col("bucket")]),
