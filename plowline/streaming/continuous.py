@@ -15,15 +15,18 @@ land in stored tables that survive restarts:
   a copy however late it comes.
 * ``camera_hourly_reads_stream`` writes the reads in the same way and adds those
   that are new to the stored hourly counts.
+* ``gate_passes_stream`` joins two streams, plate reads and load measurements,
+  and writes each match once both sides have arrived, whichever comes first.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import Future
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -101,10 +104,8 @@ def violation_hourly_stream(trips: DataFrame, store: RollupStore, checkpoint: st
     return _start(trips, merge, checkpoint, available_now)
 
 
-def _written_reads(spark: SparkSession, output: str) -> DataFrame:
-    """The reads under ``output`` with the day and the micro-batch that name their folders."""
-    schema = T.StructType([*SCHEMAS["lpr_events"].fields, T.StructField("detected_date", T.DateType()),
-                           T.StructField("batch", T.StringType())])
+def _written(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The table at ``output``; empty if no micro-batch has written any row yet."""
     try:
         return spark.read.schema(schema).parquet(output)
     except AnalysisException as exc:
@@ -113,6 +114,13 @@ def _written_reads(spark: SparkSession, output: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _written_reads(spark: SparkSession, output: str) -> DataFrame:
+    """The reads under ``output`` with the day and the micro-batch that name their folders."""
+    return _written(spark, output, T.StructType([
+        *SCHEMAS["lpr_events"].fields, T.StructField("detected_date", T.DateType()),
+        T.StructField("batch", T.StringType())]))
+
+
 def _append_new_reads(reads: DataFrame, output: str, batch: str) -> DataFrame:
     """Write the earliest copy of each read that no other batch has written; return what was written.
 
@@ -162,3 +170,99 @@ def camera_hourly_reads_stream(reads: DataFrame, store: RollupStore, checkpoint:
                    "hour", query_id, batch_id, {"reads": "sum"})
 
     return _start(reads, merge, checkpoint, available_now)
+
+
+# How long after its detection an event may be received, and how far out of order rows may arrive.
+MAX_LATENESS = dt.timedelta(days=4)
+ARRIVAL_DISORDER = dt.timedelta(hours=1)
+
+GATE_MATCHES_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("camera_id", T.LongType()),
+    T.StructField("plate_number", T.StringType()),
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("read_received", T.TimestampType()),
+    T.StructField("volume_event_id", T.LongType()),
+    T.StructField("volume_m3", T.DoubleType()),
+    T.StructField("measured_at", T.TimestampType()),
+    T.StructField("measured_received", T.TimestampType()),
+    T.StructField("read_date", T.DateType()),
+])
+
+
+def gate_passes_stream(reads: DataFrame, measurements: DataFrame, output: str, checkpoint: str,
+                       window_minutes: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Match plate reads with the load measurements of their camera up to ``window_minutes`` later.
+
+    Matches go to a Parquet table at ``output``, one row for each delivered copy
+    of the two events; :func:`read_gate_passes` turns them into gate passes.
+
+    Watermarks follow the time of receipt, so an event dated far ahead by a wrong
+    clock does not end the wait for others.  Two events of one pass are received
+    at most ``MAX_LATENESS`` and the window apart, which bounds the kept state.
+    Events meet by camera and time slot, so a busy camera is spread over all tasks.
+    """
+    window = dt.timedelta(minutes=window_minutes)
+    slot_seconds = max(60 * window_minutes, 60)
+    disorder = f"{int(ARRIVAL_DISORDER.total_seconds())} seconds"
+
+    def slot(moment: str) -> Column:
+        return F.floor(F.unix_seconds(moment) / slot_seconds)
+
+    # A window reaches from the slot of the read into the next one at most.
+    left = reads.select(
+        F.col("id").alias("event_id"), "camera_id", "plate_number", F.col("detected_at").alias("read_at"),
+        F.col("created_at").alias("read_received"),
+        F.explode(F.array(slot("detected_at"), slot("detected_at") + 1)).alias("slot"),
+    ).withWatermark("read_received", disorder)
+    right = measurements.select(
+        F.col("id").alias("volume_event_id"), F.col("camera_id").alias("measured_by"), "volume_m3",
+        F.col("detected_at").alias("measured_at"), F.col("created_at").alias("measured_received"),
+        slot("detected_at").alias("measured_slot"),
+    ).withWatermark("measured_received", disorder)
+    apart = F.lit(MAX_LATENESS + window)
+    matches = left.join(
+        right,
+        (F.col("camera_id") == F.col("measured_by")) & (F.col("slot") == F.col("measured_slot"))
+        & F.col("measured_at").between(F.col("read_at"), F.col("read_at") + F.lit(window))
+        & (F.col("measured_received") >= F.col("read_received") - apart)
+        & (F.col("measured_received") <= F.col("read_received") + apart),
+    )
+    writer = (
+        matches.withColumn("read_date", F.to_date("read_at")).select(*GATE_MATCHES_SCHEMA.fieldNames())
+        .repartition("read_date").writeStream.format("parquet").partitionBy("read_date")
+        .option("path", output).option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_gate_passes(spark: SparkSession, output: str) -> DataFrame:
+    """One row per plate read with its earliest measurement, from :func:`gate_passes_stream`.
+
+    Of measurements made at the same moment the smallest id is taken.  Copies of
+    an event name the same camera and moment; the copy received first gives the
+    plate and the volume.
+    """
+    matches = _written(spark, output, GATE_MATCHES_SCHEMA)
+    return (
+        matches.groupBy("event_id").agg(
+            F.min(F.struct("read_received", "camera_id", "plate_number", "read_at")).alias("read"),
+            F.min(F.struct("measured_at", "volume_event_id", "measured_received", "volume_m3")).alias("load"))
+        .select("event_id", "read.camera_id", "read.plate_number", "read.read_at",
+                "load.volume_event_id", "load.volume_m3", "load.measured_at")
+    )
+
+
+# Reference SQL (DuckDB): the passes after both tables have streamed in whole, for windows of one minute.
+GATE_PASSES_SQL = """
+WITH reads AS (
+  SELECT * FROM lpr_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at, plate_number NULLS FIRST) = 1),
+loads AS (
+  SELECT * FROM volume_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at, volume_m3 NULLS FIRST) = 1)
+SELECT r.id AS event_id, r.camera_id, r.plate_number, r.detected_at AS read_at,
+       v.id AS volume_event_id, v.volume_m3, v.detected_at AS measured_at
+FROM reads r JOIN loads v ON v.camera_id = r.camera_id
+ AND v.detected_at BETWEEN r.detected_at AND r.detected_at + INTERVAL 1 MINUTE
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY v.detected_at, v.id) = 1
+"""

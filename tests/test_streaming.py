@@ -99,3 +99,53 @@ def test_each_read_is_counted_once_however_late_it_comes(spark, late_reads, tmp_
             spark, "lpr_events", str(tmp_path / "source"), *late_reads)
     hours = store.read("camera_hourly_reads", continuous.CAMERA_HOURLY_SCHEMA)
     assert [r["reads"] for r in hours.collect()] == [1, 1, 1]
+
+
+def _load(number, detected, received, volume=5.0, camera=1):
+    """A made-up load measurement."""
+    return (number, camera, volume, detected, None, received)
+
+
+def _passes(spark, folder, *slices):
+    """The gate passes after slices of reads and measurements have arrived, the query stopping after each."""
+    for reads, loads in slices:
+        _reads(spark, *reads).write.mode("append").parquet(f"{folder}/reads")
+        spark.createDataFrame(loads, SCHEMAS["volume_events"]).write.mode("append").parquet(f"{folder}/loads")
+        continuous.gate_passes_stream(
+            spark.readStream.schema(SCHEMAS["lpr_events"]).parquet(f"{folder}/reads"),
+            spark.readStream.schema(SCHEMAS["volume_events"]).parquet(f"{folder}/loads"),
+            f"{folder}/passes", f"{folder}/checkpoint").awaitTermination()
+    rows = continuous.read_gate_passes(spark, f"{folder}/passes").collect()
+    return {r["event_id"]: (r["volume_event_id"], r["volume_m3"]) for r in rows}
+
+
+def test_reads_and_measurements_pair_whichever_comes_first(spark, tmp_path):
+    second, day = dt.timedelta(seconds=1), dt.timedelta(days=1)
+    passes = _passes(
+        spark, str(tmp_path),
+        # Read 1 waits for its measurement, measurement 22 for its read; read 3 is dated a year ahead.
+        ([_read(1, NOON, NOON), _read(3, NOON + 365 * day, NOON), _read(4, NOON, NOON)],
+         [_load(22, NOON + 61 * second, NOON), _load(23, NOON, NOON, camera=2)]),
+        ([_read(5, NOON + 3 * day, NOON + 3 * day)], [_load(24, NOON + 3 * day - second, NOON + 3 * day)]),
+        ([_read(2, NOON + second, NOON + 3.9 * day), _read(1, NOON, NOON + 3.9 * day)],
+         [_load(21, NOON + 60 * second, NOON + 3.9 * day, None), _load(20, NOON + 60 * second, NOON + 3.9 * day, 7.0),
+          _load(20, NOON + 60 * second, NOON + 3.95 * day, 8.0)]),
+    )
+    # Read 2 is within a minute of measurements 20, 21 and 22; read 5 has one only before it.
+    assert passes == {1: (20, 7.0), 2: (20, 7.0), 4: (20, 7.0)}
+
+
+def test_passes_of_nothing_are_none(spark, tmp_path):
+    assert _passes(spark, str(tmp_path), ([], [])) == {}
+
+
+def test_passes_equal_a_join_of_the_whole_tables(spark, tables, tmp_path):
+    for received in ("created_at < '2026-01-15'", "created_at >= '2026-01-15'"):
+        tables["lpr_events"].where(received).write.mode("append").parquet(str(tmp_path / "reads"))
+        tables["volume_events"].where(received).write.mode("append").parquet(str(tmp_path / "loads"))
+        continuous.gate_passes_stream(
+            spark.readStream.schema(SCHEMAS["lpr_events"]).parquet(str(tmp_path / "reads")),
+            spark.readStream.schema(SCHEMAS["volume_events"]).parquet(str(tmp_path / "loads")),
+            str(tmp_path / "passes"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert assert_same(continuous.read_gate_passes(spark, str(tmp_path / "passes")), tables.folder,
+                       continuous.GATE_PASSES_SQL) > 0
