@@ -2,16 +2,18 @@
 
 All templates go into one suffix automaton over their words.  Streaming a text
 through it gives, at each word, the longest run ending there that some template
-contains.  A word that no template has ends every run, so only runs of template
-words are streamed.  Long runs of one template that follow each other in the
-text as in the template are chained, and the chain that covers the largest share of
-a template is that template's score.
+contains; its suffix links give the shorter runs of the other templates.  A word
+that no template has ends every run, so only runs of template words are streamed.
+Long runs of one template that follow each other in the text as in the template
+are chained.  A chain that covers enough of its template is a notice, with the
+span of words from its first run to its last.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,10 @@ MIN_RUN = 4
 MAX_GAP = 12
 MIN_COVERED = 0.75
 
+_NOTICE = pa.struct([
+    ("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("share", pa.float64()),
+])
+
 
 def _words_of(text: str) -> np.ndarray:
     return Words(Texts(pa.array([text])).lowered(), ALPHANUMERIC).hashes()
@@ -102,46 +108,74 @@ class SuffixAutomaton:
             self.link[new] = self._split(last, word)
         return new
 
-    def runs(self, words: list[int], least: int) -> Iterator[tuple[int, int, int]]:
-        """(end, length, state) of each run of ``least`` words or more that can't go on."""
+    def _ending(self, state: int, length: int, least: int) -> dict[tuple[int, int], int]:
+        """Length of the longest run of ``least`` words or more up to each place of each sequence."""
+        found: dict[tuple[int, int], int] = {}
+        while length >= least:
+            for place in self.ends[state]:
+                found.setdefault(place, length)
+            state = self.link[state]
+            length = self.length[state]
+        return found
+
+    def runs(self, words: list[int], least: int) -> Iterator[tuple[int, int, int, int]]:
+        """(end, length, sequence, last place in it) of each run of ``least`` words or more that can't go on.
+
+        A run is one for its sequence alone: where a short sequence ends, its run
+        ends, though a longer one may go on.
+        """
         state = length = 0
+        open_: dict[tuple[int, int], int] = {}
         for place, word in enumerate(words):
-            if word not in self.next[state] and length >= least:
-                yield place, length, state
             while state and word not in self.next[state]:
                 state = self.link[state]
                 length = self.length[state]
             if word in self.next[state]:
                 state, length = self.next[state][word], length + 1
-        if length >= least:
-            yield len(words), length, state
+            longer = self._ending(state, length, least)
+            for (name, last), size in open_.items():
+                if (name, last + 1) not in longer:
+                    yield place, size, name, last
+            open_ = longer
+        for (name, last), size in open_.items():
+            yield len(words), size, name, last
+
 
+class Chain(NamedTuple):
+    """Runs of one template in a text: words ``first`` up to, not including, ``end``."""
 
-def covered_shares(
-    runs: Iterator[tuple[int, int, set[tuple[int, int]]]], lengths: list[int]
-) -> dict[int, float]:
-    """Largest share of each template covered by one chain of runs.
+    first: int
+    end: int
+    share: float
 
-    A run is (end in the text, length, ends in templates).  In a chain, both
-    the places in the text and those in the template go up, and at most
+
+def chains(runs: Iterable[tuple[int, int, int, int]], lengths: list[int]) -> dict[int, list[Chain]]:
+    """The chains of each template, from runs in order of their end; of those that overlap, the fullest.
+
+    A run is (end in the text, length, template, last place in it).  In a chain,
+    both the places in the text and those in the template go up, and at most
     ``MAX_GAP`` words of the text lie between two runs.
     """
-    best: dict[int, float] = {}
-    open_: deque[tuple[int, int, int, int]] = deque()
-    for end, length, places in runs:
-        while open_ and open_[0][0] < end - length - MAX_GAP:
-            open_.popleft()
-        new = []
-        for name, last in places:
-            first, covered = last + 1 - length, length
-            for other_end, other_name, other_last, other_covered in open_:
-                if other_name == name and other_last < last and other_end <= end:
-                    overlap = max(0, other_last + 1 - first, other_end - (end - length))
-                    covered = max(covered, other_covered + length - overlap)
-            new.append((end, name, last, covered))
-            best[name] = max(best.get(name, 0.0), min(1.0, covered / lengths[name]))
-        open_.extend(new)
-    return best
+    found: dict[int, list[Chain]] = {}
+    open_: dict[int, deque[tuple[int, int, int, int]]] = {}
+    for end, length, name, last in runs:
+        before = open_.setdefault(name, deque())
+        while before and before[0][0] < end - length - MAX_GAP:
+            before.popleft()
+        start, covered = end - length, length
+        for other_end, other_last, other_start, other_covered in before:
+            if other_last < last:
+                overlap = max(0, other_last + length - last, other_end - (end - length))
+                if other_covered + length - overlap > covered:
+                    start, covered = other_start, other_covered + length - overlap
+        before.append((end, last, start, covered))
+        chain = Chain(start, end, min(1.0, covered / lengths[name]))
+        kept = found.setdefault(name, [])
+        if not kept or kept[-1].end <= chain.first:
+            kept.append(chain)
+        elif chain.share > kept[-1].share:
+            kept[-1] = chain
+    return found
 
 
 def scan_licenses(
@@ -153,8 +187,10 @@ def scan_licenses(
     ``first_word`` and ``last_word`` are the smallest and largest of them (null
     without any), ``phrase_labels`` their labels.  ``labels`` adds those of
     templates covered to ``MIN_COVERED`` or more; ``score`` is the largest share
-    covered of any template.  Labels are sorted and joined by commas.  A null
-    text is an empty one.
+    covered of any template.  Labels are sorted and joined by commas.
+    ``notices`` lists the places of templates covered that far: label, first and
+    last word, share covered; equal places of one label are listed once.  A null
+    text is an empty one, and repeated rows are scanned one by one.
     """
     phrase_words = {label: _words_of(text) for label, text in phrases.items()}
     sequences = [_words_of(text).tolist() for _, text in templates]
@@ -162,25 +198,23 @@ def scan_licenses(
     vocabulary = np.unique(np.array([word for sequence in sequences for word in sequence], np.uint64))
     lengths = [len(sequence) for sequence in sequences]
 
-    def notices(hashes: np.ndarray, words: Words) -> dict[int, dict[str, float]]:
+    def chains_of(hashes: np.ndarray, words: Words) -> dict[int, list[tuple[str, Chain]]]:
         place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
         known = vocabulary[place] == hashes
         cut = np.flatnonzero(np.diff(np.concatenate([[-1], np.where(known, words.text, -1), [-1]])))
         sizes = np.diff(cut)
-        found: dict[int, list] = {}
+        runs: dict[int, list[tuple[int, int, int, int]]] = {}
         for start, size in zip(cut[:-1][sizes >= MIN_RUN].tolist(), sizes[sizes >= MIN_RUN].tolist(), strict=True):
             if known[start]:
                 text = int(words.text[start])
-                found.setdefault(text, []).extend(
-                    (start + end, length, automaton.ends[state])
-                    for end, length, state in automaton.runs(hashes[start : start + size].tolist(), MIN_RUN)
+                offset = start - int(words.first[text])
+                runs.setdefault(text, []).extend(
+                    (offset + end, *run) for end, *run in automaton.runs(hashes[start : start + size].tolist(), MIN_RUN)
                 )
-        shares: dict[int, dict[str, float]] = {}
-        for text, runs in found.items():
-            for name, share in covered_shares(runs, lengths).items():
-                label = templates[name][0]
-                shares.setdefault(text, {})[label] = max(share, shares.get(text, {}).get(label, 0.0))
-        return shares
+        return {
+            text: [(templates[name][0], chain) for name, found in chains(of_text, lengths).items() for chain in found]
+            for text, of_text in runs.items()
+        }
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches):
@@ -198,26 +232,35 @@ def scan_licenses(
                 np.maximum.at(last, words.text[at], at - words.first[words.text[at]])
                 for text in np.unique(words.text[at]).tolist():
                     labels.setdefault(text, set()).add(label)
-            shares = notices(hashes, words)
+            chained = chains_of(hashes, words)
+            notices = [
+                sorted({
+                    (label, chain.first, chain.end - 1, chain.share)
+                    for label, chain in chained.get(text, ()) if chain.share >= MIN_COVERED
+                }, key=lambda notice: (notice[1], notice[2], notice[0]))
+                for text in range(len(texts))
+            ]
             base = [",".join(sorted(labels.get(text, ()))) for text in range(len(texts))]
             every = [
-                ",".join(sorted(labels.get(text, set()) | {
-                    label for label, share in shares.get(text, {}).items() if share >= MIN_COVERED
-                }))
+                ",".join(sorted(labels.get(text, set()) | {label for label, *_ in notices[text]}))
                 for text in range(len(texts))
             ]
-            score = [max(shares.get(text, {}).values(), default=0.0) for text in range(len(texts))]
+            score = [max((chain.share for _, chain in chained.get(text, ())), default=0.0) for text in range(len(texts))]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(count),
                     pa.array(first, pa.int64(), mask=last < 0), pa.array(last, pa.int64(), mask=last < 0),
                     pa.array(base), pa.array(every), pa.array(score, pa.float64()),
+                    pa.array([[dict(zip(_NOTICE.names, notice, strict=True)) for notice in found] for found in notices],
+                             pa.list_(_NOTICE)),
                 ],
-                names=["doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels", "labels", "score"],
+                names=["doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels", "labels", "score",
+                       "notices"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
         scan,
         "doc_id long, n_words long, n_phrases long, first_word long, last_word long, "
-        "phrase_labels string, labels string, score double",
+        "phrase_labels string, labels string, score double, "
+        "notices array<struct<label string, first_word long, last_word long, share double>>",
     )

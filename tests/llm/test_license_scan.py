@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from plowline.llm.license_scan import PHRASES, TEMPLATES, SuffixAutomaton, scan_licenses
 
 
@@ -40,22 +42,37 @@ def test_notices_count_when_mostly_there(documents, by_id):
     assert rows[0].score == 1.0 and 0.75 <= rows[1].score < 1 and 0 < rows[2].score < 0.75 and rows[4].score == 0
 
 
-def test_runs_are_the_longest_found_in_any_sequence():
+def test_a_short_notice_counts_where_a_longer_one_goes_on(documents, by_id):
+    short = "Licensed under the Apache License, Version 2.0."
+    rows = by_id(scan_licenses(documents([f"A word. {short} The code is new.", f"{short} x y {short}", None])))
+    assert rows[0].score == rows[1].score == 1.0
+    assert [tuple(notice) for notice in rows[0].notices] == [("apache-2", 2, 9, 1.0)]
+    assert [(notice.first_word, notice.last_word) for notice in rows[1].notices] == [(0, 7), (10, 17)]
+    assert rows[2].notices == []
+
+
+def test_an_empty_table_and_repeated_rows(documents):
+    docs = documents(["Released under the MIT License."]).withColumn("labels", F.lit("a clashing name"))
+    assert scan_licenses(docs.limit(0)).count() == 0
+    assert [row.labels for row in scan_licenses(docs.union(docs)).collect()] == ["mit", "mit"]
+
+
+def test_runs_of_each_sequence_equal_a_plain_search():
     chance = random.Random(5)
-    for _ in range(200):
+    for least in [1, 2, 3] * 70:
         sequences = [chance.choices(range(3), k=chance.randrange(1, 9)) for _ in range(3)]
-        text = chance.choices(range(3), k=12)
-        automaton = SuffixAutomaton(sequences)
-
-        def ends(run, sequences=sequences):
-            return {
-                (name, at + len(run) - 1) for name, words in enumerate(sequences)
-                for at in range(len(words) - len(run) + 1) if words[at : at + len(run)] == run
-            }
-
-        longest = [next(size for size in range(end, -1, -1) if not size or ends(text[end - size : end])) for end in range(13)]
-        wanted = [(end, longest[end]) for end in range(1, 13)
-                  if longest[end] and (end == 12 or longest[end + 1] != longest[end] + 1)]
-        found = list(automaton.runs(text, 1))
-        assert [(end, size) for end, size, _ in found] == wanted
-        assert all(automaton.ends[state] == ends(text[end - size : end]) for end, size, state in found)
+        text = chance.choices(range(4), k=12)
+        wanted = []
+        for name, words in enumerate(sequences):
+            for shift in range(-len(words), len(text)):
+                size = 0
+                for at in range(shift, shift + len(words) + 1):
+                    if 0 <= at < len(text) and at - shift < len(words) and text[at] == words[at - shift]:
+                        size += 1
+                    else:
+                        if size >= least:
+                            wanted.append((at, size, name, at - shift - 1))
+                        size = 0
+        found = list(SuffixAutomaton(sequences).runs(text, least))
+        assert sorted(found) == sorted(wanted)
+        assert [end for end, *_ in found] == sorted(end for end, *_ in wanted)
