@@ -1,10 +1,10 @@
 """Quality rules of documents, and verdicts on the hosts they come from.
 
-A document fails by its own text if it is very short or repeats itself.  A host
-is judged by how many of its documents fail: the raw rate of a host with few
-documents says little, so each rate is shrunk towards the mean of all hosts by
-a beta prior fitted to the hosts themselves.  A host whose shrunk rate is too
-high loses all its documents.
+A document fails by its own text if it is very short, repeats itself, or consists
+of symbols or repeated lines.  A host is judged by how many of its documents fail
+each rule: the raw rate of a host with few documents says little, so each rate is
+shrunk towards the mean of all hosts by a beta prior fitted to the hosts
+themselves.  A host with a shrunk rate that is too high loses all its documents.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plowline.llm.words import NOT_SPACE, Texts, Words, blocks, mix, ngrams
@@ -22,8 +22,18 @@ from plowline.sources.shared_folder import kept
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+MAX_SYMBOL_PERCENT = 10
+MIN_WORDS_PER_REPEATED_LINE = 20
 MAX_HOST_FAILURE_RATE = 0.5
 
+#: When a document fails, by the measures of its text.
+RULES = {
+    "too_short": f"n_words < {MIN_WORDS}",
+    "repeats_words": f"100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words",
+    "mostly_symbols": f"100 * n_symbols > {MAX_SYMBOL_PERCENT} * word_chars",
+    "repeats_lines": f"{MIN_WORDS_PER_REPEATED_LINE} * n_dup_lines > n_words",
+}
+
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _CHARACTER_STARTS = (np.arange(256) & 0xC0) != 0x80
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -88,47 +98,52 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Failure rate of each host, shrunk by a beta prior fitted to all hosts.
+    """For each host and rule the share of documents that fail, shrunk by a beta prior fitted to all hosts.
 
-    The prior's mean is the share of all documents that fail.  Its strength
-    comes from how far host rates scatter beyond what chance gives hosts of
-    their size; hosts that scatter no more than that share one rate.
+    The prior's mean is the share of all documents that fail the rule.  Its
+    strength comes from how far host rates scatter beyond what chance gives hosts
+    of their size; hosts that scatter no more than that share one rate.
     """
     hosts = judged.groupBy("host").agg(
-        F.count("*").alias("host_docs"), F.sum(F.col("base_failed").cast("long")).alias("host_failed")
+        F.count("*").alias("host_docs"), *(F.sum(F.col(rule).cast("long")).alias(rule) for rule in RULES)
     )
-    rate = F.col("host_failed") / F.col("host_docs")
     total = hosts.agg(
-        F.sum("host_docs").alias("docs"), F.sum("host_failed").alias("failed"), F.count("*").alias("hosts"),
-        F.sum(F.col("host_docs") * rate * rate).alias("squares"),
+        F.sum("host_docs").alias("docs"), F.count("*").alias("hosts"),
+        *(F.struct(F.sum(rule).alias("failed"), F.sum(F.col(rule) * F.col(rule) / F.col("host_docs")).alias("squares"))
+          .alias(rule) for rule in RULES),
     ).first()
-    mean = (total.failed or 0) / (total.docs or 1)
-    spread = mean * (1 - mean)
-    between = (total.squares or 0.0) / (total.docs or 1) - mean * mean - spread * total.hosts / (total.docs or 1)
-    strength = min(max(spread / between - 1, 1.0), 1e6) if between > 0 else 1e6
-    return hosts.withColumn(
-        "host_rate", (F.col("host_failed") + F.lit(mean * strength)) / (F.col("host_docs") + F.lit(strength))
-    )
+    docs = total.docs or 1
+
+    def shrunk(rule: str) -> Column:
+        mean = (total[rule].failed or 0) / docs
+        spread = mean * (1 - mean)
+        between = (total[rule].squares or 0.0) / docs - mean * mean - spread * total.hosts / docs
+        strength = min(max(spread / between - 1, 1.0), 1e6) if between > 0 else 1e6
+        return (F.col(rule) + F.lit(mean * strength)) / (F.col("host_docs") + F.lit(strength))
+
+    return hosts.select("host", F.struct(*(shrunk(rule).alias(rule) for rule in RULES)).alias("host_rates"))
 
 
 def judge_documents(
     docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_FAILURE_RATE
 ) -> DataFrame:
-    """One row per document: its measures, ``base_failed`` and ``kept``.
+    """One row per document: its measures, ``base_failed``, ``kept``, the rules it fails and its host's rates.
 
-    ``kept`` is false for documents that fail themselves and for all documents
-    of a host whose shrunk failure rate is above ``max_host_rate``.  Documents
-    without a host form one host.  Repeated rows are judged one by one.
+    ``base_failed`` is true for documents that are too short or repeat their words.
+    ``kept`` is false for documents that fail any of ``RULES`` and for all
+    documents of a host whose shrunk rate is above ``max_host_rate`` for any of
+    them.  Documents without a host form one host.  Repeated rows are judged one
+    by one.
     """
     measured = kept(document_measures(docs, host))
-    judged = measured.withColumn(
-        "base_failed",
-        (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-    )
+    judged = measured.withColumns({rule: F.expr(failed) for rule, failed in RULES.items()})
     rates = host_rates(judged).withColumnRenamed("host", "rated_host")
+    failures = F.filter(F.array(*(F.when(F.col(rule), F.lit(rule)) for rule in RULES)), F.isnotnull)
     return (
         judged.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left")
-        .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate))
-        .select("doc_id", *_MEASURES, "base_failed", "kept", "host", "host_rate")
+        .withColumn("base_failed", F.col("too_short") | F.col("repeats_words"))
+        .withColumn("failures", failures)
+        .withColumn("host_rate", F.greatest(*(F.col("host_rates")[rule] for rule in RULES)))
+        .withColumn("kept", (F.size("failures") == 0) & (F.col("host_rate") <= max_host_rate))
+        .select("doc_id", *_MEASURES, "base_failed", "kept", "failures", "host", "host_rate", "host_rates")
     )

@@ -50,6 +50,32 @@ def test_a_host_of_failures_loses_its_other_documents(spark, by_id):
     assert judged[9902].kept and judged[9902].host_rate < 0.5
 
 
+def test_symbols_and_repeated_lines_count_against_a_host(spark, by_id):
+    good = " ".join(f"w{number}" for number in range(40))
+    marks = " ".join(f"a{number} <|>" for number in range(20))
+    lines = "\n".join([*(f"line {number} of many" for number in range(10)), *["go back"] * 4])
+    rows = [(host * 100 + number, good, f"host{host}") for host in range(8) for number in range(40)]
+    rows += [(9000 + number, marks if number % 10 else good, "marks") for number in range(40)]
+    rows += [(9100 + number, lines if number % 10 else good, "lines") for number in range(40)]
+    judged = by_id(judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert judged[1].kept and judged[1].failures == []
+    assert judged[9001].failures == ["mostly_symbols"] and judged[9101].failures == ["repeats_lines"]
+    assert not any(row.base_failed for row in judged.values())
+    assert not any(row.kept for number, row in judged.items() if number >= 9000)
+
+
+def test_host_rates_equal_a_plain_calculation(spark, by_id):
+    """Three hosts by hand: 1 of 10, 9 of 10 and 5 of 10 documents are too short."""
+    good = " ".join(f"w{number}" for number in range(30))
+    rows = [(host * 10 + number, "short" if number < failed else good, f"host{host}")
+            for host, failed in enumerate((1, 9, 5)) for number in range(10)]
+    judged = by_id(judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    # Mean 0.5, spread 0.25; squares (0.01 + 0.81 + 0.25) / 3, less 0.25 and chance 0.25 * 3 / 30.
+    strength = 0.25 / (1.07 / 3 - 0.25 - 0.025) - 1
+    for host, failed in enumerate((1, 9, 5)):
+        assert abs(judged[host * 10].host_rates.too_short - (failed + 0.5 * strength) / (10 + strength)) < 1e-12
+
+
 def test_empty_table_and_repeated_rows(documents):
     docs = documents(["a b", "a b"]).withColumn("n_words", F.lit(1))
     assert judge_documents(docs.limit(0)).count() == 0
