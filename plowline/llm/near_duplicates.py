@@ -35,8 +35,9 @@ from plowline.sources.shared_folder import kept, stored
 NUMERATOR, DENOMINATOR = 3, 4
 #: Ways in which documents are grouped by their smallest hash.
 GROUPINGS = 6
-#: Documents in one group at most; larger groups are split.
+#: Documents in one group, and shingles of all of them together; larger groups are split.
 GROUP_MEMBERS = 512
+GROUP_SHINGLES = 2_000_000
 _HALF = np.uint64(1 << 63)
 
 
@@ -186,7 +187,9 @@ def _pack_groups(sets: DataFrame) -> DataFrame:
     members = kept(sets.mapInArrow(
         trim, "doc_id long, component long, size long, likeness long, shared array<long>"
     ))
-    blocks_ = members.groupBy("likeness").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("blocks"))
+    blocks_ = members.groupBy("likeness").agg(F.ceil(F.greatest(
+        F.count("*") / GROUP_MEMBERS, F.sum(F.size("shared")) / GROUP_SHINGLES
+    )).alias("blocks"))
     group = F.xxhash64("likeness", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     return kept(members.join(blocks_, "likeness").select(group.alias("group"), "doc_id", "component", "size", "shared"))
 

@@ -46,10 +46,11 @@ def made_up(seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("seed, groupings, members", [(1, 6, 512), (2, 1, 4), (3, 1, 512)])
-def test_components_equal_those_of_all_pairs(documents, by_id, odd_texts, monkeypatch, seed, groupings, members):
+@pytest.mark.parametrize("seed, groupings, members, shingles", [(1, 6, 512, 2_000_000), (2, 1, 4, 2_000_000), (3, 1, 512, 150)])
+def test_components_equal_those_of_all_pairs(documents, by_id, odd_texts, monkeypatch, seed, groupings, members, shingles):
     monkeypatch.setattr(near_duplicates, "GROUPINGS", groupings)
     monkeypatch.setattr(near_duplicates, "GROUP_MEMBERS", members)
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", shingles)
     texts = odd_texts + made_up(seed)
     rows = by_id(near_duplicate_components(documents(texts)))
     wanted = plain(texts)
