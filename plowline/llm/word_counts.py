@@ -125,11 +125,13 @@ def other_words(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         order = np.argsort(target, kind="stable")
         docs_all, sums_all = docs_all[order], sums_all[:, order]
         edges = np.searchsorted(target[order], np.arange(parts + 1, dtype=np.uint64))
+        # Only partitions with documents of this one get a row; the first of them carries the number of words.
+        used = np.flatnonzero(np.diff(edges)).tolist()
         seen = int((counts > 0).sum())
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.arange(parts, dtype=np.int32)), pa.array([seen] + [0] * (parts - 1), pa.int64()),
-                *(pa.array([values[edges[part] : edges[part + 1]].tobytes() for part in range(parts)], pa.binary())
+                pa.array(used, pa.int32()), pa.array([seen] + [0] * (len(used) - 1), pa.int64()),
+                *(pa.array([values[edges[part] : edges[part + 1]].tobytes() for part in used], pa.binary())
                   for values in (docs_all, *sums_all)),
             ],
             names=["part", "words", "docs", "logs", "known"],
