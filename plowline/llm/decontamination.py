@@ -27,6 +27,8 @@ EQUAL_FOR_EACH_OTHER = 4
 LEAST_WORDS = 5
 #: Words of benchmark items that are looked for in one pass over the documents.
 BLOCK_WORDS = 500_000
+#: Hits held at a time: a repetitive item meets a repetitive text at every pair of places.
+HITS = 1_000_000
 
 _PLACES = tuple(tuple(place for place, mark in enumerate(mask) if mark == "1") for mask in MASKS)
 
@@ -62,17 +64,14 @@ class BenchmarkBlock:
             """Text, item and number of equal words of each match."""
             words = Words(texts.lowered(), ALPHANUMERIC)
             hashes = words.hashes()
-            lines = [np.zeros((0, 2), np.int64)]
+            lines = [np.zeros((0, 3), np.int64)]
             for mask, counted in zip(MASKS, _PLACES, strict=True):
                 at = words.windows(len(mask))
-                found, seed = known.find(ngrams(hashes, at, counted))
-                lines.append(np.column_stack([at[found], self.places[seed]]))
-            here, there = np.concatenate(lines).T
-            item = np.searchsorted(self.first, there, "right") - 1
-            # Seeds on one line have the same word of the text at the item's first word.
-            _, first = np.unique(np.column_stack([words.text[here], item, here - there]), axis=0, return_index=True)
+                for found, seed in known.find(ngrams(hashes, at, counted)):
+                    lines.append(self._lines(words, at[found], self.places[seed]))
+            here, there, _ = np.concatenate(lines).T
             best: dict[tuple[int, int], int] = {}
-            for h, t, i in zip(here[first].tolist(), there[first].tolist(), item[first].tolist(), strict=True):
+            for h, t, i in self._lines(words, here, there).tolist():
                 text = int(words.text[h])
                 back = min(h - words.first[text], t - self.first[i])
                 on = min(words.first[text + 1] - h, self.first[i + 1] - t)
@@ -81,13 +80,21 @@ class BenchmarkBlock:
             best = {key: n for key, n in best.items() if n >= MIN_EQUAL_WORDS}
             for size, items in short.items():
                 at = words.windows(size)
-                found, place = items.find(ngrams(hashes, at, range(size)))
-                best |= dict.fromkeys(zip(words.text[at[found]].tolist(), self.short[size][1][place].tolist(), strict=True), size)
+                for found, place in items.find(ngrams(hashes, at, range(size))):
+                    pairs = np.unique(np.column_stack([words.text[at[found]], self.short[size][1][place]]), axis=0)
+                    best |= dict.fromkeys(map(tuple, pairs.tolist()), size)
             rows = np.array([(*key, n) for key, n in best.items()], np.int64).reshape(-1, 3)
             return rows[:, 0], rows[:, 1], rows[:, 2]
 
         return find
 
+    def _lines(self, words: Words, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """One hit (place in the texts, place in the items, item) of each line that hits lie on."""
+        item = np.searchsorted(self.first, there, "right") - 1
+        # Hits on one line have the same word of the text at the item's first word.
+        _, first = np.unique(np.column_stack([words.text[here], item, here - there]), axis=0, return_index=True)
+        return np.column_stack([here, there, item])[first]
+
 
 class _Places:
     """All places of hashes in a sorted array that may hold some several times."""
@@ -97,12 +104,15 @@ class _Places:
         self.begin = np.searchsorted(hashes, self.known.hashes)
         self.count = np.diff(np.append(self.begin, len(hashes)))
 
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes of ``wanted``, each with a place that holds it."""
-        found, place = self.known.find(wanted)
-        times = self.count[place]
-        offset = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        return np.repeat(found, times), np.repeat(self.begin[place], times) + offset
+    def find(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Indexes of ``wanted``, each with a place that holds it, about ``HITS`` at a time."""
+        all_found, all_places = self.known.find(wanted)
+        hits = np.cumsum(self.count[all_places])
+        cuts = np.searchsorted(hits, np.arange(HITS, hits[-1] if len(hits) else 0, HITS))
+        for found, place in zip(np.split(all_found, cuts), np.split(all_places, cuts), strict=True):
+            times = self.count[place]
+            offset = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            yield np.repeat(found, times), np.repeat(self.begin[place], times) + offset
 
 
 def _equal_words(equal: np.ndarray) -> int:

@@ -54,3 +54,11 @@ def test_short_items_are_found_by_all_their_words(spark, documents):
     found = find_benchmark_items(docs, benchmark).collect()
     assert sorted((row.doc_id, row.item_id or 0, row.equal_words) for row in found) == [(0, 0, 9), (0, 1, 9), (2, 2, 1)]
     assert {row.doc_id for row in without_benchmark_items(docs, benchmark).collect()} == {1, 2, 3, 4}
+
+
+def test_repetitive_items_in_repetitive_texts(spark, documents):
+    """One word over and over meets itself at every pair of places; each item still is one match."""
+    benchmark = spark.createDataFrame(
+        [(1, "again " * 40), (2, "again " * 3), (3, "again " * 3), (4, "again and " * 10)], "item_id long, text string")
+    found = find_benchmark_items(documents(["again " * 50_000, "again " * 2, "and again"]), benchmark).collect()
+    assert sorted((row.doc_id, row.item_id, row.equal_words) for row in found) == [(0, 1, 40), (0, 2, 3), (0, 3, 3)]
