@@ -104,21 +104,29 @@ def violation_hourly_stream(trips: DataFrame, store: RollupStore, checkpoint: st
     return _start(trips, merge, checkpoint, available_now)
 
 
-def _written(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """The table at ``output``; empty if no micro-batch has written any row yet."""
+def _written(spark: SparkSession, output: str, schema: T.StructType, folders: str = "") -> DataFrame:
+    """The table at ``output``, or some of its partition ``folders``; empty if no micro-batch has written any row yet."""
     try:
-        return spark.read.schema(schema).parquet(output)
+        return spark.read.schema(schema).option("basePath", output).parquet(output + folders)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
 
 
-def _written_reads(spark: SparkSession, output: str) -> DataFrame:
-    """The reads under ``output`` with the day and the micro-batch that name their folders."""
-    return _written(spark, output, T.StructType([
+def _written_reads(spark: SparkSession, output: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The reads under ``output`` with the day and the micro-batch that name their folders.
+
+    With ``days``, only the folders of those days and of reads without a time are
+    listed, so the work of a micro-batch does not grow with the table's history.
+    """
+    schema = T.StructType([
         *SCHEMAS["lpr_events"].fields, T.StructField("detected_date", T.DateType()),
-        T.StructField("batch", T.StringType())]))
+        T.StructField("batch", T.StringType())])
+    if days is None:
+        return _written(spark, output, schema)
+    names = ",".join(["__HIVE_DEFAULT_PARTITION__", *(day.isoformat() for day in days)])
+    return _written(spark, output, schema, f"/detected_date={{{names}}}")
 
 
 def _append_new_reads(reads: DataFrame, output: str, batch: str) -> DataFrame:
@@ -130,14 +138,13 @@ def _append_new_reads(reads: DataFrame, output: str, batch: str) -> DataFrame:
     """
     spark = reads.sparkSession
     day = F.to_date("detected_at")
-    days = [r["day"] for r in reads.select(day.alias("day")).distinct().collect()]
-    same_days = F.col("detected_date").isin([d for d in days if d is not None]) | F.col("detected_date").isNull()
-    seen = _written_reads(spark, output).where(same_days & (F.col("batch") != batch)).select("id")
+    days = [r["day"] for r in reads.select(day.alias("day")).where("day IS NOT NULL").distinct().collect()]
+    seen = _written_reads(spark, output, days).where(F.col("batch") != batch).select("id")
     (earliest_copies(reads).join(seen, "id", "left_anti")
      .select(*SCHEMAS["lpr_events"].fieldNames(), day.alias("detected_date"), F.lit(batch).alias("batch"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("detected_date", "batch").parquet(output))
-    return _written_reads(spark, output).where(same_days & (F.col("batch") == batch))
+    return _written_reads(spark, output, days).where(F.col("batch") == batch)
 
 
 def lpr_reads_dedup_stream(reads: DataFrame, output: str, checkpoint: str,

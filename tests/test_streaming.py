@@ -93,6 +93,19 @@ def test_each_read_is_written_once_however_late_it_comes(spark, late_reads, tmp_
     assert written.where((F.col("id") == 1) & (F.col("created_at") == F.lit(NOON))).count() == 1
 
 
+def test_a_batch_looks_only_at_the_days_of_its_reads(spark, late_reads, tmp_path):
+    """Also reads without a time are written once; a batch given again replaces its own rows."""
+    output = str(tmp_path / "reads")
+    untimed = _reads(spark, _read(9, None, NOON))
+    for number, batch in enumerate([late_reads[0], untimed, untimed, *late_reads]):
+        continuous._append_new_reads(batch, output, f"made-up-{number}")
+    for _ in range(2):
+        assert [r["id"] for r in continuous._append_new_reads(_reads(spark, _read(4, NOON, NOON)), output, "again").collect()] == [4]
+    assert sorted(r["id"] for r in continuous.read_deduplicated(spark, output).collect()) == [1, 2, 3, 4, 9]
+    files = continuous._written_reads(spark, output, [NOON.date()]).inputFiles()
+    assert files and all("2026-01-10" in name or "HIVE_DEFAULT" in name for name in files)
+
+
 def test_each_read_is_counted_once_however_late_it_comes(spark, late_reads, tmp_path):
     store = RollupStore(spark, str(tmp_path / "store"))
     _arrive(lambda rows: continuous.camera_hourly_reads_stream(rows, store, str(tmp_path / "checkpoint")),
