@@ -16,7 +16,8 @@ land in stored tables that survive restarts:
 * ``camera_hourly_reads_stream`` writes the reads in the same way and adds those
   that are new to the stored hourly counts.
 * ``gate_passes_stream`` joins two streams, plate reads and load measurements,
-  and writes each match once both sides have arrived, whichever comes first.
+  and writes each read's earliest match once both sides have arrived, whichever
+  comes first.
 """
 
 from __future__ import annotations
@@ -201,8 +202,10 @@ def gate_passes_stream(reads: DataFrame, measurements: DataFrame, output: str, c
                        window_minutes: int = 1, available_now: bool = True) -> StreamingQuery:
     """Match plate reads with the load measurements of their camera up to ``window_minutes`` later.
 
-    Matches go to a Parquet table at ``output``, one row for each delivered copy
-    of the two events; :func:`read_gate_passes` turns them into gate passes.
+    A busy gate measures many loads within the window of one read, so each
+    micro-batch keeps only the earliest match of every read.  These go to a Parquet
+    table at ``output``, dealt out by the hours of the reads; :func:`read_gate_passes`
+    turns them into gate passes.  A micro-batch written twice changes no pass.
 
     Watermarks follow the time of receipt, so an event dated far ahead by a wrong
     clock does not end the wait for others.  Two events of one pass are received
@@ -235,13 +238,23 @@ def gate_passes_stream(reads: DataFrame, measurements: DataFrame, output: str, c
         & (F.col("measured_received") >= F.col("read_received") - apart)
         & (F.col("measured_received") <= F.col("read_received") + apart),
     )
-    writer = (
-        matches.withColumn("read_date", F.to_date("read_at")).select(*GATE_MATCHES_SCHEMA.fieldNames())
-        .repartition("read_date").writeStream.format("parquet").partitionBy("read_date")
-        .option("path", output).option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def append(batch: DataFrame, query_id: str, batch_id: int) -> None:
+        (_earliest_matches(batch).withColumn("read_date", F.to_date("read_at")).select(*GATE_MATCHES_SCHEMA.fieldNames())
+         .repartition("read_date", F.hour("read_at")).write.mode("append").partitionBy("read_date").parquet(output))
+
+    return _start(matches, append, checkpoint, available_now)
+
+
+def _earliest_matches(matches: DataFrame) -> DataFrame:
+    """One row per plate read: its copy received first, with its earliest measurement.
+
+    Taking the earliest matches of several parts first gives the same rows.
+    """
+    first = matches.groupBy("event_id").agg(
+        F.min(F.struct("read_received", "camera_id", "plate_number", "read_at")).alias("read"),
+        F.min(F.struct("measured_at", "volume_event_id", "measured_received", "volume_m3")).alias("load"))
+    return first.select("event_id", "read.*", "load.*")
 
 
 def read_gate_passes(spark: SparkSession, output: str) -> DataFrame:
@@ -251,14 +264,8 @@ def read_gate_passes(spark: SparkSession, output: str) -> DataFrame:
     an event name the same camera and moment; the copy received first gives the
     plate and the volume.
     """
-    matches = _written(spark, output, GATE_MATCHES_SCHEMA)
-    return (
-        matches.groupBy("event_id").agg(
-            F.min(F.struct("read_received", "camera_id", "plate_number", "read_at")).alias("read"),
-            F.min(F.struct("measured_at", "volume_event_id", "measured_received", "volume_m3")).alias("load"))
-        .select("event_id", "read.camera_id", "read.plate_number", "read.read_at",
-                "load.volume_event_id", "load.volume_m3", "load.measured_at")
-    )
+    return _earliest_matches(_written(spark, output, GATE_MATCHES_SCHEMA)).select(
+        "event_id", "camera_id", "plate_number", "read_at", "volume_event_id", "volume_m3", "measured_at")
 
 
 # Reference SQL (DuckDB): the passes after both tables have streamed in whole, for windows of one minute.

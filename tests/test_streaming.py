@@ -148,6 +148,12 @@ def test_reads_and_measurements_pair_whichever_comes_first(spark, tmp_path):
     assert passes == {1: (20, 7.0), 2: (20, 7.0), 4: (20, 7.0)}
 
 
+def test_a_read_at_a_busy_gate_is_stored_with_its_earliest_measurement_only(spark, tmp_path):
+    loads = [_load(number, NOON + dt.timedelta(seconds=number), NOON) for number in range(10, 50)]
+    assert _passes(spark, str(tmp_path), ([_read(1, NOON, NOON)], loads)) == {1: (10, 5.0)}
+    assert spark.read.parquet(str(tmp_path / "passes")).count() == 1
+
+
 def test_passes_of_nothing_are_none(spark, tmp_path):
     assert _passes(spark, str(tmp_path), ([], [])) == {}
 
