@@ -141,9 +141,10 @@ def test_report_job_writes_one_json_document(spark, sf001):
     import glob
     from plowline import jobs
     from plowline.sources.rollup_store import store_root
+    files = (store_root(spark, sf001, "reports") + "/performance_report/*/document/part-*").replace("file:", "")
+    earlier = set(glob.glob(files))
     rows = {r["section"]: r["payload"] for r in jobs.performance_report(spark, sf001).collect()}
-    folder = store_root(spark, sf001, "reports") + "/performance_report/*/document"
-    texts = [open(f, encoding="utf-8").read() for f in glob.glob(folder.replace("file:", "") + "/part-*")]
+    texts = [open(f, encoding="utf-8").read() for f in glob.glob(files) if f not in earlier]
     texts = [t for t in texts if t.strip()]
     assert len(texts) == 1
     document = json.loads(texts[0])
@@ -151,6 +152,20 @@ def test_report_job_writes_one_json_document(spark, sf001):
     assert all(document[k] == json.loads(v) for k, v in rows.items())
 
 
+def test_trip_cards_are_exported_as_compressed_lines(spark, sf001):
+    import glob
+    import gzip
+    from plowline import jobs
+    from plowline.sources.rollup_store import store_root
+    files = (store_root(spark, sf001, "reports") + "/trip_cards/*/part-*").replace("file:", "")
+    earlier = set(glob.glob(files))
+    cards = [r["json"] for r in jobs.report_export_json(spark, sf001).collect()]
+    written = [name for name in glob.glob(files) if name not in earlier]
+    assert written and all(name.endswith(".gz") for name in written)
+    lines = [line for name in written for line in gzip.open(name, "rt", encoding="utf-8").read().split("\n") if line]
+    assert sorted(lines) == sorted(cards) and len(cards) == Tables(spark, sf001)["trips"].count()
+
+
 def test_cards_for_chosen_trips_equal_the_full_card_rows(spark, sf001):
     from plowline.operators import trips
     from plowline.plans.scope import Scope
