@@ -233,3 +233,15 @@ def test_drift_does_not_depend_on_the_unit_of_volume(spark):
         scaled = [row | dict(detected_volume_entry=row["detected_volume_entry"] * scale) for row in own]
         rows = statements.volume_sensor_drift(Tables.from_frames(spark, trips=table(spark, "trips", scaled))).collect()
         assert {(r.camera_id, r.trips, r.median_ratio) for r in rows} == {(1, 20, 1.0), (2, 10, 0.5)}
+
+
+def test_photos_are_looked_up_without_a_set_of_all_named_events(spark, capsys):
+    """Trips that name the same event keep its photo, and no other count changes."""
+    reads = [dict(id=n, camera_id=1, photo_url=url, detected_at=START, created_at=START)
+             for n, url in ((1, "kept"), (2, "kept"), (3, "old"), (4, "old"), (4, "old"))]
+    trips_ = [trip(n, 0, 5, entry_lpr_event_id=1, exit_lpr_event_id=1) for n in range(3)]
+    tables = Tables.from_frames(spark, trips=table(spark, "trips", trips_), lpr_events=table(spark, "lpr_events", reads))
+    photos = gate_events.photo_cleanup_list(tables, START + 40 * DAY)
+    assert [tuple(r) for r in photos.collect()] == [("old", 2, START.replace(tzinfo=None))]
+    photos.explain()
+    assert "keys=[ref_kind" not in capsys.readouterr().out
