@@ -70,8 +70,10 @@ def piece_starts(texts: Texts) -> np.ndarray:
     """
     data = texts.data
     before, after = data[:-1], data[1:]
-    cuts = np.flatnonzero((_CUT_AFTER[before] & ~NOT_SPACE[after]) | (_LETTER[before] & _MARK[after])) + 1
-    return np.union1d(texts.offsets[:-1][np.diff(texts.offsets) > 0], cuts)
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (_CUT_AFTER[before] & ~NOT_SPACE[after]) | (_LETTER[before] & _MARK[after])
+    begins[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
+    return np.flatnonzero(begins)
 
 
 class _WordMemo:

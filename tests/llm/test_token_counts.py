@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from plowline.llm import token_counts
 from plowline.llm.token_counts import count_tokens
+from plowline.llm.words import Texts
 
 
 def tokenizer_path(name: str) -> str:
@@ -57,3 +59,8 @@ def test_only_texts_without_a_stored_count_are_encoded(documents, tmp_path, monk
 
 def test_empty_table(documents):
     assert count_tokens(documents(["a"]).limit(0), tokenizer_path("byte_bpe_50k.json")).count() == 0
+
+
+def test_pieces_begin_with_texts_and_where_no_token_crosses():
+    for texts, starts in ((["", "ab cd  e.", None, " x", "y"], [0, 2, 5, 8, 9, 11]), (["", None], [])):
+        assert token_counts.piece_starts(Texts(pa.array(texts, pa.string()))).tolist() == starts
