@@ -53,6 +53,12 @@ def _linked(first: np.ndarray, second: np.ndarray) -> bool:
     return DENOMINATOR * common >= NUMERATOR * (len(both) - common)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for long arrays of hashes, sorting is faster than a hash table."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def _sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(value.as_buffer(), np.uint64) for value in column]
 
@@ -225,7 +231,7 @@ def _similar(first: dict, second: dict) -> list[tuple[int, int]]:
         shared = [np.asarray(own, np.int64) for own in side["shared"]]
         rows = np.repeat(np.arange(len(shared)), [len(own) for own in shared])
         sides.append((np.concatenate(shared), rows, np.asarray(side["sizes"]), np.asarray(side["components"])))
-    union = np.intersect1d(sides[0][0], sides[1][0])
+    union = np.intersect1d(_distinct(sides[0][0]), _distinct(sides[1][0]), assume_unique=True)
     inside = []
     for shingles, rows, sizes, components_ in sides:
         place = np.minimum(np.searchsorted(union, shingles), max(0, len(union) - 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from plowline.llm import near_duplicates
@@ -72,3 +73,8 @@ def test_components_of_chains_stars_and_loops(spark):
     random.Random(1).shuffle(links)
     found = {row.node: row.component for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {at: 100 for at in range(100, 161)} | {at: 1 for at in range(1, 8)} | {50: 50, 51: 50, 52: 50}
+
+
+def test_distinct_values_come_in_order():
+    for values in ([], [5], [0, 0, -1], [-(2**63), 2**63 - 1, -(2**63)], [3, 1, 3, 2, 1]):
+        assert near_duplicates._distinct(np.array(values, np.int64)).tolist() == sorted(set(values))
